@@ -106,6 +106,15 @@ def late_arrival_matrix(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def endpoint_templates(logs: DataFrame) -> DataFrame:
+    """Distinct (method, url) pairs, nulls included, with their endpoint template.
+
+    The distinct runs first, so the template regex is evaluated once per pair.
+    """
+    pairs = logs.select("method", "url").distinct()
+    return pairs.select("method", "url", template_endpoint("method", "url").alias("endpoint"))
+
+
 def minutes_to_windows(minutes: DataFrame) -> DataFrame:
     """Replace a ``minute`` index with ``window_start``/``window_end`` timestamps."""
     return (minutes.withColumn("window_start", index_to_ts("minute", MICROS_PER_MINUTE))

@@ -40,7 +40,7 @@ def platform_requests(spark: SparkSession, base: str, columns: Sequence[str] | N
     logs = parse.parse_platform_logs(msgs, distinct=False, columns=parsed_cols, carry=extra)
     reqs = filters.conform_platform_requests(logs, extra=extra)
     cols = list(columns) if columns else list(filters.REQUEST_COLUMNS)
-    keep = list(dict.fromkeys(["msg_partition", "msg_offset", *cols]))
+    keep = list(dict.fromkeys(["msg_partition", "msg_offset", *cols, *extra]))
     return metrics.distinct_messages(reqs.select(*keep))
 
 
@@ -74,3 +74,47 @@ def daily_module_hits(spark: SparkSession, base: str) -> DataFrame:
     logs = platform_logs(spark, base, columns=["event_ts", "module"], distinct=False)
     logs = filters.filter_named_modules(logs)
     return metrics.daily_module_hits(metrics.distinct_messages(logs))
+
+
+def parse_platform_logs(spark: SparkSession, base: str) -> DataFrame:
+    return platform_logs(spark, base)
+
+
+def split_malformed(spark: SparkSession, base: str) -> DataFrame:
+    msgs = read_messages(spark, base, topic=parse.PLATFORM_TOPIC, columns=_NEEDED)
+    return parse.split_malformed(msgs).drop("reject_reason")
+
+
+def filter_open_api(spark: SparkSession, base: str) -> DataFrame:
+    logs = platform_logs(spark, base, columns=["log_source", "url"], distinct=False)
+    return metrics.distinct_messages(filters.filter_open_api(logs))
+
+
+def filter_named_modules(spark: SparkSession, base: str) -> DataFrame:
+    logs = platform_logs(spark, base, columns=["module"], distinct=False)
+    return metrics.distinct_messages(filters.filter_named_modules(logs))
+
+
+def assign_report_day(spark: SparkSession, base: str) -> DataFrame:
+    logs = platform_logs(spark, base, columns=["event_ts"], distinct=False, carry=["msg_ts"])
+    return metrics.distinct_messages(filters.assign_report_day(logs))
+
+
+def template_endpoints(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (method, url) pairs of valid platform messages with their endpoint template."""
+    logs = platform_logs(spark, base, columns=["method", "url"], distinct=False)
+    return metrics.endpoint_templates(logs)
+
+
+def module_hits_arrival_day(spark: SparkSession, base: str) -> DataFrame:
+    logs = platform_logs(spark, base, columns=["module"], distinct=False, carry=["msg_ts"])
+    logs = metrics.distinct_messages(filters.filter_named_modules(logs))
+    return metrics.daily_module_hits(logs, day_col="msg_ts")
+
+
+def late_arrival_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.late_arrival_matrix(platform_requests(spark, base, ["day"], extra=["msg_ts"]))
+
+
+def arrival_clock_daily_peak(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.arrival_clock_daily_peak(platform_requests(spark, base, ["endpoint"], extra=["msg_ts"]))

@@ -126,3 +126,23 @@ SPLIT_MALFORMED_SQL = _with("""
 SELECT m.msg_partition, m.msg_offset, m.value, m.msg_ts
 FROM msgs m ANTI JOIN platform_logs p USING (msg_partition, msg_offset)
 """)
+
+
+def _template(method: str, url: str) -> str:
+    from .access_sql import template_sql
+    return template_sql(method, url)
+
+
+DAILY_TEMPLATE_REPORT_SQL = _with(f"""
+SELECT day, endpoint, CAST(SUM(n) AS BIGINT) AS calls, CAST(SUM(t) AS BIGINT) AS total_use_time,
+       MAX(n) AS peak_per_minute
+FROM (SELECT day, {_template('method', 'endpoint')} AS endpoint, minute, COUNT(*) AS n, SUM(use_time) AS t
+      FROM requests GROUP BY ALL)
+WHERE endpoint IS NOT NULL
+GROUP BY day, endpoint
+""")
+
+TEMPLATE_ENDPOINTS_SQL = _with(f"""
+SELECT method, url, {_template('method', 'url')} AS endpoint
+FROM (SELECT DISTINCT method, url FROM platform_logs)
+""")
