@@ -72,3 +72,8 @@ def order_reports(spark: SparkSession, base: str) -> DataFrame:
 
 def preview_reports(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     return windows.preview_reports(offline_log_reports(spark, base), n)
+
+
+def approx_hourly_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.sketches import approx_hourly_distinct_ips as estimate
+    return estimate(offline_requests(spark, base))

@@ -94,3 +94,9 @@ SCAN_LOG_FILES_SQL = """
 SELECT file_name, line_no, value FROM access_lines
 WHERE file_name LIKE '%.2024-03-05' OR file_name LIKE '%.2024-03-06'
 """
+
+APPROX_HOURLY_DISTINCT_IPS_SQL = _with("""
+SELECT make_timestamp(hour * 3600000000) AS window_start, make_timestamp((hour + 1) * 3600000000) AS window_end,
+       CAST(COUNT(DISTINCT ip) AS DOUBLE) AS distinct_ips
+FROM bucketed GROUP BY hour
+""")

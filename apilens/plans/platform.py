@@ -118,3 +118,13 @@ def late_arrival_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_clock_daily_peak(spark: SparkSession, base: str) -> DataFrame:
     return metrics.arrival_clock_daily_peak(platform_requests(spark, base, ["endpoint"], extra=["msg_ts"]))
+
+
+def approx_use_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.sketches import approx_use_time_quantiles as estimate
+    return estimate(platform_requests(spark, base, ["day", "endpoint", "use_time"]))
+
+
+def approx_top_endpoints_per_day(spark: SparkSession, base: str) -> DataFrame:
+    from ..operators.sketches import heavy_hitters_per_day
+    return heavy_hitters_per_day(platform_requests(spark, base, ["day", "endpoint"]))

@@ -146,3 +146,10 @@ TEMPLATE_ENDPOINTS_SQL = _with(f"""
 SELECT method, url, {_template('method', 'url')} AS endpoint
 FROM (SELECT DISTINCT method, url FROM platform_logs)
 """)
+
+APPROX_TOP_ENDPOINTS_PER_DAY_SQL = _with("""
+SELECT c.day, c.endpoint, CAST(c.n AS DOUBLE) AS calls_estimate
+FROM (SELECT day, endpoint, COUNT(*) AS n FROM requests GROUP BY ALL) c
+JOIN (SELECT day, COUNT(*) AS total FROM requests GROUP BY day) t USING (day)
+WHERE c.n >= t.total * 0.01
+""")
