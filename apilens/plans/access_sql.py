@@ -100,3 +100,8 @@ SELECT make_timestamp(hour * 3600000000) AS window_start, make_timestamp((hour +
        CAST(COUNT(DISTINCT ip) AS DOUBLE) AS distinct_ips
 FROM bucketed GROUP BY hour
 """)
+
+LAND_ACCESS_LINES_SQL = _with("""
+SELECT file_name, line_no, strftime(request_ts, '%Y-%m-%d') AS day, method, path, endpoint, request_ts, ip, use_time
+FROM requests
+""")
