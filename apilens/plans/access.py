@@ -77,3 +77,24 @@ def preview_reports(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
 def approx_hourly_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
     from ..operators.sketches import approx_hourly_distinct_ips as estimate
     return estimate(offline_requests(spark, base))
+
+
+def access_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """Daily calls, response time and peak per minute per templated endpoint from access-log lines.
+
+    The batch twin of the pushed-lines streaming job: lines parsed as the
+    legacy stream format (day from the dated prefix), every line counted.
+    """
+    from ..operators import metrics
+    reqs = parse.parse_access_logs(read_access_lines(spark, base))
+    return metrics.daily_endpoint_report(reqs)
+
+
+def bus_access_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    """The same daily report over access-log lines carried by the bus, one per message."""
+    from ..operators import metrics
+    from ..sources.tables import read_messages
+    msgs = (read_messages(spark, base, topic=parse.ACCESS_TOPIC, columns=("topic", "msg_partition", "msg_offset",
+                                                                          "value")).drop("topic").distinct())
+    reqs = parse.parse_access_logs(msgs, keep=("msg_partition", "msg_offset"))
+    return metrics.daily_endpoint_report(reqs)

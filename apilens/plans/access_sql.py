@@ -105,3 +105,5 @@ LAND_ACCESS_LINES_SQL = _with("""
 SELECT file_name, line_no, strftime(request_ts, '%Y-%m-%d') AS day, method, path, endpoint, request_ts, ip, use_time
 FROM requests
 """)
+
+READ_LANDING_LINES_SQL = "SELECT file_name, line_no, value FROM access_lines\n"

@@ -153,3 +153,20 @@ FROM (SELECT day, endpoint, COUNT(*) AS n FROM requests GROUP BY ALL) c
 JOIN (SELECT day, COUNT(*) AS total FROM requests GROUP BY day) t USING (day)
 WHERE c.n >= t.total * 0.01
 """)
+
+STREAM_DAILY_TOTALS_SQL = _with("""
+SELECT day, endpoint, COUNT(*) AS calls, CAST(SUM(use_time) AS BIGINT) AS total_use_time
+FROM requests GROUP BY day, endpoint
+""")
+
+STREAM_MINUTE_COUNTS_SQL = _with("""
+SELECT make_timestamp(minute * 60000000) AS window_start, make_timestamp((minute + 1) * 60000000) AS window_end,
+       endpoint, COUNT(*) AS calls
+FROM requests GROUP BY minute, endpoint
+""")
+
+MINUTE_COUNTERS_SQL = _with("""
+SELECT day, endpoint, make_timestamp(minute * 60000000) AS minute_start, COUNT(*) AS calls,
+       CAST(SUM(use_time) AS BIGINT) AS total_use_time
+FROM requests GROUP BY day, endpoint, minute
+""")

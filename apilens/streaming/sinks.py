@@ -1,0 +1,53 @@
+"""Replay-safe streaming sinks.
+
+``foreachBatch`` delivers each micro-batch at least once: after a crash
+between a batch's writes and the checkpoint's commit, the batch is run again
+with the same batch id.  ``BatchTable`` makes that harmless: each batch's
+rows go to the partition ``batch_id=<id>``, written with dynamic partition
+overwrite, so a replay replaces its own earlier write instead of adding to
+it.  Readers then either sum deltas across batches (``read_all``) or take
+the latest value per key (``read_latest``) for update-mode outputs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..sinks.tables import path_exists, write_partitions
+
+
+class BatchTable:
+    """A Parquet table partitioned by micro-batch id, written idempotently."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), self.root, ["batch_id"])
+
+    def write_batches(self, df: DataFrame) -> None:
+        """Write rows of many batches at once (``df`` has a ``batch_id`` column); each id replaces its own."""
+        # An explicit partition count keeps adaptive execution from folding every
+        # batch into one writer task; each batch id still lands in one file.
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.withColumn("batch_id", F.col("batch_id").cast("bigint")).repartition(writers, "batch_id")
+        write_partitions(rows, self.root, ["batch_id"])
+
+    def read_all(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Every row of every batch (with ``batch_id``); empty with ``schema`` when nothing was written."""
+        if not path_exists(spark, self.root):
+            if schema is None:
+                raise FileNotFoundError(self.root)
+            return spark.createDataFrame([], schema + ", batch_id BIGINT")
+        return spark.read.parquet(self.root)
+
+    def read_latest(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str],
+                    schema: str | None = None) -> DataFrame:
+        """For update-mode outputs: each key's values from the latest batch that emitted it."""
+        rows = self.read_all(spark, schema)
+        latest = F.max_by(F.struct(*values), F.col("batch_id"))
+        return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v)
+                                                                            for v in values])
