@@ -107,30 +107,56 @@ def _stack(df: DataFrame, report: str, key: str) -> DataFrame:
 REPORT_ORDER = ("busiest_hour", "ip_hour", "busiest_minute")
 
 
-def order_reports(reports: DataFrame, limit: int | None = None) -> DataFrame:
+def _order_keys():
+    return (F.col("report").asc(), F.col("window_start").asc(), F.col("calls").desc(), F.col("name").asc())
+
+
+def order_reports(reports: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give every report row its 1-based position in a total, repeatable order.
 
     Order within a report: ``window_start`` ascending, then ``calls``
-    descending, then ``name`` ascending by code point.  Positions are computed
-    without putting a whole report in one task: rows are ranked within their
-    window, and each window's offset is the running total of the row counts of
-    the earlier windows of its report (a table with one row per window).
-    With ``limit`` only rows at positions up to ``limit`` are kept, and only
-    windows that can hold such rows are ranked at all.
+    descending, then ``name`` ascending by code point.  The rows are
+    range-partitioned on that full order, so even one window holding most of
+    the rows is split across tasks, and the sorted result is checkpointed to
+    the shared checkpoint folder so that its partitions cannot change between
+    the two passes below.  Each partition's row count per report (a table of
+    partitions x reports rows, broadcast) gives the partition's starting
+    offset; a row's position is that offset plus its index in the partition.
     """
-    per_window = reports.groupBy("report", "window_start").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("report").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_window.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("bigint"))
-    if limit is not None:
-        offsets = offsets.where(F.col("_offset") < F.lit(limit))
-    in_window = Window.partitionBy("report", "window_start").orderBy(F.col("calls").desc(), F.col("name").asc())
-    ranked = (reports.join(offsets.select("report", "window_start", "_offset"), ["report", "window_start"])
-              .withColumn("position", F.col("_offset") + F.row_number().over(in_window)))
-    if limit is not None:
-        ranked = ranked.where(F.col("position") <= F.lit(limit))
-    return ranked.select("report", "position", "window_start", "window_end", "name", "calls")
+    spark = reports.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = (reports.repartitionByRange(n, *_order_keys()).sortWithinPartitions(*_order_keys())
+                   .select("report", "window_start", "window_end", "name", "calls",
+                           F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_row"))
+                   .checkpoint(eager=True))
+    per_part = sorted_rows.groupBy("report", "_part").agg(F.count(F.lit(1)).alias("_n"),
+                                                          F.min("_row").alias("_first"))
+    before = Window.partitionBy("report").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("report", "_part", "_first",
+                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per (report, partition): bounded by the partition count.
+    return (sorted_rows.join(F.broadcast(offsets), ["report", "_part"])
+            .select("report", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("position"),
+                    "window_start", "window_end", "name", "calls"))
 
 
 def preview_reports(reports: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` rows of each ordered report (the limit is per report, not per window)."""
-    return order_reports(reports, limit=n)
+    """The first ``n`` rows of each ordered report (the limit is per report, not per window).
+
+    Only windows that start before position ``n`` can contribute, and only
+    their first ``n`` rows: a ``row_number() <= n`` filter, which Spark
+    applies map-side before the shuffle, so a crowded window is trimmed to
+    ``n`` rows per task.  Window offsets come from a table of one row per
+    window.
+    """
+    per_window = reports.groupBy("report", "window_start").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("report").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (per_window.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("bigint"))
+               .where(F.col("_offset") < F.lit(n)).select("report", "window_start", "_offset"))
+    in_window = Window.partitionBy("report", "window_start").orderBy(F.col("calls").desc(), F.col("name").asc())
+    top = reports.withColumn("_rn", F.row_number().over(in_window)).where(F.col("_rn") <= F.lit(n))
+    return (top.join(offsets, ["report", "window_start"])
+            .withColumn("position", (F.col("_offset") + F.col("_rn")).cast("bigint"))
+            .where(F.col("position") <= F.lit(n))
+            .select("report", "position", "window_start", "window_end", "name", "calls"))

@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
