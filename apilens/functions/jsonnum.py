@@ -46,3 +46,25 @@ def lenient_integer(v: Column) -> Column:
     return (F.when(k.isNull() | (k == "VOID"), F.lit(0).cast("bigint"))
              .when(_is_fraction(k), F.try_variant_get(v, "$", "bigint"))
              .otherwise(integer_or_digits(v)))
+
+
+def kind_and_text(v: Column, name: str) -> list[Column]:
+    """``<name>_kind`` and ``<name>_text`` columns: the JSON type and the value as text.
+
+    Computing these once in their own projection lets the rules below work on
+    plain strings, so each variant is inspected once per row.
+    """
+    return [kind(v).alias(f"{name}_kind"), F.try_variant_get(v, "$", "string").alias(f"{name}_text")]
+
+
+def integer_or_digits_text(k: Column, text: Column, type_name: str = "bigint") -> Column:
+    """``integer_or_digits`` on a precomputed kind and text."""
+    return (F.when(k == "BIGINT", text.try_cast(type_name))
+             .when((k == "STRING") & text.rlike(DIGITS), text.try_cast(type_name)))
+
+
+def lenient_integer_text(k: Column, text: Column) -> Column:
+    """``lenient_integer`` on a precomputed kind and text (decimals truncated toward zero)."""
+    return (F.when(k.isNull() | (k == "VOID"), F.lit(0).cast("bigint"))
+             .when(_is_fraction(k), text.try_cast("decimal(38,9)").try_cast("bigint"))
+             .otherwise(integer_or_digits_text(k, text)))

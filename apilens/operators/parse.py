@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.clock import epoch_ms_to_ts
 from ..functions.endpoints import template_endpoint
-from ..functions.jsonnum import integer_or_digits, kind, lenient_integer
+from ..functions.jsonnum import integer_or_digits_text, kind, kind_and_text, lenient_integer_text
 
 PLATFORM_TOPIC = "svc-platform-log"
 ACCESS_TOPIC = "svc-access-log"
@@ -125,29 +125,38 @@ def assess_platform_logs(messages: DataFrame, columns: Sequence[str] | None = No
     json_names = [j for j, (c, _) in PLATFORM_FIELDS.items()
                   if c in wanted or j in ("createTime", "responseTimeLength")]
     parsed = _json_object(F.col("value"), _schema(PLATFORM_FIELDS, json_names))
+    # Stage 1: parse.  Stage 2: each number's JSON type and text, once.  Stage
+    # 3: plain-text rules.  Separate projections keep every step evaluated once
+    # per row (Catalyst does not merge projections that would repeat them).
     df = messages.select(*keep, F.col("value"), parsed.alias("j"))
-
-    created = integer_or_digits(F.col("j.createTime"))
-    duration = lenient_integer(F.col("j.responseTimeLength"))
-    event_ts = epoch_ms_to_ts(created)
+    strings = [F.col(f"j.{by_column[c]}").alias(c) for c in wanted
+               if c not in ("event_ts", "duration", "success")]
+    numbers = kind_and_text(F.col("j.createTime"), "ct") + kind_and_text(F.col("j.responseTimeLength"), "rt")
+    if "success" in wanted:
+        numbers += kind_and_text(F.col("j.success"), "su")
+    df = df.select(*keep, "value", *strings, *numbers,
+                   (F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull() | ~_starts_object(F.col("value")))
+                   .alias("_not_object"))
+    created = integer_or_digits_text(F.col("ct_kind"), F.col("ct_text"))
+    duration = lenient_integer_text(F.col("rt_kind"), F.col("rt_text"))
+    df = df.withColumn("_created", created).withColumn("_duration", duration)
+    event_ts = epoch_ms_to_ts(F.col("_created"))
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
-               .when(F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull() | ~_starts_object(F.col("value")),
-                     F.lit("not a JSON object"))
-               .when(created.isNull(), F.lit("missing or non-numeric createTime"))
+               .when(F.col("_not_object"), F.lit("not a JSON object"))
+               .when(F.col("_created").isNull(), F.lit("missing or non-numeric createTime"))
                .when(event_ts.isNull(), F.lit("createTime out of range"))
-               .when(duration.isNull(), F.lit("non-numeric responseTimeLength")))
+               .when(F.col("_duration").isNull(), F.lit("non-numeric responseTimeLength")))
 
     out = []
     for c in wanted:
-        j = by_column[c]
         if c == "event_ts":
             out.append(event_ts.alias(c))
         elif c == "duration":
-            out.append(duration.alias(c))
+            out.append(F.col("_duration").alias(c))
         elif c == "success":
-            out.append(integer_or_digits(F.col("j.success"), "int").alias(c))
+            out.append(integer_or_digits_text(F.col("su_kind"), F.col("su_text"), "int").alias(c))
         else:
-            out.append(F.col(f"j.{j}").alias(c))
+            out.append(F.col(c))
     return df.select(*keep, *out, reason.alias("reject_reason"), F.col("value"))
 
 
@@ -158,7 +167,8 @@ def parse_platform_logs(messages: DataFrame, distinct: bool = True,
     A message is one ``(msg_partition, msg_offset)``: a range landed twice is
     counted once (``distinct``), while a producer retry at a new offset is a
     separate message.  Repeated landings are exact copies, so a whole-row
-    ``distinct`` equals de-duplication on the key and stays a hash aggregate.  Valid means the value is one JSON object whose
+    ``distinct`` equals de-duplication on the key and stays a hash aggregate.
+    Valid means the value is one JSON object whose
     ``createTime`` is an integer or a string of digits, and whose
     ``responseTimeLength`` is missing, null, a number or a digit string.
     Strings are copied unchanged; missing fields are null; ``duration`` is 0
@@ -197,27 +207,28 @@ def assess_access_logs(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> Data
     value = F.col("value")
     brace = F.instr(value, "{")
     body = F.when(brace > 0, F.substring(value, brace, 1 << 30))
-    parsed = _json_object(body, _schema(ACCESS_FIELDS, list(ACCESS_FIELDS)))
+    parsed = _json_object(body, _schema(ACCESS_FIELDS, ["method", "reqUrl", "requestTime", "srcIP", "useTime"]))
     df = lines.select(*keep, value, parsed.alias("j"))
-    request_ms = integer_or_digits(F.col("j.requestTime"))
-    request_ts = epoch_ms_to_ts(request_ms)
-    use_time = lenient_integer(F.col("j.useTime"))
-    endpoint = template_endpoint(F.col("j.method"), F.col("j.reqUrl"))
+    df = df.select(*keep, value, F.col("j.method").alias("method"), F.col("j.reqUrl").alias("url"),
+                   F.col("j.srcIP").alias("ip"),
+                   *kind_and_text(F.col("j.requestTime"), "rq"), *kind_and_text(F.col("j.useTime"), "ut"),
+                   (F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull()).alias("_no_object"))
+    df = (df.withColumn("_request_ms", integer_or_digits_text(F.col("rq_kind"), F.col("rq_text")))
+          .withColumn("use_time", lenient_integer_text(F.col("ut_kind"), F.col("ut_text")))
+          .withColumn("endpoint", template_endpoint(F.col("method"), F.col("url"))))
+    request_ts = epoch_ms_to_ts(F.col("_request_ms"))
     reason = (F.when(value.isNull(), F.lit("null value"))
-               .when(F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull(), F.lit("no JSON object"))
-               .when(request_ms.isNull(), F.lit("missing or non-numeric requestTime"))
+               .when(F.col("_no_object"), F.lit("no JSON object"))
+               .when(F.col("_request_ms").isNull(), F.lit("missing or non-numeric requestTime"))
                .when(request_ts.isNull(), F.lit("requestTime out of range"))
-               .when(use_time.isNull(), F.lit("non-numeric useTime"))
-               .when(endpoint.isNull(), F.lit("no endpoint template")))
+               .when(F.col("use_time").isNull(), F.lit("non-numeric useTime"))
+               .when(F.col("endpoint").isNull(), F.lit("no endpoint template")))
     return df.select(
         *keep,
         F.substring(value, 1, 10).alias("day"),
-        F.col("j.method").alias("method"),
-        F.col("j.reqUrl").alias("url"),
-        endpoint.alias("endpoint"),
+        "method", "url", "endpoint",
         request_ts.alias("request_ts"),
-        F.col("j.srcIP").alias("ip"),
-        use_time.alias("use_time"),
+        "ip", "use_time",
         reason.alias("reject_reason"),
         value,
     )
