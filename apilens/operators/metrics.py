@@ -115,6 +115,41 @@ def endpoint_templates(logs: DataFrame) -> DataFrame:
     return pairs.select("method", "url", template_endpoint("method", "url").alias("endpoint"))
 
 
+def report_and_module_hits(logs: DataFrame, days: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Daily endpoint report and daily module hits from one parse and one de-duplication.
+
+    ``logs`` are parsed platform logs (not de-duplicated) with ``event_ts``,
+    ``log_source``, ``url``, ``duration`` and ``module``.  Each message is
+    reduced to one narrow row carrying its endpoint (when it is an open-API
+    request) and its module (when named); one ``distinct`` removes repeated
+    landings, and one grouping-sets aggregate counts both (day, endpoint,
+    minute) and (day, module).  Both results read that aggregate, whose
+    exchange Spark reuses, so the messages are scanned and parsed once.
+    """
+    from .filters import OPEN_API_SOURCE, UNNAMED_MODULES
+    url, module = F.col("url"), F.col("module")
+    is_request = (F.col("log_source") == F.lit(OPEN_API_SOURCE)) & url.isNotNull() & (url != "")
+    is_named = module.isNotNull() & ~module.isin(*UNNAMED_MODULES)
+    narrow = logs.select("msg_partition", "msg_offset", utc_day("event_ts").alias("day"),
+                         F.when(is_request, url).alias("endpoint"),
+                         minute_index("event_ts").alias("minute"),
+                         F.col("duration").alias("use_time"),
+                         F.when(is_named, module).alias("module"))
+    narrow = narrow.where(F.col("endpoint").isNotNull() | F.col("module").isNotNull())
+    if days is not None:
+        narrow = narrow.where(F.col("day").isin(list(days)))
+    sets = (narrow.distinct()
+            .groupingSets([["day", "endpoint", "minute"], ["day", "module"]], "day", "endpoint", "minute", "module")
+            .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time"),
+                 F.grouping_id().alias("gid")))
+    # grouping_id bits follow (day, endpoint, minute, module); a 1 bit means "rolled up".
+    minutes = sets.where((F.col("gid") == 0b0001) & F.col("endpoint").isNotNull()).select(
+        "day", "endpoint", "minute", "calls", "total_use_time")
+    hits = sets.where((F.col("gid") == 0b0110) & F.col("module").isNotNull()).select(
+        "day", "module", F.col("calls").alias("hits"))
+    return rollup_minutes(minutes), hits
+
+
 def minutes_to_windows(minutes: DataFrame) -> DataFrame:
     """Replace a ``minute`` index with ``window_start``/``window_end`` timestamps."""
     return (minutes.withColumn("window_start", index_to_ts("minute", MICROS_PER_MINUTE))

@@ -57,11 +57,12 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
         "group_id", "topic", "msg_partition", "committed_offset", "earliest_offset", "end_offset",
         _start(c, e).alias("start_offset"),
         F.when((c >= 0) & (c < e), e - c).otherwise(F.lit(0)).cast("bigint").alias("lost"))
-    keys = messages.select("topic", "msg_partition", "msg_offset").distinct()
     # One row per consumer-offset row: bounded by groups x partitions, never by messages.
     starts = F.broadcast(decided.select("group_id", "topic", "msg_partition", "start_offset"))
-    unread = (keys.join(starts, ["topic", "msg_partition"])
+    unread = (messages.select("topic", "msg_partition", "msg_offset")
+              .join(starts, ["topic", "msg_partition"])
               .where(F.col("msg_offset") >= F.col("start_offset"))
+              .select("group_id", "topic", "msg_partition", "msg_offset").distinct()
               .groupBy("group_id", "topic", "msg_partition").agg(F.count(F.lit(1)).alias("unread")))
     return (decided.join(unread, ["group_id", "topic", "msg_partition"], "left")
             .select("group_id", "topic", "msg_partition", "committed_offset", "earliest_offset", "end_offset",

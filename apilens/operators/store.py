@@ -67,6 +67,8 @@ def to_metric_rows(report: DataFrame | None, module_hits: DataFrame | None = Non
         parts.append(module_hits.where(F.col("hits").isNotNull()).select(
             F.concat(F.lit(MODULE_PREFIX), F.regexp_replace("day", "-", "")).alias("key"),
             F.col("module").alias("field"), F.col("hits").cast("bigint").alias("value")))
+    if not parts:
+        raise ValueError("to_metric_rows needs a report or module hits")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

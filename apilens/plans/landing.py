@@ -32,6 +32,10 @@ LANDED_ACCESS_COLUMNS = ["file_name", "line_no", "day", "method", "path", "endpo
                          "use_time"]
 
 
+def _writers(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _run_id(progress_version: str | None) -> str:
     """A run id fixed by the progress state a run starts from, so a retried run reuses it."""
     return hashlib.sha1((progress_version or "initial").encode()).hexdigest()[:12]
@@ -59,8 +63,14 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
         old_marks = None
     assessed = parse.assess_platform_logs(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Range-partitioning on (day, partition, offset) puts the copies of a
+        # message together, so the distinct needs no further shuffle, and each
+        # task writes a contiguous slice of days: a hot day is split across
+        # tasks and no task writes a file for every day.
         good = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", *parse.PLATFORM_COLUMNS])
-                .distinct().withColumn("day", utc_day("event_ts")).withColumn("run", F.lit(run)))
+                .withColumn("day", utc_day("event_ts"))
+                .repartitionByRange(_writers(spark), "day", "msg_partition", "msg_offset")
+                .distinct().withColumn("run", F.lit(run)))
         write_partitions(good.select(*LANDED_PLATFORM_COLUMNS, "run"), f"{out_root}/data", ["day", "run"])
         bad = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", "value", "msg_ts", "reject_reason"],
                                        accepted=False).distinct().withColumn("run", F.lit(run)))
@@ -91,7 +101,8 @@ def land_access_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> d
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         good = parse.select_by_verdict(assessed, ["file_name", "line_no", *parse.EXTRACT_COLUMNS, "file_day"])
-        good = good.withColumn("day", utc_day("request_ts"))
+        good = (good.withColumn("day", utc_day("request_ts"))
+                .repartitionByRange(_writers(spark), "day", "file_name", "line_no"))
         write_partitions(good.select(*LANDED_ACCESS_COLUMNS, "file_day"), f"{out_root}/data", ["day", "file_day"])
         bad = parse.select_by_verdict(assessed, ["file_name", "line_no", "value", "reject_reason", "file_day"],
                                       accepted=False)

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import filters, metrics, store
+from ..operators import metrics, store
 from . import platform
 from ..sources.tables import read_daily_report, read_metric_store
 
@@ -38,23 +38,21 @@ def computed_metric_rows(spark: SparkSession, base: str, days: Iterable[str] | N
     """Store rows computed from bus messages: endpoint metrics and (optionally) module hits.
 
     With ``days`` only those event days are computed; the day filter runs
-    right after parsing, before any shuffle.
+    right after parsing, before any shuffle.  With modules, one parse and
+    one aggregate feed both families.
     """
     endpoint_metrics = list(endpoint_metrics)
+    if modules:
+        logs = platform.platform_logs(spark, base, columns=["event_ts", "log_source", "url", "duration", "module"],
+                                      distinct=False)
+        report, hits = metrics.report_and_module_hits(logs, days=list(days) if days is not None else None)
+        return store.to_metric_rows(report.select("day", "endpoint", *endpoint_metrics) if endpoint_metrics
+                                    else None, hits, metrics=endpoint_metrics)
     reqs = platform.platform_requests(spark, base, ["day", "endpoint", "request_ts", "use_time"])
     if days is not None:
         reqs = reqs.where(F.col("day").isin(list(days)))
-    report = metrics.daily_endpoint_report(reqs).select("day", "endpoint", *endpoint_metrics) \
-        if endpoint_metrics else None
-    hits = None
-    if modules:
-        logs = platform.platform_logs(spark, base, columns=["event_ts", "module"], distinct=False)
-        logs = filters.filter_named_modules(logs)
-        if days is not None:
-            from ..functions.clock import utc_day
-            logs = logs.where(utc_day("event_ts").isin(list(days)))
-        hits = metrics.daily_module_hits(metrics.distinct_messages(logs))
-    return store.to_metric_rows(report, hits, metrics=endpoint_metrics)
+    report = metrics.daily_endpoint_report(reqs).select("day", "endpoint", *endpoint_metrics)
+    return store.to_metric_rows(report, None, metrics=endpoint_metrics)
 
 
 def to_metric_rows(spark: SparkSession, base: str) -> DataFrame:
