@@ -65,3 +65,22 @@ def assign_report_day(logs: DataFrame) -> DataFrame:
                        utc_day("event_ts").alias("event_day"),
                        utc_day("msg_ts").alias("arrival_day"),
                        utc_day_compact("event_ts").alias("module_day"))
+
+
+CLOCKS = ("event", "arrival", "wall")
+
+
+def with_day(df: DataFrame, clock: str = "event", name: str = "day", compact: bool = False) -> DataFrame:
+    """Add the reporting day under a clock: ``event`` (``event_ts``), ``arrival``
+    (``msg_ts``, when the bus received the record) or ``wall`` (the time the
+    query runs).  Days are UTC; ``compact`` gives ``yyyyMMdd``.
+    """
+    if clock not in CLOCKS:
+        raise ValueError(f"clock must be one of {CLOCKS}")
+    if clock == "event":
+        ts = F.col("event_ts")
+    elif clock == "arrival":
+        ts = F.col("msg_ts")
+    else:
+        ts = F.current_timestamp()
+    return df.withColumn(name, (utc_day_compact if compact else utc_day)(ts))

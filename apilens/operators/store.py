@@ -146,6 +146,12 @@ def scan_metric_keys(kv: DataFrame, prefix: str = ENDPOINT_METRIC_PREFIX) -> Dat
     return kv.where(F.col("key").startswith(prefix)).select("key", "field", "value")
 
 
+def explode_hashes(dump: DataFrame) -> DataFrame:
+    """Long (key, field, value) rows from a map-shaped dump with one row per hash (``key``, ``fields`` map)."""
+    return dump.select("key", F.explode("fields").alias("field", "value")).select(
+        "key", "field", F.col("value").cast("string").alias("value"))
+
+
 def family_rows(kv: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """Rows whose whole key is one of ``prefixes`` plus ``dddd-dd-dd``, value as an integer."""
     return (kv.where(F.col("key").rlike(family_key_pattern(prefixes)))

@@ -60,3 +60,62 @@ def reject_counts(spark: SparkSession, base: str) -> DataFrame:
 
     return tally("platform", platform).unionByName(tally("access_extract", extract)).unionByName(
         tally("access_json", legacy))
+
+
+def resume_platform_job(spark: SparkSession, messages: DataFrame, offsets_table, counters_table,
+                        group: str = METRICS_GROUP) -> DataFrame:
+    """Restart the main job after a stop: read only uncommitted messages, then commit.
+
+    ``offsets_table`` and ``counters_table`` are ``VersionedTable``s holding
+    the consumer offsets and the stored counters (key, field, value).  Steps:
+    decide each partition's start (partitions whose committed range expired
+    are logged), compute the daily report over the unread messages, add its
+    counters onto the stored ones, and only after that write commit each
+    partition's end offset.  Returns the report of the unread messages
+    (cached, as it was computed for the counters; unpersist it when done).
+    """
+    import logging
+
+    from ..operators import store
+
+    log = logging.getLogger("apilens.resume")
+    msgs = parse.platform_messages(messages)
+    commits = offsets_table.read()
+    starts = offsets.resume_start_offsets(msgs.select("topic", "msg_partition", "msg_offset"), commits, group)
+    starts = starts.persist()
+    for r in starts.where(F.col("reason") == "expired").collect():
+        log.warning("partition %s/%s: committed range expired; resuming at %s", r["topic"], r["msg_partition"],
+                    r["start_offset"])
+    unread = offsets.unread_messages(msgs, starts)
+    logs = parse.parse_platform_logs(unread, distinct=False,
+                                     columns=["event_ts", "log_source", "url", "method", "ip", "duration"])
+    reqs = filters.conform_platform_requests(logs).select(
+        "msg_partition", "msg_offset", "day", "endpoint", "request_ts", "use_time")
+    report = metrics.daily_endpoint_report(metrics.distinct_messages(reqs)).persist()
+    deltas = store.to_metric_rows(report.select("day", "endpoint", "calls", "total_use_time"), None,
+                                  metrics=["calls", "total_use_time"])
+    counters_table.write(store.add_counters(counters_table.read(), deltas))
+    committed = (commits.where(F.col("group_id") != F.lit(group))
+                 .unionByName(starts.select(F.lit(group).alias("group_id"), "topic", "msg_partition",
+                                            F.col("end_offset").alias("committed_offset"),
+                                            F.current_timestamp().alias("commit_ts"))))
+    offsets_table.write(committed)
+    starts.unpersist()
+    return report
+
+
+def resume_platform_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the restart over copies of the folder's offsets and stored counters; return the report."""
+    from ..operators import store
+    from ..session import scratch_dir
+    from ..sinks.tables import VersionedTable
+    from ..sources.tables import read_metric_store
+
+    root = scratch_dir(spark, "resume")
+    offsets_table = VersionedTable(spark, f"{root}/consumer_offsets")
+    offsets_table.write(read_consumer_offsets(spark, base))
+    counters = VersionedTable(spark, f"{root}/counters")
+    counters.write(store.family_rows(read_metric_store(spark, base), [store.CALLS_PREFIX, store.USE_TIME_PREFIX]))
+    msgs = read_messages(spark, base, topic=parse.PLATFORM_TOPIC)
+    report = resume_platform_job(spark, msgs, offsets_table, counters)
+    return report

@@ -57,10 +57,11 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None,
     return writer.foreachBatch(batch_fn).start()
 
 
-def platform_request_stream(messages: DataFrame) -> DataFrame:
+def platform_request_stream(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Open-API platform requests of a message stream, one per message key."""
-    logs = parse.parse_platform_logs(messages, distinct=False, columns=_REQUEST_FIELDS)
-    reqs = filters.conform_platform_requests(logs).select(*MESSAGE_KEY, "day", "endpoint", "request_ts", "use_time")
+    logs = parse.parse_platform_logs(messages, distinct=False, columns=_REQUEST_FIELDS, carry=carry)
+    reqs = filters.conform_platform_requests(logs, extra=carry).select(
+        *MESSAGE_KEY, "day", "endpoint", "request_ts", "use_time", *carry)
     return reqs.dropDuplicates(MESSAGE_KEY)
 
 
@@ -81,11 +82,16 @@ def daily_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_module_hits(messages: DataFrame, out_root: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Running hits per (event day, named module) over every log source."""
-    logs = parse.parse_platform_logs(messages, distinct=False, columns=["event_ts", "module"])
+                       trigger: dict | None = None, clock: str = "event") -> StreamingQuery:
+    """Running hits per (day, named module) over every log source.
+
+    ``clock="event"`` counts on the record's own day; ``"arrival"`` on the day
+    the bus received it (the day a wall-clock counter would use).
+    """
+    logs = parse.parse_platform_logs(messages, distinct=False, columns=["event_ts", "module"], carry=["msg_ts"])
     named = filters.filter_named_modules(logs).dropDuplicates(MESSAGE_KEY)
-    hits = named.groupBy(utc_day("event_ts").alias("day"), "module").agg(F.count(F.lit(1)).alias("hits"))
+    hits = (filters.with_day(named, clock).groupBy("day", "module")
+            .agg(F.count(F.lit(1)).alias("hits")))
     table = BatchTable(out_root)
     return _start(hits, checkpoint, trigger, lambda df, bid: table.write(df, bid))
 
@@ -96,10 +102,11 @@ def module_hits_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_minute_counts(messages: DataFrame, out_root: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Running calls per (UTC calendar minute of the event, endpoint)."""
-    counts = (platform_request_stream(messages)
-              .groupBy(minute_index("request_ts").alias("minute"), "endpoint")
+                         trigger: dict | None = None, clock: str = "event") -> StreamingQuery:
+    """Running calls per (UTC calendar minute, endpoint), of the event or (``clock="arrival"``) of arrival."""
+    time_col = "request_ts" if clock == "event" else "msg_ts"
+    counts = (platform_request_stream(messages, carry=["msg_ts"] if clock != "event" else ())
+              .groupBy(minute_index(time_col).alias("minute"), "endpoint")
               .agg(F.count(F.lit(1)).alias("calls")))
     table = BatchTable(out_root)
     return _start(counts, checkpoint, trigger, lambda df, bid: table.write(df, bid))
