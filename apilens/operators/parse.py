@@ -87,20 +87,26 @@ def _starts_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
+# Row keys: columns no filter is written on after parsing.
+_PASS_THROUGH = ("msg_partition", "msg_offset", "file_name", "line_no")
+
+
 def select_by_verdict(assessed: DataFrame, columns: Sequence[str], accepted: bool = True) -> DataFrame:
     """Accepted (or rejected) rows of an ``assess_*`` result, projected to ``columns``.
 
     A plain ``where`` on a parsed column is pushed below the projection by
     Catalyst, which then copies the whole ``from_json`` call into the filter
-    once per reference and parses each message several times.  Wrapping the
-    row in a zero-or-one element array and exploding it (a ``Generate``) keeps
-    the filter above the parse, so every value is parsed exactly once.
+    once per reference and parses each message several times.  Instead the
+    row is a zero-or-one element array that is exploded (a ``Generate``), so
+    every value is parsed exactly once.  Parsed columns come out of the
+    ``Generate`` as new columns, so later filters on them stay above it; the
+    row keys pass through unchanged, so a partitioning on them is kept.
     """
-    cols = list(dict.fromkeys(list(columns) + ["reject_reason"]))
-    row = F.struct(*[F.col(c) for c in cols])
-    picked = F.filter(F.array(row), (lambda r: r["reject_reason"].isNull()) if accepted
-                      else (lambda r: r["reject_reason"].isNotNull()))
-    out = assessed.select(F.inline(picked))
+    keys = [c for c in columns if c in _PASS_THROUGH]
+    rest = [c for c in columns if c not in _PASS_THROUGH]
+    row = F.struct(*[F.col(c) for c in dict.fromkeys(rest + ["reject_reason"])])
+    keep = (lambda r: r["reject_reason"].isNull()) if accepted else (lambda r: r["reject_reason"].isNotNull())
+    out = assessed.select(*keys, F.inline(F.filter(F.array(row), keep)))
     return out.select(*columns)
 
 

@@ -29,15 +29,32 @@ def read_table(spark: SparkSession, base: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and the
+    JSON parse after the scan would then run on a few cores.  Large inputs
+    have many splits and are returned unchanged (the check happens at
+    planning time, without running a job).  Spreading on the row key also
+    clusters repeated copies of a row, so a later whole-row ``distinct``
+    needs no second shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_messages(spark: SparkSession, base: str, topic: str | None = None,
                   columns: Sequence[str] = ("topic", "msg_partition", "msg_offset", "value", "msg_ts")) -> DataFrame:
     """Landed bus messages, optionally of one topic (pushed down to the scan)."""
     df = read_table(spark, base, MESSAGES, columns)
-    return df.where(F.col("topic") == F.lit(topic)) if topic else df
+    df = df.where(F.col("topic") == F.lit(topic)) if topic else df
+    return spread(df, ["msg_partition", "msg_offset"]) if "value" in columns else df
 
 
 def read_access_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, ACCESS_LINES, ["file_name", "line_no", "value"])
+    return spread(read_table(spark, base, ACCESS_LINES, ["file_name", "line_no", "value"]), ["file_name", "line_no"])
 
 
 def read_metric_store(spark: SparkSession, base: str) -> DataFrame:
