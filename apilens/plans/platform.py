@@ -85,6 +85,15 @@ def split_malformed(spark: SparkSession, base: str) -> DataFrame:
     return parse.split_malformed(msgs).drop("reject_reason")
 
 
+def quarantine_malformed(spark: SparkSession, base: str) -> DataFrame:
+    """Write the rejected platform messages (with a reason) to a quarantine table and read it back."""
+    from ..session import scratch_dir
+    path = scratch_dir(spark, "quarantine")
+    msgs = read_messages(spark, base, topic=parse.PLATFORM_TOPIC, columns=_NEEDED)
+    parse.split_malformed(msgs).write.parquet(path)
+    return spark.read.parquet(path).select("msg_partition", "msg_offset", "value", "msg_ts")
+
+
 def filter_open_api(spark: SparkSession, base: str) -> DataFrame:
     logs = platform_logs(spark, base, columns=["log_source", "url"], distinct=False)
     return metrics.distinct_messages(filters.filter_open_api(logs))

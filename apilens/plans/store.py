@@ -104,3 +104,53 @@ def backfill_daily_metrics(spark: SparkSession, base: str,
     fresh = computed_metric_rows(spark, base, days=days).select(
         "key", "field", F.col("value").cast("string").alias("value"))
     return kept.unionByName(fresh)
+
+
+def store_day(key_col: str = "key"):
+    """Partition value of a store row: the day of the four metric families, else ``other``.
+
+    Only family keys carry a day partition, so overwriting a day's partition
+    replaces exactly that day's metrics and never a near-match or unrelated key.
+    """
+    k = F.col(key_col)
+    endpoint_day = F.regexp_extract(k, r"^api_log_filter_(?:times|usetime|times_perminute)_([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1)
+    module_day = F.regexp_extract(k, r"^ht:log:module:([0-9]{4})([0-9]{2})([0-9]{2})$", 0)
+    module_iso = F.concat_ws("-", F.substring(module_day, 15, 4), F.substring(module_day, 19, 2),
+                             F.substring(module_day, 21, 2))
+    return (F.when(endpoint_day != "", endpoint_day)
+             .when(module_day != "", module_iso)
+             .otherwise(F.lit("other")))
+
+
+def write_store(kv: DataFrame, root: str) -> None:
+    """Write store rows as a table partitioned by metric day (see ``store_day``)."""
+    from ..sinks.tables import write_partitions
+    write_partitions(kv.select("key", "field", F.col("value").cast("string").alias("value"),
+                               store_day().alias("day")), root, ["day"])
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(root).select("key", "field", "value")
+
+
+def backfill_store(spark: SparkSession, base: str, root: str, days: Iterable[str]) -> None:
+    """Recompute ``days`` from bus messages and overwrite only those days' partitions of the store.
+
+    Dynamic partition overwrite replaces the partitions the recomputed rows
+    fall in; a chosen day without any message keeps its old partition.
+    """
+    from ..sinks.tables import write_partitions
+    days = list(days)
+    fresh = computed_metric_rows(spark, base, days=days).select(
+        "key", "field", F.col("value").cast("string").alias("value"))
+    write_partitions(fresh.withColumn("day", store_day()), root, ["day"])
+
+
+def backfill_daily_metrics_job(spark: SparkSession, base: str,
+                               days: Iterable[str] = EXAMPLE_BACKFILL_DAYS) -> DataFrame:
+    """Store the folder's metric store as a day-partitioned table, backfill ``days``, read it back."""
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "metric-store")
+    write_store(read_metric_store(spark, base), root)
+    backfill_store(spark, base, root, days)
+    return read_store(spark, root)

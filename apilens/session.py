@@ -21,7 +21,9 @@ def build_session(master: str | None = None, app_name: str = "apilens",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     On a cluster leave ``master`` as None so that spark-submit decides; size
-    ``shuffle_partitions`` so one shuffle partition holds 100-200 MB.
+    ``shuffle_partitions`` so one shuffle partition holds 100-200 MB (for
+    example 20,000 or more for tens of terabytes of messages; adaptive
+    execution coalesces the small ones).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,10 @@ def build_session(master: str | None = None, app_name: str = "apilens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming de-duplication keeps one key per message; RocksDB keeps that
+        # state on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
