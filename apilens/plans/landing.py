@@ -128,3 +128,26 @@ def land_access_lines_job(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_dir(spark, "landed-access")
     land_access_lines(spark, read_access_lines(spark, base), out)
     return read_landed_access(spark, out)
+
+
+def landed_daily_endpoint_report(spark: SparkSession, out_root: str, days=None) -> DataFrame:
+    """Daily endpoint report from a landed platform table.
+
+    Landed rows are typed and unique per message, so this job reads three
+    columns, needs no JSON parse and no de-duplication, and a ``days`` filter
+    prunes whole day partitions.
+    """
+    from ..operators import filters, metrics
+    rows = spark.read.parquet(f"{out_root}/data")
+    if days is not None:
+        rows = rows.where(F.col("day").cast("string").isin(list(days)))
+    logs = rows.select("msg_partition", "msg_offset", "event_ts", "log_source", "url", "method", "ip", "duration")
+    reqs = filters.conform_platform_requests(logs).select("day", "endpoint", "request_ts", "use_time")
+    return metrics.daily_endpoint_report(reqs)
+
+
+def landed_daily_endpoint_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Land the folder's platform messages into a fresh table, then report from the landed table."""
+    out = scratch_dir(spark, "landed-report")
+    land_platform_messages(spark, read_messages(spark, base, topic=parse.PLATFORM_TOPIC), out)
+    return landed_daily_endpoint_report(spark, out)
