@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.clock import epoch_ms_to_ts
 from ..functions.endpoints import template_endpoint
-from ..functions.jsonnum import integer_or_digits_text, kind, kind_and_text, lenient_integer_text
+from ..functions.jsonnum import integer_or_digits_text, kind_and_text, lenient_integer_text
 
 PLATFORM_TOPIC = "svc-platform-log"
 ACCESS_TOPIC = "svc-access-log"
@@ -299,5 +299,5 @@ def extract_requests(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFr
 __all__ = [
     "PLATFORM_TOPIC", "ACCESS_TOPIC", "PLATFORM_COLUMNS", "platform_messages",
     "assess_platform_logs", "parse_platform_logs", "split_malformed", "assess_access_logs",
-    "parse_access_logs", "assess_extracted_requests", "extract_requests", "kind",
+    "parse_access_logs", "assess_extracted_requests", "extract_requests", "select_by_verdict",
 ]

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clock import minute_index, utc_day
+from ..functions.clock import minute_index
 from ..operators import filters, metrics, parse, store
 from ..operators.windows import MINUTE, with_window_bounds
 from .sinks import BatchTable

@@ -1,6 +1,5 @@
 """Platform-log parsing and the daily metrics over small rows built here."""
 
-from pyspark.sql import functions as F
 
 from apilens.operators import filters, metrics, parse
 from tests.helpers import messages, rows
