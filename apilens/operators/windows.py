@@ -144,15 +144,18 @@ def order_reports(reports: DataFrame, partitions: int | None = None) -> DataFram
 def preview_reports(reports: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` rows of each ordered report (the limit is per report, not per window).
 
-    Only windows that start before position ``n`` can contribute, and only
-    their first ``n`` rows: a ``row_number() <= n`` filter, which Spark
-    applies map-side before the shuffle, so a crowded window is trimmed to
-    ``n`` rows per task.  Window offsets come from a table of one row per
-    window.
+    Every window holds at least one row, so only a report's first ``n``
+    windows can hold its first ``n`` rows: those windows are picked with a
+    ``row_number() <= n`` limit, and their offsets are running totals over at
+    most ``n`` rows per report.  Within a window, only its first ``n`` rows
+    are ranked.  Both limits are applied map-side before the shuffle, so a
+    crowded window or a long report is trimmed to ``n`` rows per task.
     """
     per_window = reports.groupBy("report", "window_start").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("report").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (per_window.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("bigint"))
+    by_start = Window.partitionBy("report").orderBy("window_start")
+    first = per_window.withColumn("_w", F.row_number().over(by_start)).where(F.col("_w") <= F.lit(n))
+    running = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (first.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("bigint"))
                .where(F.col("_offset") < F.lit(n)).select("report", "window_start", "_offset"))
     in_window = Window.partitionBy("report", "window_start").orderBy(F.col("calls").desc(), F.col("name").asc())
     top = reports.withColumn("_rn", F.row_number().over(in_window)).where(F.col("_rn") <= F.lit(n))

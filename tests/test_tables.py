@@ -70,3 +70,21 @@ def test_quantiles_are_values_of_the_group_with_bounded_rank(spark, data_dir):
         for q, v in zip((0.5, 0.95, 0.99), (r.p50, r.p95, r.p99)):
             target, tol = math.ceil(q * len(xs)), max(1, 0.01 * len(xs))
             assert any(abs(i + 1 - target) <= tol for i, x in enumerate(xs) if x == v)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize("job", [platform.daily_endpoint_report, platform.daily_module_hits, platform.template_endpoints,
+                                 platform.approx_use_time_quantiles, access.offline_log_reports,
+                                 access.parse_access_logs, access.approx_hourly_distinct_ips, store.to_metric_rows,
+                                 store.merge_report, bus.consumer_lag, bus.reject_counts],
+                         ids=lambda f: f.__name__)
+def test_no_python_evaluation_in_plans(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_busiest_and_preview_limits_run_map_side(spark, data_dir):
+    plan = _plan(access.preview_reports(spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in plan
