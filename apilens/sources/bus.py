@@ -49,7 +49,12 @@ def kafka_messages(spark: SparkSession, brokers: str, topics: Iterable[str], sta
               .option("failOnDataLoss", "false"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(
+    return decode_kafka(reader.load())
+
+
+def decode_kafka(records: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key and value) as bus messages with text key and value."""
+    return records.select(
         "topic", F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("msg_ts"))
