@@ -64,7 +64,15 @@ def integer_or_digits_text(k: Column, text: Column, type_name: str = "bigint") -
 
 
 def lenient_integer_text(k: Column, text: Column) -> Column:
-    """``lenient_integer`` on a precomputed kind and text (decimals truncated toward zero)."""
+    """``lenient_integer`` on a precomputed kind and text (decimals truncated toward zero).
+
+    A plain decimal keeps its integer digits (no rounding on the way); a
+    number in exponent form goes through DOUBLE, whose cast to BIGINT
+    truncates toward zero.
+    """
+    integer_digits = F.regexp_extract(text, r"^(-?[0-9]+)\.[0-9]*$", 1)
+    fraction = (F.when(k.startswith("DECIMAL") & (integer_digits != ""), integer_digits.try_cast("bigint"))
+                 .otherwise(text.try_cast("double").try_cast("bigint")))
     return (F.when(k.isNull() | (k == "VOID"), F.lit(0).cast("bigint"))
-             .when(_is_fraction(k), text.try_cast("decimal(38,9)").try_cast("bigint"))
+             .when(_is_fraction(k), fraction)
              .otherwise(integer_or_digits_text(k, text)))
