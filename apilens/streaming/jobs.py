@@ -102,12 +102,25 @@ def module_hits_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_minute_counts(messages: DataFrame, out_root: str, checkpoint: str,
-                         trigger: dict | None = None, clock: str = "event") -> StreamingQuery:
-    """Running calls per (UTC calendar minute, endpoint), of the event or (``clock="arrival"``) of arrival."""
+                         trigger: dict | None = None, clock: str = "event",
+                         watermark: str | None = None) -> StreamingQuery:
+    """Running calls per (UTC calendar minute, endpoint), of the event or (``clock="arrival"``) of arrival.
+
+    With no ``watermark`` nothing is ever dropped and every minute stays in
+    state.  With one (for example ``"2 hours"``), minutes older than the
+    watermark are closed and evicted from state, and records arriving later
+    than that are dropped: the trade a long-running job makes for bounded state.
+    """
     time_col = "request_ts" if clock == "event" else "msg_ts"
-    counts = (platform_request_stream(messages, carry=["msg_ts"] if clock != "event" else ())
-              .groupBy(minute_index(time_col).alias("minute"), "endpoint")
-              .agg(F.count(F.lit(1)).alias("calls")))
+    reqs = platform_request_stream(messages, carry=["msg_ts"] if clock != "event" else ())
+    if watermark:
+        counts = (reqs.withWatermark(time_col, watermark)
+                  .groupBy(F.window(time_col, "1 minute").alias("w"), "endpoint")
+                  .agg(F.count(F.lit(1)).alias("calls"))
+                  .select(minute_index("w.start").alias("minute"), "endpoint", "calls"))
+    else:
+        counts = (reqs.groupBy(minute_index(time_col).alias("minute"), "endpoint")
+                  .agg(F.count(F.lit(1)).alias("calls")))
     table = BatchTable(out_root)
     return _start(counts, checkpoint, trigger, lambda df, bid: table.write(df, bid))
 

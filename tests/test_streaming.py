@@ -89,3 +89,19 @@ def test_landing_lines_exactly_once_across_restart(spark, tmp_dir):
     data.where("line_no >= 30").repartition(2).write.mode("append").parquet(landing)
     jobs.read_landing_lines(line_stream(spark, landing, 2), out, ckpt, {"availableNow": True}).awaitTermination()
     assert rows(spark.read.parquet(out)) == rows(data)
+
+
+def test_minute_counts_with_and_without_watermark(spark, tmp_dir):
+    msgs = _messages(spark, 120)
+    landing = f"{tmp_dir}/landing"
+    _land(msgs, landing, 2)
+    once = {"availableNow": True}
+    jobs.stream_minute_counts(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/a",
+                              f"{tmp_dir}/ac", once).awaitTermination()
+    jobs.stream_minute_counts(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/b",
+                              f"{tmp_dir}/bc", once, watermark="400 days").awaitTermination()
+    reqs = filters.conform_platform_requests(parse.parse_platform_logs(msgs))
+    from apilens.operators.windows import minute_endpoint_counts
+    want = rows(minute_endpoint_counts(reqs))
+    assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/a")) == want
+    assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/b")) == want
