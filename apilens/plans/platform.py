@@ -1,12 +1,14 @@
-"""Jobs over landed platform-log messages: daily endpoint metrics and module hits.
+"""Jobs over bus messages of the platform-log topic: daily endpoint metrics and module hits.
 
 Each job reads the ``api_messages`` table under ``base``, parses only the JSON
 fields it needs, projects to the narrowest columns, removes repeated landings
-of a message by its (partition, offset) key, and aggregates.  Plan shape for
-the daily report: Parquet scan (topic filter pushed down, three columns read)
--> JSON parse -> filter -> de-duplication shuffle on the message key ->
+of a message, and aggregates.  Plan shape of the daily report: Parquet scan
+(topic filter pushed down, four columns read) -> JSON parse -> verdict ->
+narrow projection -> de-duplication (hash aggregate on the narrow row) ->
 partial aggregate per minute -> shuffle -> partial aggregate per day ->
-shuffle -> final.  The later shuffles carry partial aggregates only.
+shuffle -> final.  The later shuffles carry partial aggregates only.  When
+the scan has fewer splits than cores it is first spread on the message key,
+which the de-duplication then reuses instead of shuffling again.
 """
 
 from __future__ import annotations
