@@ -146,6 +146,23 @@ def scan_metric_keys(kv: DataFrame, prefix: str = ENDPOINT_METRIC_PREFIX) -> Dat
     return kv.where(F.col("key").startswith(prefix)).select("key", "field", "value")
 
 
+def metric_day(key_col: str = "key"):
+    """The day of a store row of the four metric families as ``yyyy-MM-dd``, else ``other``.
+
+    Used as the partition of a day-partitioned store, so overwriting a day's
+    partition replaces exactly that day's metrics and never a near-match or
+    unrelated key.
+    """
+    k = F.col(key_col)
+    endpoint_day = F.regexp_extract(k, f"^api_log_filter_(?:times|usetime|times_perminute)_({_DAY})$", 1)
+    module_day = F.regexp_extract(k, f"^{MODULE_PREFIX}({_COMPACT_DAY})$", 1)
+    module_iso = F.concat_ws("-", F.substring(module_day, 1, 4), F.substring(module_day, 5, 2),
+                             F.substring(module_day, 7, 2))
+    return (F.when(endpoint_day != "", endpoint_day)
+             .when(module_day != "", module_iso)
+             .otherwise(F.lit("other")))
+
+
 def explode_hashes(dump: DataFrame) -> DataFrame:
     """Long (key, field, value) rows from a map-shaped dump with one row per hash (``key``, ``fields`` map)."""
     return dump.select("key", F.explode("fields").alias("field", "value")).select(

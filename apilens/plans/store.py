@@ -107,19 +107,8 @@ def backfill_daily_metrics(spark: SparkSession, base: str,
 
 
 def store_day(key_col: str = "key"):
-    """Partition value of a store row: the day of the four metric families, else ``other``.
-
-    Only family keys carry a day partition, so overwriting a day's partition
-    replaces exactly that day's metrics and never a near-match or unrelated key.
-    """
-    k = F.col(key_col)
-    endpoint_day = F.regexp_extract(k, r"^api_log_filter_(?:times|usetime|times_perminute)_([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1)
-    module_day = F.regexp_extract(k, r"^ht:log:module:([0-9]{4})([0-9]{2})([0-9]{2})$", 0)
-    module_iso = F.concat_ws("-", F.substring(module_day, 15, 4), F.substring(module_day, 19, 2),
-                             F.substring(module_day, 21, 2))
-    return (F.when(endpoint_day != "", endpoint_day)
-             .when(module_day != "", module_iso)
-             .otherwise(F.lit("other")))
+    """Partition value of a store row (see ``operators.store.metric_day``)."""
+    return store.metric_day(key_col)
 
 
 def write_store(kv: DataFrame, root: str) -> None:
