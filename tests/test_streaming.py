@@ -105,4 +105,3 @@ def test_minute_counts_with_and_without_watermark(spark, tmp_dir):
     want = rows(minute_endpoint_counts(reqs))
     assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/a")) == want
     assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/b")) == want
-
