@@ -88,3 +88,27 @@ def test_no_python_evaluation_in_plans(spark, data_dir, job):
 def test_busiest_and_preview_limits_run_map_side(spark, data_dir):
     plan = _plan(access.preview_reports(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_access_streams_equal_their_batch_twins(spark, data_dir):
+    from apilens.plans import streams
+    from tests.helpers import rows
+    folder = os.path.join(data_dir, "sf0.001")
+    assert rows(streams.socket_line_metrics(spark, folder)) == rows(access.access_daily_report(spark, folder))
+    assert rows(streams.stream_access_metrics(spark, folder)) == rows(access.bus_access_daily_report(spark, folder))
+
+
+def test_access_daily_report_by_brute_force(spark, data_dir):
+    """The batch twin recomputed in plain Python from the parsed lines."""
+    from collections import Counter, defaultdict
+
+    from tests.helpers import rows
+    folder = os.path.join(data_dir, "sf0.001")
+    calls, use, minutes = Counter(), Counter(), defaultdict(Counter)
+    for r in access.parse_access_logs(spark, folder).collect():
+        key = (r["day"], r["endpoint"])
+        calls[key] += 1
+        use[key] += r["use_time"]
+        minutes[key][int(r["request_ts"].timestamp() // 60)] += 1
+    want = sorted((d, e, calls[(d, e)], use[(d, e)], max(minutes[(d, e)].values())) for d, e in calls)
+    assert rows(access.access_daily_report(spark, folder)) == want
