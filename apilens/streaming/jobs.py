@@ -57,20 +57,37 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None,
     return writer.foreachBatch(batch_fn).start()
 
 
-def platform_request_stream(messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def unique_messages(df: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """One row per message key in a stream.
+
+    By default every key ever seen stays in state, so a copy landed at any
+    later time is still recognised.  ``dedupe_within`` (for example
+    ``"1 day"``) bounds that state: keys are kept for that long past the
+    arrival-time watermark (copies of a message share its ``msg_ts``), and
+    records arriving later than the watermark are dropped.
+    """
+    if dedupe_within is None:
+        return df.dropDuplicates(MESSAGE_KEY)
+    return df.withWatermark("msg_ts", dedupe_within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+
+def platform_request_stream(messages: DataFrame, carry: Sequence[str] = (),
+                            dedupe_within: str | None = None) -> DataFrame:
     """Open-API platform requests of a message stream, one per message key."""
+    if dedupe_within is not None and "msg_ts" not in carry:
+        carry = [*carry, "msg_ts"]
     logs = parse.parse_platform_logs(messages, distinct=False, columns=_REQUEST_FIELDS, carry=carry)
     reqs = filters.conform_platform_requests(logs, extra=carry).select(
         *MESSAGE_KEY, "day", "endpoint", "request_ts", "use_time", *carry)
-    return reqs.dropDuplicates(MESSAGE_KEY)
+    return unique_messages(reqs, dedupe_within)
 
 
 # --------------------------------------------------------- running aggregates
 
 def stream_daily_totals(messages: DataFrame, out_root: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Running calls and response-time totals per (event day, endpoint); updated rows each trigger."""
-    totals = (platform_request_stream(messages).groupBy("day", "endpoint")
+    totals = (platform_request_stream(messages, dedupe_within=dedupe_within).groupBy("day", "endpoint")
               .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time")))
     table = BatchTable(out_root)
     return _start(totals, checkpoint, trigger, lambda df, bid: table.write(df, bid))
@@ -218,7 +235,7 @@ class MetricStoreFolders:
 
 
 def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """The main streaming job: platform messages to daily endpoint metrics and module hits.
 
     Per batch: rejected messages go to the quarantine; valid ones give
@@ -229,7 +246,7 @@ def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
     assessed = parse.assess_platform_logs(parse.platform_messages(messages),
                                           columns=["event_ts", "log_source", "url", "method", "ip", "module",
                                                    "duration"])
-    unique = assessed.dropDuplicates(MESSAGE_KEY)
+    unique = unique_messages(assessed, dedupe_within)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -105,3 +105,12 @@ def test_minute_counts_with_and_without_watermark(spark, tmp_dir):
     want = rows(minute_endpoint_counts(reqs))
     assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/a")) == want
     assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/b")) == want
+
+
+def test_bounded_dedupe_state_gives_the_same_totals_for_timely_copies(spark, tmp_dir):
+    msgs = _messages(spark, 120)
+    landing = f"{tmp_dir}/landing"
+    _land(msgs, landing, 2)
+    jobs.stream_daily_totals(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/t", f"{tmp_dir}/tc",
+                             {"availableNow": True}, dedupe_within="1 day").awaitTermination()
+    assert rows(jobs.daily_totals_table(spark, f"{tmp_dir}/t")) == rows(_batch_report(msgs).drop("peak_per_minute"))
