@@ -67,8 +67,6 @@ def offline_log_reports(spark: SparkSession, base: str, days: Iterable[str] | No
 
 
 def order_reports(spark: SparkSession, base: str) -> DataFrame:
-    from ..session import checkpoint_root
-    checkpoint_root(spark)
     return windows.order_reports(offline_log_reports(spark, base))
 
 
