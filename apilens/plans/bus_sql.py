@@ -56,6 +56,7 @@ GROUP BY day, endpoint
 """
 
 READ_BUS_MESSAGES_SQL = """
-SELECT DISTINCT topic, msg_partition, msg_offset, msg_key, value, msg_ts FROM api_messages
-WHERE topic = 'svc-platform-log'
+SELECT DISTINCT topic, msg_partition, msg_offset, msg_key, value,
+       CAST(timezone('UTC', msg_ts) AS TIMESTAMP) AS msg_ts
+FROM api_messages WHERE topic = 'svc-platform-log'
 """

@@ -123,7 +123,7 @@ FROM platform_logs
 """)
 
 SPLIT_MALFORMED_SQL = _with("""
-SELECT m.msg_partition, m.msg_offset, m.value, m.msg_ts
+SELECT m.msg_partition, m.msg_offset, m.value, CAST(timezone('UTC', m.msg_ts) AS TIMESTAMP) AS msg_ts
 FROM msgs m ANTI JOIN platform_logs p USING (msg_partition, msg_offset)
 """)
 
