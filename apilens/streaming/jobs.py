@@ -209,20 +209,76 @@ def report_from_deltas(deltas: DataFrame) -> DataFrame:
     return metrics.rollup_minutes(compact_minute_deltas(deltas))
 
 
+class CompactedDeltas:
+    """Per-batch deltas plus a compacted base, read as one table.
+
+    ``compact`` folds every batch up to the newest into a new version of the
+    base (sums per key) and records the last batch it holds; readers take the
+    base plus only the batches after it, so a long-running job's reads stay
+    bounded however many batches it has written.  Compacting again, or
+    re-running a compaction that failed, gives the same sums.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], sums: Sequence[str], schema: str):
+        self.batches = BatchTable(f"{root}/batches")
+        self.keys, self.sums, self.schema = list(keys), list(sums), schema
+        self.root = root
+
+    def _base(self, spark: SparkSession):
+        from ..sinks.tables import VersionedTable
+        return VersionedTable(spark, f"{self.root}/base")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.batches.write(df, batch_id)
+
+    def write_batches(self, df: DataFrame) -> None:
+        self.batches.write_batches(df)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All deltas: the compacted base and the batches written after it."""
+        base = self._base(spark)
+        batches = self.batches.read_all(spark, self.schema)
+        if base.current_version() is None:
+            return batches.drop("batch_id")
+        stored = base.read()
+        through = stored.agg(F.max("through_batch")).first()[0]
+        rest = batches.where(F.col("batch_id") > F.lit(through)) if through is not None else batches
+        cols = [*self.keys, *self.sums]
+        return stored.select(*cols).unionByName(rest.select(*cols))
+
+    def compact(self, spark: SparkSession) -> None:
+        batches = self.batches.read_all(spark, self.schema)
+        newest = batches.agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return
+        base = self._base(spark)
+        folded = (self.read(spark).groupBy(*self.keys)
+                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
+                  .withColumn("through_batch", F.lit(int(newest)).cast("bigint")))
+        base.write(folded)
+
+
 class MetricStoreFolders:
     """Where a delta job keeps its per-batch outputs."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.minutes = BatchTable(f"{self.root}/minute_deltas")
-        self.modules = BatchTable(f"{self.root}/module_deltas")
+        self.minutes = CompactedDeltas(f"{self.root}/minute_deltas", ["day", "endpoint", "minute"],
+                                       ["calls", "total_use_time"], MINUTE_DELTA_SCHEMA)
+        self.modules = CompactedDeltas(f"{self.root}/module_deltas", ["day", "module"], ["hits"],
+                                       MODULE_DELTA_SCHEMA)
         self.quarantine = BatchTable(f"{self.root}/quarantine")
 
     def minute_deltas(self, spark: SparkSession) -> DataFrame:
-        return self.minutes.read_all(spark, MINUTE_DELTA_SCHEMA)
+        return self.minutes.read(spark)
 
     def module_deltas(self, spark: SparkSession) -> DataFrame:
-        return self.modules.read_all(spark, MODULE_DELTA_SCHEMA)
+        return self.modules.read(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the batches written so far into the compacted bases."""
+        self.minutes.compact(spark)
+        self.modules.compact(spark)
 
     def report(self, spark: SparkSession) -> DataFrame:
         return report_from_deltas(self.minute_deltas(spark))
@@ -235,12 +291,14 @@ class MetricStoreFolders:
 
 
 def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
-                            trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, dedupe_within: str | None = None,
+                            compact_every: int | None = None) -> StreamingQuery:
     """The main streaming job: platform messages to daily endpoint metrics and module hits.
 
     Per batch: rejected messages go to the quarantine; valid ones give
     minute deltas of open-API requests and hit deltas of named modules, each
-    written under the batch id.
+    written under the batch id.  With ``compact_every`` the deltas written
+    so far are folded into a compacted base every that many batches.
     """
     folders = MetricStoreFolders(root)
     assessed = parse.assess_platform_logs(parse.platform_messages(messages),
@@ -261,6 +319,8 @@ def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
             folders.modules.write(hits, batch_id)
         finally:
             df.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            folders.compact(df.sparkSession)
 
     return _start(unique, checkpoint, trigger, write_batch, mode="append")
 

@@ -114,3 +114,23 @@ def test_bounded_dedupe_state_gives_the_same_totals_for_timely_copies(spark, tmp
     jobs.stream_daily_totals(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/t", f"{tmp_dir}/tc",
                              {"availableNow": True}, dedupe_within="1 day").awaitTermination()
     assert rows(jobs.daily_totals_table(spark, f"{tmp_dir}/t")) == rows(_batch_report(msgs).drop("peak_per_minute"))
+
+
+def test_compaction_keeps_totals(spark, tmp_dir):
+    msgs = _messages(spark, 160)
+    landing, out, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    _land(msgs.where("msg_offset % 2 = 0"), landing, 3)
+
+    def run():
+        jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                                     {"availableNow": True}, compact_every=2).awaitTermination()
+
+    run()
+    folders = jobs.MetricStoreFolders(out)
+    folders.compact(spark)
+    folders.compact(spark)
+    _land(msgs.where("msg_offset % 2 = 1"), landing, 3)
+    run()
+    assert rows(folders.report(spark)) == rows(_batch_report(msgs))
+    assert rows(folders.module_deltas(spark).groupBy("day", "module").sum("hits")) == \
+        rows(metrics.daily_module_hits(parse.parse_platform_logs(msgs)))
