@@ -56,3 +56,10 @@ def test_text_landing_stream(spark, tmp_dir):
         f.write("two\n")
     jobs.read_landing_lines(text_line_stream(spark, landing, 1), out, ckpt, {"availableNow": True}).awaitTermination()
     assert sorted(r["value"] for r in spark.read.parquet(out).collect()) == ["", "one", "one", "two"]
+
+
+def test_command_line_lists_jobs(capsys):
+    from apilens.__main__ import main
+    assert main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "daily_endpoint_report" in names and "stream_platform_metrics" in names
