@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -50,6 +51,9 @@ def publish_hashes(kv: DataFrame, client_factory: Callable[[], HashClient], batc
         finally:
             client.close()
 
+    # Ship this module's code with the closure, so executors need no installed copy of the library.
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     kv.select("key", "field", "value").where(F.col("value").isNotNull()).foreachPartition(write_partition)
 
 
