@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import time
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -60,8 +61,9 @@ def publish_hashes(kv: DataFrame, client_factory: Callable[[], HashClient], batc
 class FileHashStore(HashClient):
     """A hash store kept as JSON-lines files in a shared folder.
 
-    Every client writes its own file; a later write of the same (key, field)
-    carries a higher sequence number and wins when the store is read.
+    Every client writes its own file; each record carries its write time and
+    a per-client sequence number, and the latest write of a (key, field)
+    wins when the store is read.
     Fields with ``|``, quotes or empty text are stored intact.
     """
 
@@ -72,9 +74,10 @@ class FileHashStore(HashClient):
         self.seq = 0
 
     def hset_many(self, items: list[tuple[str, str, int]]) -> None:
+        written = time.time_ns()
         for key, field, value in items:
             self.seq += 1
-            self.handle.write(json.dumps({"key": key, "field": field, "value": value,
+            self.handle.write(json.dumps({"key": key, "field": field, "value": value, "at": written,
                                           "writer": self.path, "seq": self.seq}) + "\n")
         self.handle.flush()
 
@@ -88,9 +91,9 @@ class FileHashStore(HashClient):
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
         """Current contents: one row per (key, field), the value of its latest write."""
-        raw = spark.read.schema("key STRING, field STRING, value BIGINT, writer STRING, seq BIGINT").json(root)
+        raw = spark.read.schema("key STRING, field STRING, value BIGINT, at BIGINT, writer STRING, seq BIGINT").json(root)
         return (raw.groupBy("key", "field")
-                .agg(F.max_by("value", F.struct("seq", "writer")).alias("value")))
+                .agg(F.max_by("value", F.struct("at", "seq", "writer")).alias("value")))
 
 
 def redis_client_factory(host: str, port: int = 6379, password: str | None = None,

@@ -84,13 +84,38 @@ def platform_request_stream(messages: DataFrame, carry: Sequence[str] = (),
 
 # --------------------------------------------------------- running aggregates
 
+def _table_and_hashes(table: BatchTable, to_rows, hash_client_factory):
+    """foreachBatch sink: the updated rows to ``table`` and, optionally, as absolute hash values."""
+    def sink(df: DataFrame, batch_id: int) -> None:
+        if hash_client_factory is None:
+            table.write(df, batch_id)
+            return
+        from ..sinks.kv import publish_hashes
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.write(df, batch_id)
+            publish_hashes(to_rows(df), hash_client_factory)
+        finally:
+            df.unpersist()
+    return sink
+
+
 def stream_daily_totals(messages: DataFrame, out_root: str, checkpoint: str,
-                        trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
-    """Running calls and response-time totals per (event day, endpoint); updated rows each trigger."""
+                        trigger: dict | None = None, dedupe_within: str | None = None,
+                        hash_client_factory=None) -> StreamingQuery:
+    """Running calls and response-time totals per (event day, endpoint); updated rows each trigger.
+
+    With ``hash_client_factory`` the updated totals are also written to a
+    key-value store as absolute values (the state holds the running totals),
+    so a replayed batch writes the same values again.
+    """
     totals = (platform_request_stream(messages, dedupe_within=dedupe_within).groupBy("day", "endpoint")
               .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time")))
-    table = BatchTable(out_root)
-    return _start(totals, checkpoint, trigger, lambda df, bid: table.write(df, bid))
+
+    def to_rows(df: DataFrame) -> DataFrame:
+        return store.to_metric_rows(df, None, metrics=["calls", "total_use_time"])
+
+    return _start(totals, checkpoint, trigger, _table_and_hashes(BatchTable(out_root), to_rows, hash_client_factory))
 
 
 def daily_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
@@ -99,7 +124,8 @@ def daily_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_module_hits(messages: DataFrame, out_root: str, checkpoint: str,
-                       trigger: dict | None = None, clock: str = "event") -> StreamingQuery:
+                       trigger: dict | None = None, clock: str = "event",
+                       hash_client_factory=None) -> StreamingQuery:
     """Running hits per (day, named module) over every log source.
 
     ``clock="event"`` counts on the record's own day; ``"arrival"`` on the day
@@ -109,8 +135,11 @@ def stream_module_hits(messages: DataFrame, out_root: str, checkpoint: str,
     named = filters.filter_named_modules(logs).dropDuplicates(MESSAGE_KEY)
     hits = (filters.with_day(named, clock).groupBy("day", "module")
             .agg(F.count(F.lit(1)).alias("hits")))
-    table = BatchTable(out_root)
-    return _start(hits, checkpoint, trigger, lambda df, bid: table.write(df, bid))
+
+    def to_rows(df: DataFrame) -> DataFrame:
+        return store.to_metric_rows(None, df, metrics=[])
+
+    return _start(hits, checkpoint, trigger, _table_and_hashes(BatchTable(out_root), to_rows, hash_client_factory))
 
 
 def module_hits_table(spark: SparkSession, out_root: str) -> DataFrame:

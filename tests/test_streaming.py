@@ -134,3 +134,15 @@ def test_compaction_keeps_totals(spark, tmp_dir):
     assert rows(folders.report(spark)) == rows(_batch_report(msgs))
     assert rows(folders.module_deltas(spark).groupBy("day", "module").sum("hits")) == \
         rows(metrics.daily_module_hits(parse.parse_platform_logs(msgs)))
+
+
+def test_running_totals_publish_absolute_hashes(spark, tmp_dir):
+    from apilens.operators import store
+    from apilens.sinks.kv import FileHashStore
+    msgs = _messages(spark, 90)
+    landing, kv = f"{tmp_dir}/landing", f"{tmp_dir}/kv"
+    _land(msgs, landing, 3)
+    jobs.stream_daily_totals(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/t", f"{tmp_dir}/tc",
+                             {"availableNow": True}, hash_client_factory=FileHashStore.factory(kv)).awaitTermination()
+    want = store.to_metric_rows(_batch_report(msgs), None, metrics=["calls", "total_use_time"])
+    assert rows(FileHashStore.read(spark, kv)) == rows(want)
