@@ -63,14 +63,15 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
         old_marks = None
     assessed = parse.assess_platform_logs(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Range-partitioning on (day, partition, offset) puts the copies of a
-        # message together, so the distinct needs no further shuffle, and each
-        # task writes a contiguous slice of days: a hot day is split across
-        # tasks and no task writes a file for every day.
+        # The distinct collapses repeated copies map-side first (however many
+        # copies one message has); then range-partitioning on (day, partition,
+        # offset) gives each task a contiguous slice of days: a hot day is split
+        # across tasks and no task writes a file for every day.
         good = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", *parse.PLATFORM_COLUMNS])
+                .distinct()
                 .withColumn("day", utc_day("event_ts"))
                 .repartitionByRange(_writers(spark), "day", "msg_partition", "msg_offset")
-                .distinct().withColumn("run", F.lit(run)))
+                .withColumn("run", F.lit(run)))
         write_partitions(good.select(*LANDED_PLATFORM_COLUMNS, "run"), f"{out_root}/data", ["day", "run"])
         bad = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", "value", "msg_ts", "reject_reason"],
                                        accepted=False).distinct().withColumn("run", F.lit(run)))

@@ -29,20 +29,21 @@ def read_table(spark: SparkSession, base: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the session has cores.
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
 
     A table stored as a few large row groups is read by a few tasks, and the
     JSON parse after the scan would then run on a few cores.  Large inputs
     have many splits and are returned unchanged (the check happens at
-    planning time, without running a job).  Spreading on the row key also
-    clusters repeated copies of a row, so a later whole-row ``distinct``
-    needs no second shuffle.
+    planning time, without running a job).  The spread is round-robin, not by
+    key: if one message had been landed many times, hashing on its key would
+    put all of its copies in one task.  ``keys`` is accepted for callers that
+    name the row key; it does not steer the spread.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(cores)
 
 
 def read_messages(spark: SparkSession, base: str, topic: str | None = None,

@@ -2,7 +2,7 @@
 
 from apilens.operators import filters, metrics, parse
 from apilens.sources.tables import spread
-from tests.helpers import messages, rows
+from tests.helpers import MESSAGE_DDL, T0, messages, rows
 
 
 def _skewed(spark):
@@ -29,3 +29,13 @@ def test_spread_leaves_well_split_scans_alone(spark):
     assert spread(many, ["id"]) is many
     few = spark.range(1000).coalesce(1)
     assert spread(few, ["id"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_many_copies_of_one_message_count_once(spark):
+    # Made-up landing: one message copied 200 times next to 20 single messages.
+    hot = '{"createTime":1534896000000,"url":"/hot","logSource":"openAPI"}'
+    copies = spark.createDataFrame([("svc-platform-log", 0, 100, None, hot, T0)] * 200, MESSAGE_DDL)
+    msgs = copies.union(messages(spark, ['{"createTime":1534896000000,"url":"/c","logSource":"openAPI"}'] * 20,
+                                 start=500))
+    reqs = filters.conform_platform_requests(parse.parse_platform_logs(msgs))
+    assert rows(metrics.daily_calls(reqs)) == [("2018-08-22", "/c", 20), ("2018-08-22", "/hot", 1)]
