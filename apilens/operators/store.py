@@ -113,17 +113,23 @@ def merge_report(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     Keys ``(report_date, requrl)`` and ``(day, endpoint)`` match exactly.  An
     incoming non-null metric overwrites; a null one keeps the old value.
     Every existing row is kept (rows sharing a key are all updated and stay
-    separate); each incoming key with no existing row is added once.  One
-    full outer join, so merging the same incoming twice gives the same table.
+    separate); each incoming key with no existing row is added once, so
+    merging the same incoming twice gives the same table.
+
+    Written as a left join (existing rows keep their multiplicity; adaptive
+    execution can split a key that many existing rows share) plus an anti
+    join of the incoming keys against the distinct existing keys, rather
+    than a full outer join, which cannot be split.
     """
-    inc = incoming.select(F.col("day").alias("_day"), F.col("endpoint").alias("_endpoint"),
+    inc = incoming.select(F.col("day").alias("report_date"), F.col("endpoint").alias("requrl"),
                           *[F.col(m).alias("_" + m) for m in METRICS])
-    old = existing.select(*REPORT_COLUMNS, F.lit(True).alias("_existing"))
-    joined = old.join(inc, (old.report_date == inc._day) & (old.requrl == inc._endpoint), "full_outer")
-    return joined.select(
-        F.coalesce("report_date", "_day").alias("report_date"),
-        F.coalesce("requrl", "_endpoint").alias("requrl"),
+    old = existing.select(*REPORT_COLUMNS)
+    updated = old.join(inc, ["report_date", "requrl"], "left").select(
+        "report_date", "requrl",
         *[F.coalesce(F.col("_" + m), F.col(c)).cast("bigint").alias(c) for c, m in REPORT_METRICS.items()])
+    added = inc.join(old.select("report_date", "requrl").distinct(), ["report_date", "requrl"], "left_anti").select(
+        "report_date", "requrl", *[F.col("_" + m).cast("bigint").alias(c) for c, m in REPORT_METRICS.items()])
+    return updated.unionByName(added)
 
 
 def add_counters(stored: DataFrame, deltas: DataFrame, keys: Sequence[str] = ("key", "field")) -> DataFrame:

@@ -30,10 +30,13 @@ class BatchTable:
 
     def write_batches(self, df: DataFrame) -> None:
         """Write rows of many batches at once (``df`` has a ``batch_id`` column); each id replaces its own."""
-        # An explicit partition count keeps adaptive execution from folding every
-        # batch into one writer task; each batch id still lands in one file.
+        # Range partitioning on the batch id (then the other columns) gives each
+        # writer a contiguous run of batches, so each batch is written by one or
+        # a few tasks and a very large batch is still split across writers.
         writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.withColumn("batch_id", F.col("batch_id").cast("bigint")).repartition(writers, "batch_id")
+        others = [c for c in df.columns if c != "batch_id"][:2]
+        rows = (df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+                .repartitionByRange(writers, "batch_id", *others))
         write_partitions(rows, self.root, ["batch_id"])
 
     def read_all(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
