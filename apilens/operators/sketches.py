@@ -14,7 +14,7 @@ never moves its raw rows to one reducer.
   returned values are always values of the group.
 - Heavy hitters are the endpoints with at least a given share of the day's
   calls.  Per-(day, endpoint) counts are exact and combined map-side; the
-  day totals are one row per day.
+  day totals, one row per day, are broadcast to them.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ def heavy_hitters_per_day(requests: DataFrame, share: float = 0.01) -> DataFrame
     """Endpoints with at least ``share`` of their day's calls, with their call counts as DOUBLE."""
     per_key = requests.groupBy("day", "endpoint").agg(F.count(F.lit(1)).alias("calls"))
     totals = per_key.groupBy("day").agg(F.sum("calls").alias("_total"))
-    return (per_key.join(totals, "day")
+    # One row per day: bounded by the days covered, so a busy day is never a
+    # single join task.
+    return (per_key.join(F.broadcast(totals), "day")
             .where(F.col("calls") >= F.col("_total") * F.lit(share))
             .select("day", "endpoint", F.col("calls").cast("double").alias("calls_estimate")))
