@@ -29,10 +29,7 @@ def _is_fraction(k: Column) -> Column:
 
 def integer_or_digits(v: Column, type_name: str = "bigint") -> Column:
     """Value of a JSON integer or of a string of ASCII digits; null for anything else."""
-    k = kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    return (F.when(k == "BIGINT", F.try_variant_get(v, "$", type_name))
-             .when((k == "STRING") & text.rlike(DIGITS), text.try_cast(type_name)))
+    return integer_or_digits_text(kind(v), F.try_variant_get(v, "$", "string"), type_name)
 
 
 def lenient_integer(v: Column) -> Column:
@@ -42,10 +39,7 @@ def lenient_integer(v: Column) -> Column:
     array, a number too large for 64 bits) gives null, which callers treat as
     a reject.
     """
-    k = kind(v)
-    return (F.when(k.isNull() | (k == "VOID"), F.lit(0).cast("bigint"))
-             .when(_is_fraction(k), F.try_variant_get(v, "$", "bigint"))
-             .otherwise(integer_or_digits(v)))
+    return lenient_integer_text(kind(v), F.try_variant_get(v, "$", "string"))
 
 
 def kind_and_text(v: Column, name: str) -> list[Column]:

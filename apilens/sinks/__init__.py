@@ -1,0 +1 @@
+"""Writers: day-partitioned and versioned tables, key-value hashes, JDBC upserts."""

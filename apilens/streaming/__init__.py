@@ -1,0 +1 @@
+"""Structured Streaming sources, replay-safe sinks and jobs built from the batch operators."""
