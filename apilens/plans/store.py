@@ -122,17 +122,54 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select("key", "field", "value")
 
 
+def _clear_day_partitions(spark: SparkSession, root: str, days: list[str]) -> None:
+    """Empty the given day partitions of the store table at ``root``.
+
+    A static ``INSERT OVERWRITE ... PARTITION (day=...)`` of no rows, through a
+    temporary external table over the folder (dropping it keeps the data).
+    Day values are checked to be ``yyyy-MM-dd`` before they enter SQL text.
+    """
+    import re
+    import uuid
+    bad = [d for d in days if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d)]
+    if bad:
+        raise ValueError(f"not a yyyy-MM-dd day: {bad}")
+    name = f"apilens_store_{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([], "key STRING, field STRING, value STRING").createOrReplaceTempView(f"{name}_none")
+    location = root.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} (key STRING, field STRING, value STRING, day STRING) USING parquet "
+              f"PARTITIONED BY (day) LOCATION '{location}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for d in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (day='{d}') SELECT key, field, value FROM {name}_none")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_none")
+
+
 def backfill_store(spark: SparkSession, base: str, root: str, days: Iterable[str]) -> None:
     """Recompute ``days`` from bus messages and overwrite only those days' partitions of the store.
 
-    Dynamic partition overwrite replaces the partitions the recomputed rows
-    fall in; a chosen day without any message keeps its old partition.
+    Days with recomputed rows are replaced by dynamic partition overwrite;
+    a chosen day without any message is emptied by a static overwrite.
+    Other days, near-match and unrelated keys are never touched.
     """
+    from pyspark import StorageLevel
+
     from ..sinks.tables import write_partitions
     days = list(days)
-    fresh = computed_metric_rows(spark, base, days=days).select(
-        "key", "field", F.col("value").cast("string").alias("value"))
-    write_partitions(fresh.withColumn("day", store_day()), root, ["day"])
+    fresh = (computed_metric_rows(spark, base, days=days)
+             .select("key", "field", F.col("value").cast("string").alias("value"))
+             .withColumn("day", store_day()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        write_partitions(fresh, root, ["day"])
+        present = {r[0] for r in fresh.select("day").distinct().collect()}
+    finally:
+        fresh.unpersist()
+    missing = [d for d in days if d not in present]
+    if missing:
+        _clear_day_partitions(spark, root, missing)
 
 
 def backfill_daily_metrics_job(spark: SparkSession, base: str,

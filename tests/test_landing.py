@@ -65,3 +65,18 @@ def test_day_clocks(spark):
     assert rows(filters.with_day(logs, "event"), "day") == [("2018-08-22",)]
     assert rows(filters.with_day(logs, "arrival", compact=True), "day") == [("20180822",)]
     assert filters.with_day(logs, "wall").first()["day"] is not None
+
+
+def test_backfill_empties_a_chosen_day_without_messages(spark, data_dir, tmp_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    root = os.path.join(tmp_dir, "store")
+    # Made-up stored rows for a day no message falls on, next to a near-match key of that day.
+    old = spark.createDataFrame([("api_log_filter_times_2023-01-01", "/a", "5"),
+                                 ("api_log_filter_other_2023-01-01", "/a", "7")], "key STRING, field STRING, value STRING")
+    store.write_store(store.read_metric_store(spark, folder).unionByName(old), root)
+    store.backfill_store(spark, folder, root, ["2023-01-01", "2024-03-10"])
+    got = rows(store.read_store(spark, root))
+    assert ("api_log_filter_times_2023-01-01", "/a", "5") not in got
+    assert ("api_log_filter_other_2023-01-01", "/a", "7") in got
+    assert got == rows(store.backfill_daily_metrics(spark, folder, ["2023-01-01", "2024-03-10"]).unionByName(
+        old.where("key LIKE 'api_log_filter_other%'")))
