@@ -39,3 +39,11 @@ def test_many_copies_of_one_message_count_once(spark):
                                  start=500))
     reqs = filters.conform_platform_requests(parse.parse_platform_logs(msgs))
     assert rows(metrics.daily_calls(reqs)) == [("2018-08-22", "/c", 20), ("2018-08-22", "/hot", 1)]
+
+
+def test_spread_is_balanced_even_for_many_copies(spark):
+    hot = '{"createTime":1534896000000,"url":"/hot","logSource":"openAPI"}'
+    copies = spark.createDataFrame([("svc-platform-log", 0, 100, None, hot, T0)] * 400, MESSAGE_DDL).coalesce(1)
+    spread_out = spread(copies, ["msg_partition", "msg_offset"])
+    sizes = spread_out.rdd.glom().map(len).collect()
+    assert max(sizes) <= 2 * (400 // len(sizes)) + 1
