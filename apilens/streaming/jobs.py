@@ -309,6 +309,11 @@ class MetricStoreFolders:
         self.minutes.compact(spark)
         self.modules.compact(spark)
 
+    def publish(self, spark: SparkSession, hash_client_factory) -> None:
+        """Write the current metric store to a key-value store as absolute values (safe to repeat)."""
+        from ..sinks.kv import publish_hashes
+        publish_hashes(self.metric_rows(spark), hash_client_factory)
+
     def report(self, spark: SparkSession) -> DataFrame:
         return report_from_deltas(self.minute_deltas(spark))
 
@@ -321,13 +326,15 @@ class MetricStoreFolders:
 
 def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
                             trigger: dict | None = None, dedupe_within: str | None = None,
-                            compact_every: int | None = None) -> StreamingQuery:
+                            compact_every: int | None = None, hash_client_factory=None) -> StreamingQuery:
     """The main streaming job: platform messages to daily endpoint metrics and module hits.
 
     Per batch: rejected messages go to the quarantine; valid ones give
     minute deltas of open-API requests and hit deltas of named modules, each
     written under the batch id.  With ``compact_every`` the deltas written
-    so far are folded into a compacted base every that many batches.
+    so far are folded into a compacted base every that many batches, and
+    with a ``hash_client_factory`` the resulting store is then published to a
+    key-value store as absolute values.
     """
     folders = MetricStoreFolders(root)
     assessed = parse.assess_platform_logs(parse.platform_messages(messages),
@@ -350,6 +357,8 @@ def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
             df.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             folders.compact(df.sparkSession)
+            if hash_client_factory is not None:
+                folders.publish(df.sparkSession, hash_client_factory)
 
     return _start(unique, checkpoint, trigger, write_batch, mode="append")
 

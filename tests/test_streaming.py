@@ -146,3 +146,14 @@ def test_running_totals_publish_absolute_hashes(spark, tmp_dir):
                              {"availableNow": True}, hash_client_factory=FileHashStore.factory(kv)).awaitTermination()
     want = store.to_metric_rows(_batch_report(msgs), None, metrics=["calls", "total_use_time"])
     assert rows(FileHashStore.read(spark, kv)) == rows(want)
+
+
+def test_compacted_store_is_published(spark, tmp_dir):
+    from apilens.sinks.kv import FileHashStore
+    msgs = _messages(spark, 60)
+    landing, out, ckpt, kv = (f"{tmp_dir}/{d}" for d in ("landing", "out", "ckpt", "kv"))
+    _land(msgs, landing, 2)
+    jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                                 {"availableNow": True}, compact_every=1,
+                                 hash_client_factory=FileHashStore.factory(kv)).awaitTermination()
+    assert rows(FileHashStore.read(spark, kv)) == rows(jobs.MetricStoreFolders(out).metric_rows(spark))
