@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from ..session import scratch_dir
 from ..sources.tables import read_table
 from .exact_copies import mark_copies
+from .importance import resample
+from .languages import identify_languages, language_samples
+from .mixing import mix, text_form
+from .near_copies import mark_near_copies
 from .pieces import encode_pieces
 from .secrets import KINDS, scan_secrets
 from .token_counts import count_tokens
 from .token_files import read_token_files, tokens_before, write_token_files
+from .vector_search import nearest_by_product
+
+#: Documents are dealt to folds by a checksum of their id; this fold is never learned from.
+FOLDS, HELD_OUT = 4, 2
 
 
 def tokenizer(name: str) -> str:
@@ -65,3 +73,46 @@ def piece_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def best_inner_products(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 highest inner products with all other vectors, for every twentieth vector."""
+    return nearest_by_product(read_table(spark, base, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, its group of near copies by runs of five words, and whether it is the one that stays."""
+    return mark_near_copies(read_table(spark, base, "documents", ["doc_id", "text"])).select(
+        "doc_id", "group_id", "links", "kept")
+
+
+def held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The predicted language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text", "lang"])
+    samples = language_samples(docs.where(~held_out() & F.col("doc_id").isNotNull()))
+    return identify_languages(docs, samples, columns=["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+#: Larger sources and languages lose share to smaller ones; the forms of text keep theirs.
+MIX_POWERS = {"source": 0.7, "lang": 0.7, "form": 1.0}
+
+
+def mixing_margins() -> dict[str, Column]:
+    """What the mix balances. Documents carry no topic, so the form of their text stands for it."""
+    return {"source": F.col("source"), "lang": F.col("lang"), "form": text_form(F.col("text"))}
+
+
+def mixing_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's chance of joining the training mix, and whether it does."""
+    return mix(read_table(spark, base, "documents"), mixing_margins(), MIX_POWERS).select(
+        "doc_id", "source", "lang", "tokens", "probability", "kept")
+
+
+def quality_resampling(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to documents labelled good, and whether the draw selects it."""
+    good = read_table(spark, base, "labels").where("quality = 1")
+    return resample(read_table(spark, base, "documents", ["doc_id", "text"]), good)

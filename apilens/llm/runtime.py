@@ -10,7 +10,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 
@@ -64,3 +65,21 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``start, start + 1, ...`` of every run, one run after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def ranked(df: DataFrame, *order, name: str = "rank") -> DataFrame:
+    """Every row with its place (from 1) in the given order, without gathering the rows anywhere.
+
+    Rows are sorted by range; the counts of the ranges before, one number per
+    partition, are added to each row's place in its own range.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                  .withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("_at", 33)  # the number's upper bits hold the partition, the lower ones count its rows
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (rows.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+            .drop("_part", "_at", "_before"))

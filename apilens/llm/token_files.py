@@ -26,10 +26,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                       text_col: str = "text", files: int | None = None) -> DataFrame:
     """Encode every text and write the ids, in ascending order of id, to record files under ``folder``.
 
-    Returns the offset index, one row per record: (id, part, file, position,
-    first, n_tokens): the record's first byte in its file and the ids before
+    Returns the offset index, one row per record: (id, part, file, width,
+    position, first, n_tokens): the record's first byte in its file and the ids before
     it in that file.  Parts are in the order of the ids.  Each record holds
-    one text's ids and ``end_id``.
+    one text's ids and ``end_id``, in 16 bits each if the vocabulary allows
+    and else in 32 (column ``width``: bytes of an id).
 
     ``folder`` must be one that all executors share.  Every attempt of a task
     writes a file of its own, and only files of finished tasks get into the
@@ -40,10 +41,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     ids come first; rows with equal ids stand in the order of their texts'
     hashes.  An empty table gives an empty index.
     """
+    from tokenizers import Tokenizer
+
     spark = docs.sparkSession
     ship_library(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
     key = ("ids", hashlib.sha256(definition.encode()).hexdigest())
     fields = ["part", "file", "position", "first", "n_tokens"]
     kind = docs.schema[id_col].dataType.simpleString()
@@ -61,11 +65,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     out = system.open_output_stream(f"{path}/{name}")
                 ids, counts = store.token_ids(texts)
                 ends = np.cumsum(counts + 1)
-                words = np.full(int(ends[-1]), end_id, np.uint32)
+                words = np.full(int(ends[-1]), end_id, f"<u{width}")
                 words[np.delete(np.arange(len(words)), ends - 1)] = ids
-                records = frame(words, counts + 1)
-                out.write(records)
-                sizes = 4 * (counts + 1 + FRAME)
+                out.write(frame(words.view("<u2"), (counts + 1) * (width // 2)))
+                sizes = width * (counts + 1) + 2 * FRAME
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_id").slice(row, len(texts)), pa.array(np.full(len(texts), part, np.int32)),
                      pa.array([name] * len(texts)), pa.array(position + np.cumsum(sizes) - sizes),
@@ -80,7 +83,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     index = (rows.withColumn("_tie", F.xxhash64("_text")).repartitionByRange(files, *order).sortWithinPartitions(*order)
              .select("_id", "_text")
              .mapInArrow(write, f"_id {kind}, part int, file string, position bigint, first bigint, n_tokens bigint"))
-    return stored(index, "token-index").withColumnRenamed("_id", id_col)
+    return stored(index.withColumn("width", F.lit(width)), "token-index").withColumnRenamed("_id", id_col)
 
 
 def read_token_files(index: DataFrame, folder: str, id_col: str = "doc_id", block: int = 16_000_000) -> DataFrame:
@@ -101,8 +104,8 @@ def read_token_files(index: DataFrame, folder: str, id_col: str = "doc_id", bloc
             names = batch.column("file").dictionary_encode()
             codes = names.indices.to_numpy()
             position = batch.column("position").to_numpy()
-            counts = batch.column("n_tokens").to_numpy()
-            sizes = 4 * (counts + FRAME)
+            counts, widths = batch.column("n_tokens").to_numpy(), batch.column("width").to_numpy()
+            sizes = widths * counts + 2 * FRAME
             apart = (codes[1:] != codes[:-1]) | (position[1:] != position[:-1] + sizes[:-1])
             start = 0
             for stop in [*(np.flatnonzero(apart) + 1), len(codes)]:
@@ -111,7 +114,9 @@ def read_token_files(index: DataFrame, folder: str, id_col: str = "doc_id", bloc
                     rows = slice(start, start + max(1, fits))
                     with system.open_input_file(f"{path}/{names.dictionary[codes[start]].as_py()}") as f:
                         data = f.read_at(int(sizes[rows].sum()), int(position[start]))
-                    words = unframe(np.frombuffer(data, np.uint32), (position[rows] - position[start]) // 4, counts[rows])
+                    width = widths[start]
+                    words = unframe(np.frombuffer(data, "<u2"), (position[rows] - position[start]) // 2,
+                                    counts[rows] * (width // 2)).view(f"<u{width}").astype("<u4")
                     edges = np.concatenate([[0], 4 * np.cumsum(counts[rows])])
                     ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1,
                                                            [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(words)])
@@ -120,7 +125,7 @@ def read_token_files(index: DataFrame, folder: str, id_col: str = "doc_id", bloc
                         ["_id", "part", "first", "ids"])
                     start = rows.stop if rows.stop < stop else stop
 
-    return (index.withColumnRenamed(id_col, "_id").select("_id", "part", "file", "position", "first", "n_tokens")
+    return (index.withColumnRenamed(id_col, "_id").select("_id", "part", "file", "width", "position", "first", "n_tokens")
             .mapInArrow(read, f"_id {kind}, part int, first bigint, ids binary").withColumnRenamed("_id", id_col))
 
 

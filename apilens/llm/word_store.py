@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,6 @@ def library_store(definition: str, bare_start: bool) -> WordStore:
         for i, e in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
             found[i] = e.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     return WordStore(encode, SPACES, bare_start)
