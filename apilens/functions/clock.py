@@ -15,8 +15,9 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-# Largest |epoch ms| that still fits a TIMESTAMP (microseconds in 64 bits).
-MAX_EPOCH_MS = 9_223_372_036_854_775
+# Largest |epoch ms| that still fits a TIMESTAMP (microseconds in 64 bits), less
+# a day, so that the start and end of any minute, hour or day around it fit too.
+MAX_EPOCH_MS = 9_223_372_036_854_775 - 86_400_000
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +27,7 @@ def _col(c: Column | str) -> Column:
 def epoch_ms_to_ts(ms: Column | str) -> Column:
     """TIMESTAMP from epoch milliseconds; null when out of the representable range."""
     ms = _col(ms)
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(F.lit(-MAX_EPOCH_MS), F.lit(MAX_EPOCH_MS)), F.timestamp_millis(ms))
 
 
 def floor_div(value: Column, width: int) -> Column:

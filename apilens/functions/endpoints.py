@@ -34,8 +34,8 @@ def template_endpoint(method: Column | str, url: Column | str) -> Column:
     """Column expression for the endpoint template of ``(method, url)``."""
     method = F.col(method) if isinstance(method, str) else method
     url = F.col(url) if isinstance(url, str) else url
-    trimmed = F.regexp_replace(url, r"/+$", "")
-    after_first_slash = F.regexp_extract(trimmed, r"(?s)^[^/]*/(.*)$", 1)
+    trimmed = F.regexp_replace(url, r"/+\z", "")
+    after_first_slash = F.regexp_extract(trimmed, r"(?s)\A[^/]*/(.*)\z", 1)
     route = F.regexp_replace(after_first_slash, _LATER_SEGMENT_WITH_DIGIT, ID_PLACEHOLDER)
     return F.when(F.instr(trimmed, "/") > 0,
                   F.concat(F.coalesce(method, F.lit("null")), F.lit("/"), route))

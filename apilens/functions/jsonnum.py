@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 
 def kind(v: Column) -> Column:
@@ -64,9 +64,24 @@ def lenient_integer_text(k: Column, text: Column) -> Column:
     number in exponent form goes through DOUBLE, whose cast to BIGINT
     truncates toward zero.
     """
-    integer_digits = F.regexp_extract(text, r"^(-?[0-9]+)\.[0-9]*$", 1)
+    integer_digits = F.regexp_extract(text, r"\A(-?[0-9]+)\.[0-9]*\z", 1)
     fraction = (F.when(k.startswith("DECIMAL") & (integer_digits != ""), integer_digits.try_cast("bigint"))
                  .otherwise(text.try_cast("double").try_cast("bigint")))
     return (F.when(k.isNull() | (k == "VOID"), F.lit(0).cast("bigint"))
              .when(_is_fraction(k), fraction)
              .otherwise(integer_or_digits_text(k, text)))
+
+
+def whole_sum(column: str) -> Column:
+    """Sum of BIGINT values that never overflows: a total beyond 64 bits becomes the largest (or smallest) BIGINT.
+
+    The upper and lower halves are summed apart, which stays within 64 bits
+    for up to two billion rows of any size in a group.
+    """
+    low_half = F.lit((1 << 32) - 1)
+    high = F.sum(F.shiftright(column, 32))
+    low = F.sum(F.col(column).bitwiseAND(low_half))
+    carried = high + F.shiftright(low, 32)
+    return (F.when(carried > (1 << 31) - 1, F.lit((1 << 63) - 1))
+             .when(carried < -(1 << 31), F.lit(-(1 << 63)))
+             .otherwise(F.shiftleft(carried, 32) + low.bitwiseAND(low_half)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import MICROS_PER_MINUTE, index_to_ts, minute_index, utc_day
 from ..functions.endpoints import template_endpoint
+from ..functions.jsonnum import whole_sum
 from .filters import filter_named_modules
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -49,14 +50,14 @@ def minute_counts(requests: DataFrame, time_col: str = "request_ts", keys: Seque
     """
     return (requests
             .groupBy(*keys, minute_index(time_col).alias("minute"))
-            .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time")))
+            .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")))
 
 
 def rollup_minutes(minutes: DataFrame, keys: Sequence[str] = ("day", "endpoint")) -> DataFrame:
     """Day-level calls, response time and peak calls per minute from minute counts."""
     return (minutes.groupBy(*keys)
             .agg(F.sum("calls").cast("bigint").alias("calls"),
-                 F.sum("total_use_time").cast("bigint").alias("total_use_time"),
+                 whole_sum("total_use_time").alias("total_use_time"),
                  F.max("calls").cast("bigint").alias("peak_per_minute")))
 
 
@@ -72,7 +73,7 @@ def daily_calls(requests: DataFrame) -> DataFrame:
 
 def daily_use_time(requests: DataFrame) -> DataFrame:
     """Per (day, endpoint): sum of response time as a 64-bit integer."""
-    return requests.groupBy("day", "endpoint").agg(F.sum("use_time").cast("bigint").alias("total_use_time"))
+    return requests.groupBy("day", "endpoint").agg(whole_sum("use_time").alias("total_use_time"))
 
 
 def daily_peak_per_minute(requests: DataFrame, time_col: str = "request_ts") -> DataFrame:
@@ -140,7 +141,7 @@ def report_and_module_hits(logs: DataFrame, days: Sequence[str] | None = None) -
         narrow = narrow.where(F.col("day").isin(list(days)))
     sets = (narrow.distinct()
             .groupingSets([["day", "endpoint", "minute"], ["day", "module"]], "day", "endpoint", "minute", "module")
-            .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time"),
+            .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time"),
                  F.grouping_id().alias("gid")))
     # grouping_id bits follow (day, endpoint, minute, module); a 1 bit means "rolled up".
     minutes = sets.where((F.col("gid") == 0b0001) & F.col("endpoint").isNotNull()).select(

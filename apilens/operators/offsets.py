@@ -46,8 +46,8 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per consumer-offset row: bounds, start offset, unread messages and messages lost to retention.
 
     ``unread`` counts distinct messages with offset >= start; it is computed
-    by one aggregate over (topic, partition, offset) keys joined to the
-    per-partition start offsets, so no message list is collected anywhere.
+    from the distinct (topic, partition, offset) keys, joined to each group's
+    start offsets and counted before the next shuffle.
     """
     bounds = partition_bounds(messages)
     rows = offsets.select("group_id", "topic", "msg_partition", "committed_offset").distinct()
@@ -59,10 +59,9 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
         F.when((c >= 0) & (c < e), e - c).otherwise(F.lit(0)).cast("bigint").alias("lost"))
     # One row per consumer-offset row: bounded by groups x partitions, never by messages.
     starts = F.broadcast(decided.select("group_id", "topic", "msg_partition", "start_offset"))
-    unread = (messages.select("topic", "msg_partition", "msg_offset")
+    unread = (messages.select("topic", "msg_partition", "msg_offset").distinct()
               .join(starts, ["topic", "msg_partition"])
               .where(F.col("msg_offset") >= F.col("start_offset"))
-              .select("group_id", "topic", "msg_partition", "msg_offset").distinct()
               .groupBy("group_id", "topic", "msg_partition").agg(F.count(F.lit(1)).alias("unread")))
     return (decided.join(unread, ["group_id", "topic", "msg_partition"], "left")
             .select("group_id", "topic", "msg_partition", "committed_offset", "earliest_offset", "end_offset",

@@ -83,8 +83,13 @@ def _json_object(text: Column, schema: T.StructType) -> Column:
                                       "allowSingleQuotes": "false"})
 
 
-def _starts_object(text: Column) -> Column:
-    return text.rlike(r"^\s*\{")
+def _one_object(text: Column) -> Column:
+    """Whether the text is an object with nothing after it, given that it begins with a valid JSON value.
+
+    Only where something follows a closing brace is the text read a second time.
+    """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return text.rlike(r"\A\s*\{") & F.when(text.rlike(r"\}\s*\S"), alone).otherwise(True)
 
 
 # Row keys: columns no filter is written on after parsing.
@@ -141,7 +146,7 @@ def assess_platform_logs(messages: DataFrame, columns: Sequence[str] | None = No
     if "success" in wanted:
         numbers += kind_and_text(F.col("j.success"), "su")
     df = df.select(*keep, "value", *strings, *numbers,
-                   (F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull() | ~_starts_object(F.col("value")))
+                   (F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull() | ~_one_object(F.col("value")))
                    .alias("_not_object"))
     created = integer_or_digits_text(F.col("ct_kind"), F.col("ct_text"))
     duration = lenient_integer_text(F.col("rt_kind"), F.col("rt_text"))
@@ -201,7 +206,12 @@ def split_malformed(messages: DataFrame, distinct: bool = True) -> DataFrame:
 
 # ------------------------------------------------------------ access-log lines
 
-def assess_access_logs(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def line_key(lines: DataFrame, keep: Sequence[str] | None = None) -> list[str]:
+    """The columns that name a line: ``keep``, or what the input has of them (plain text files have no line numbers)."""
+    return list(keep) if keep is not None else [c for c in LINE_KEY if c in lines.columns]
+
+
+def assess_access_logs(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Parse lines of a dated prefix plus a JSON object; keep every line with a reason.
 
     The object is the text from the first ``{``; it must begin with one
@@ -210,7 +220,7 @@ def assess_access_logs(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> Data
     endpoint is the template of ``(method, reqUrl)`` without path truncation,
     and the day is the line's first 10 characters.
     """
-    value = F.col("value")
+    value, keep = F.col("value"), line_key(lines, keep)
     brace = F.instr(value, "{")
     body = F.when(brace > 0, F.substring(value, brace, 1 << 30))
     parsed = _json_object(body, _schema(ACCESS_FIELDS, ["method", "reqUrl", "requestTime", "srcIP", "useTime"]))
@@ -243,9 +253,9 @@ def assess_access_logs(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> Data
 ACCESS_COLUMNS = ["day", "method", "url", "endpoint", "request_ts", "ip", "use_time"]
 
 
-def parse_access_logs(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def parse_access_logs(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Accepted access-log lines as request rows (legacy stream parser)."""
-    return select_by_verdict(assess_access_logs(lines, keep), [*keep, *ACCESS_COLUMNS])
+    return select_by_verdict(assess_access_logs(lines, keep), [*line_key(lines, keep), *ACCESS_COLUMNS])
 
 
 # --------------------------------------------------- regular-expression extraction
@@ -261,9 +271,9 @@ EXTRACT_PATTERNS = {
 }
 
 
-def assess_extracted_requests(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def assess_extracted_requests(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Extract method, path, time, IPv4 and duration by pattern; keep every line with a reason."""
-    value = F.col("value")
+    value, keep = F.col("value"), line_key(lines, keep)
     got = {k: F.regexp_extract(value, p, 1) for k, p in EXTRACT_PATTERNS.items()}
     request_ms = got["request_time"].try_cast("bigint")
     request_ts = epoch_ms_to_ts(request_ms)
@@ -291,9 +301,9 @@ def assess_extracted_requests(lines: DataFrame, keep: Sequence[str] = LINE_KEY)
 EXTRACT_COLUMNS = ["method", "path", "endpoint", "request_ts", "ip", "use_time"]
 
 
-def extract_requests(lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def extract_requests(lines: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Offline requests: accepted lines with method, path, template, time, IPv4 and duration."""
-    return select_by_verdict(assess_extracted_requests(lines, keep), [*keep, *EXTRACT_COLUMNS])
+    return select_by_verdict(assess_extracted_requests(lines, keep), [*line_key(lines, keep), *EXTRACT_COLUMNS])
 
 
 __all__ = [

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsonnum import whole_sum
+
 # Key prefixes of the metric families, as the store names them.
 CALLS_PREFIX = "api_log_filter_times_"
 USE_TIME_PREFIX = "api_log_filter_usetime_"
@@ -43,7 +45,7 @@ _COMPACT_DAY = "[0-9]{8}"
 def family_key_pattern(prefixes: Sequence[str]) -> str:
     """Anchored pattern matching ``<prefix><yyyy-MM-dd>`` for any of ``prefixes``; group 1 is the day."""
     alts = "|".join(p.replace(":", "\\:") for p in sorted(prefixes, key=len, reverse=True))
-    return f"^(?:{alts})({_DAY})$"
+    return rf"\A(?:{alts})({_DAY})\z"
 
 
 def to_metric_rows(report: DataFrame | None, module_hits: DataFrame | None = None,
@@ -85,11 +87,11 @@ def from_metric_rows(kv: DataFrame) -> DataFrame:
     (the field, unchanged) and ``value`` (the stored text as an integer).
     Every other key, near matches included, is skipped.
     """
-    family = F.regexp_extract("key", f"^api_log_filter_(times|usetime|times_perminute)_({_DAY})$", 1)
+    family = F.regexp_extract("key", rf"\Aapi_log_filter_(times|usetime|times_perminute)_({_DAY})\z", 1)
     metric = (F.when(family == "times", F.lit("calls"))
                .when(family == "usetime", F.lit("total_use_time"))
                .when(family == "times_perminute", F.lit("peak_per_minute")))
-    return (kv.where(F.col("key").rlike(f"^api_log_filter_(times|usetime|times_perminute)_{_DAY}$"))
+    return (kv.where(F.col("key").rlike(rf"\Aapi_log_filter_(times|usetime|times_perminute)_{_DAY}\z"))
             .select(metric.alias("metric"), F.substring("key", -10, 10).alias("day"),
                     F.col("field").alias("name"), F.trim(F.col("value")).try_cast("bigint").alias("value")))
 
@@ -135,7 +137,7 @@ def merge_report(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 def add_counters(stored: DataFrame, deltas: DataFrame, keys: Sequence[str] = ("key", "field")) -> DataFrame:
     """stored + delta per key; an absent side counts as 0."""
     return (stored.select(*keys, "value").unionByName(deltas.select(*keys, "value"))
-            .groupBy(*keys).agg(F.sum("value").cast("bigint").alias("value")))
+            .groupBy(*keys).agg(whole_sum("value").alias("value")))
 
 
 def keep_max(stored: DataFrame, candidates: DataFrame, keys: Sequence[str] = ("key", "field")) -> DataFrame:
@@ -160,8 +162,8 @@ def metric_day(key_col: str = "key"):
     unrelated key.
     """
     k = F.col(key_col)
-    endpoint_day = F.regexp_extract(k, f"^api_log_filter_(?:times|usetime|times_perminute)_({_DAY})$", 1)
-    module_day = F.regexp_extract(k, f"^{MODULE_PREFIX}({_COMPACT_DAY})$", 1)
+    endpoint_day = F.regexp_extract(k, rf"\Aapi_log_filter_(?:times|usetime|times_perminute)_({_DAY})\z", 1)
+    module_day = F.regexp_extract(k, rf"\A{MODULE_PREFIX}({_COMPACT_DAY})\z", 1)
     module_iso = F.concat_ws("-", F.substring(module_day, 1, 4), F.substring(module_day, 5, 2),
                              F.substring(module_day, 7, 2))
     return (F.when(endpoint_day != "", endpoint_day)
@@ -182,4 +184,4 @@ def family_rows(kv: DataFrame, prefixes: Sequence[str]) -> DataFrame:
 
 
 def module_key_pattern() -> str:
-    return f"^{MODULE_PREFIX}{_COMPACT_DAY}$"
+    return rf"\A{MODULE_PREFIX}{_COMPACT_DAY}\z"

@@ -4,11 +4,6 @@ Windows are half-open, aligned to the Unix epoch in UTC, and exist only when
 they hold a request.  A window is represented by its bucket number while
 aggregating (a cheap BIGINT key) and turned into ``window_start`` /
 ``window_end`` timestamps at the end.
-
-Top-1-with-ties per window uses ``rank() == 1``.  Spark plans that filter as a
-partial ``WindowGroupLimit`` before the shuffle, so each map task forwards only
-its own top rows of each window, and a window with many keys is trimmed
-before it reaches a single task.
 """
 
 from __future__ import annotations
@@ -17,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div, index_to_ts
+from ..sinks.tables import stored
 
 HOUR = MICROS_PER_HOUR
 MINUTE = MICROS_PER_MINUTE
@@ -59,10 +55,13 @@ def window_max_count(counts: DataFrame) -> DataFrame:
 
 
 def busiest_per_window(counts: DataFrame, key: str = "endpoint") -> DataFrame:
-    """Rows of a window-count table whose calls equal their window's maximum; all ties kept."""
-    by_window = Window.partitionBy("window_start").orderBy(F.col("calls").desc())
-    return (counts.withColumn("_rank", F.rank().over(by_window))
-            .where(F.col("_rank") == 1)
+    """Rows of a window-count table whose calls equal their window's maximum; all ties kept.
+
+    The maxima are one row per window, so however many keys tie in a quiet
+    window, they are matched where they are and never gathered.
+    """
+    most = counts.groupBy("window_start").agg(F.max("calls").alias("_most"))
+    return (counts.join(most, "window_start").where(F.col("calls") == F.col("_most"))
             .select("window_start", "window_end", key, "calls"))
 
 
@@ -79,24 +78,19 @@ def offline_reports(requests: DataFrame) -> DataFrame:
 
     ``busiest_hour``: busiest endpoints per hour; ``ip_hour``: requests per
     client IP per hour; ``busiest_minute``: busiest endpoints per minute.
-    One grouping-sets aggregate counts (minute, endpoint) and (hour, ip) in a
-    single pass and a single shuffle; hourly endpoint counts are then summed
-    from the minute counts, whose exchange Spark reuses.
+    The requests are read once, into written counts per (minute, endpoint,
+    ip); all three reports are sums of those.
     """
-    narrow = requests.select(bucket("request_ts", MINUTE).alias("minute"),
-                             bucket("request_ts", HOUR).alias("hour"), "endpoint", "ip")
-    sets = (narrow.groupingSets([["minute", "endpoint"], ["hour", "ip"]], "minute", "hour", "endpoint", "ip")
-            .agg(F.count(F.lit(1)).alias("calls"), F.grouping_id().alias("gid")))
-    # grouping_id bits follow (minute, hour, endpoint, ip); a 1 bit means "rolled up".
-    per_minute = sets.where(F.col("gid") == 0b0101).select(F.col("minute").alias("w"), "endpoint", "calls")
-    per_ip = sets.where(F.col("gid") == 0b1010).select(F.col("hour").alias("w"), "ip", "calls")
-    per_hour = (per_minute.groupBy(floor_div(F.col("w"), 60).alias("w"), "endpoint")
-                .agg(F.sum("calls").cast("bigint").alias("calls")))
-
-    return (_stack(busiest_per_window(with_window_bounds(per_hour, HOUR)), "busiest_hour", "endpoint")
-            .unionByName(_stack(with_window_bounds(per_ip, HOUR), "ip_hour", "ip"))
-            .unionByName(_stack(busiest_per_window(with_window_bounds(per_minute, MINUTE)), "busiest_minute",
-                                "endpoint")))
+    counts = stored(requests.groupBy(bucket("request_ts", MINUTE).alias("w"), "endpoint", "ip")
+                    .agg(F.count(F.lit(1)).alias("calls")), "request-counts")
+    hour = floor_div(F.col("w"), 60).alias("w")
+
+    def summed(width: int, window, key: str) -> DataFrame:
+        return with_window_bounds(counts.groupBy(window, key).agg(F.sum("calls").cast("bigint").alias("calls")), width)
+
+    return (_stack(busiest_per_window(summed(HOUR, hour, "endpoint")), "busiest_hour", "endpoint")
+            .unionByName(_stack(summed(HOUR, hour, "ip"), "ip_hour", "ip"))
+            .unionByName(_stack(busiest_per_window(summed(MINUTE, F.col("w"), "endpoint")), "busiest_minute", "endpoint")))
 
 
 def _stack(df: DataFrame, report: str, key: str) -> DataFrame:
@@ -153,6 +147,7 @@ def preview_reports(reports: DataFrame, n: int = 100) -> DataFrame:
     are ranked.  Both limits are applied map-side before the shuffle, so a
     crowded window or a long report is trimmed to ``n`` rows per task.
     """
+    reports = stored(reports, "reports")
     per_window = reports.groupBy("report", "window_start").agg(F.count(F.lit(1)).alias("_n"))
     by_start = Window.partitionBy("report").orderBy("window_start")
     first = per_window.withColumn("_w", F.row_number().over(by_start)).where(F.col("_w") <= F.lit(n))

@@ -9,10 +9,13 @@ parse of each line.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import parse, windows
+from ..session import scratch_dir
 from ..sources.files import scan_log_files as _select_files
 from ..sources.tables import read_access_lines
 
@@ -104,42 +107,32 @@ def run_offline_reports(spark: SparkSession, lines: DataFrame, out_root: str,
                         days: Iterable[str] | None = None, n: int = 100) -> dict:
     """The offline report job: parse the chosen days' lines once, write each full report, print previews.
 
-    Extracted requests are persisted so the three reports share one parse.
-    Each report is written in full to ``<out_root>/<report>``; then the
+    ``lines`` has ``file_name`` and ``value``, as ``read_log_files`` gives them
+    for plain text files.  Each report is written in full to ``<out_root>/<report>``; then the
     first ``n`` rows of each, in report order, are printed untruncated.
     """
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
-    reqs = parse.extract_requests(_select_files(lines, days)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = windows.offline_reports(reqs)
-        paths = {}
-        for name in windows.REPORT_ORDER:
-            path = f"{out_root.rstrip('/')}/{name}"
-            reports.where(F.col("report") == name).drop("report").write.mode("overwrite").parquet(path)
-            paths[name] = path
-        written = None
-        for name, path in paths.items():
-            part = spark.read.parquet(path).select(F.lit(name).alias("report"), "*")
-            written = part if written is None else written.unionByName(part)
-        preview = windows.preview_reports(written, n)
-        for name in windows.REPORT_ORDER:
-            print(f"== {name}")
-            (preview.where(F.col("report") == name).orderBy("position")
-             .drop("report").show(n, truncate=False))
-    finally:
-        reqs.unpersist()
+    reports = windows.offline_reports(parse.extract_requests(_select_files(lines, days)))
+    paths = {}
+    for name in windows.REPORT_ORDER:
+        path = f"{out_root.rstrip('/')}/{name}"
+        reports.where(F.col("report") == name).drop("report").write.mode("overwrite").parquet(path)
+        paths[name] = path
+    preview = windows.preview_reports(written_reports(spark, paths), n)
+    for name in windows.REPORT_ORDER:
+        print(f"== {name}")
+        (preview.where(F.col("report") == name).orderBy("position")
+         .drop("report").show(n, truncate=False))
     return paths
 
 
+def written_reports(spark: SparkSession, paths: dict) -> DataFrame:
+    """The reports that ``run_offline_reports`` wrote, stacked."""
+    parts = [spark.read.parquet(path).select(F.lit(name).alias("report"), "window_start", "window_end", "name", "calls")
+             for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def offline_log_reports_job(spark: SparkSession, base: str, days: Iterable[str] | None = None) -> DataFrame:
     """Run the offline report job into a fresh folder and return the three written reports, stacked."""
-    from pyspark.sql import functions as F
-    from ..session import scratch_dir
     paths = run_offline_reports(spark, read_access_lines(spark, base), scratch_dir(spark, "offline-reports"), days)
-    out = None
-    for name, path in paths.items():
-        part = spark.read.parquet(path).select(F.lit(name).alias("report"), "window_start", "window_end", "name",
-                                               "calls")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return written_reports(spark, paths)

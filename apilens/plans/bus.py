@@ -47,19 +47,20 @@ def reject_counts(spark: SparkSession, base: str) -> DataFrame:
     """Accepted and rejected inputs per feed: platform messages and the two access-line parsers."""
     msgs = read_messages(spark, base, topic=parse.PLATFORM_TOPIC)
     platform = (parse.assess_platform_logs(msgs, columns=[])
-                .select("msg_partition", "msg_offset", F.col("reject_reason").isNull().alias("ok"))
+                .select("msg_partition", "msg_offset", F.col("reject_reason").isNull().alias("platform"))
                 .distinct())
-    lines = read_access_lines(spark, base)
-    extract = parse.assess_extracted_requests(lines).select(F.col("reject_reason").isNull().alias("ok"))
-    legacy = parse.assess_access_logs(lines).select(F.col("reject_reason").isNull().alias("ok"))
-
-    def tally(feed: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("total"),
-                      F.count(F.when(F.col("ok"), 1)).alias("accepted")).select(
-            F.lit(feed).alias("feed"), "total", "accepted", (F.col("total") - F.col("accepted")).alias("rejected"))
-
-    return tally("platform", platform).unionByName(tally("access_extract", extract)).unionByName(
-        tally("access_json", legacy))
+    # Both line parsers look at each line in the same pass.
+    extracted = (parse.assess_extracted_requests(read_access_lines(spark, base), keep=[])
+                 .select("value", F.col("reject_reason").isNull().alias("access_extract")))
+    lines = (parse.assess_access_logs(extracted, keep=["access_extract"])
+             .select("access_extract", F.col("reject_reason").isNull().alias("access_json")))
+
+    def tally(df: DataFrame, feeds: list[str]) -> DataFrame:
+        counted = df.agg(F.count(F.lit(1)).alias("total"), *(F.count(F.when(F.col(f), 1)).alias(f) for f in feeds))
+        return (counted.unpivot(["total"], feeds, "feed", "accepted")
+                .select("feed", "total", "accepted", (F.col("total") - F.col("accepted")).alias("rejected")))
+
+    return tally(platform, ["platform"]).unionByName(tally(lines, ["access_extract", "access_json"]))
 
 
 def resume_platform_job(spark: SparkSession, messages: DataFrame, offsets_table, counters_table,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import access, bus, exports, landing, platform, store, streams
+from . import access, bus, exports, landing, platform, store, streams, usage
 
 JOBS = {
     # platform logs
@@ -45,6 +45,11 @@ JOBS = {
     "export_metrics_to_report": exports.export_metrics_job,
     "upsert_report_jdbc": exports.upsert_report_jdbc_job,
     "publish_metric_hashes": exports.publish_metric_hashes_job,
+    # use of the API
+    "daily_failure_report": usage.daily_failure_report,
+    "tenant_daily_usage": usage.tenant_daily_usage,
+    "hourly_traffic_shift": usage.hourly_traffic_shift,
+    "audit_metric_store": usage.audit_metric_store,
     # landing and bus positions
     "land_platform_messages": landing.land_platform_messages_job,
     "land_access_lines": landing.land_access_lines_job,

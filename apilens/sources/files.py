@@ -30,11 +30,12 @@ def day_suffix_filter(days: Iterable[str] | None):
 
 
 def scan_log_files(lines: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
-    """Lines of the files of ``days`` from a landed table of (file_name, line_no, value).
+    """Lines of the files of ``days`` from (file_name, value) and, for a landed table, line_no.
 
     Lines are returned unchanged, blank, noise and repeated lines included.
     """
-    return lines.where(day_suffix_filter(days)).select("file_name", "line_no", "value")
+    columns = [c for c in ("file_name", "line_no", "value") if c in lines.columns]
+    return lines.where(day_suffix_filter(days)).select(*columns)
 
 
 def read_log_files(spark: SparkSession, root: str, days: Iterable[str] | None = None,

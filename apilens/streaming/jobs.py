@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.clock import minute_index
+from ..functions.jsonnum import whole_sum
 from ..operators import filters, metrics, parse, store
 from ..operators.windows import MINUTE, with_window_bounds
 from .sinks import BatchTable
@@ -110,7 +111,7 @@ def stream_daily_totals(messages: DataFrame, out_root: str, checkpoint: str,
     so a replayed batch writes the same values again.
     """
     totals = (platform_request_stream(messages, dedupe_within=dedupe_within).groupBy("day", "endpoint")
-              .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time")))
+              .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")))
 
     def to_rows(df: DataFrame) -> DataFrame:
         return store.to_metric_rows(df, None, metrics=["calls", "total_use_time"])
@@ -215,14 +216,14 @@ def minute_deltas(requests: DataFrame, day_col: str = "day", time_col: str = "re
     batch = [F.col(batch_col).alias("batch_id")] if batch_col else []
     return (requests.groupBy(*batch, F.col(day_col).alias("day"), "endpoint",
                              minute_index(time_col).alias("minute"))
-            .agg(F.count(F.lit(1)).alias("calls"), F.sum("use_time").cast("bigint").alias("total_use_time")))
+            .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")))
 
 
 def compact_minute_deltas(deltas: DataFrame) -> DataFrame:
     """One row per (day, endpoint, minute): the sums over all batches (each batch id once)."""
     return (deltas.groupBy("day", "endpoint", "minute")
             .agg(F.sum("calls").cast("bigint").alias("calls"),
-                 F.sum("total_use_time").cast("bigint").alias("total_use_time")))
+                 whole_sum("total_use_time").alias("total_use_time")))
 
 
 def minute_counters(deltas: DataFrame) -> DataFrame:
