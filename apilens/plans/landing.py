@@ -1,20 +1,19 @@
 """Landing jobs: turn raw feeds into typed, day-partitioned tables, with rejects kept apart.
 
-``land_platform_messages`` appends only messages past each bus partition's
-landed high-water mark (a table with one row per partition, broadcast into
-the filter), writes them partitioned by event day and by run, and records
-the new marks only after the data is written.  A run that fails before that
-is retried with the same run id and replaces its own partitions, so nothing
-is landed twice.
-
-``land_access_lines`` writes accepted lines partitioned by request day and by
-the day suffix of their file, so rerunning the files of one day replaces
-exactly what that day's files produced.
+``land_platform_messages`` appends only offsets not landed yet, whatever order
+they arrive in: landed offsets are kept as one bit each.  Rows are written
+partitioned by event day and by run, and the offsets are recorded only after
+the data is written.  A run that fails before that is retried with the same
+run id and replaces its own partitions, so nothing is landed twice.
+
+``land_access_lines`` replaces per source file: each run writes a load of its
+own, and one small commit names the load that counts for each file.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import utc_day
 from ..operators import parse
+from ..operators.landed import landed_bits, merge_bits, not_landed
 from ..session import scratch_dir
-from ..sinks.tables import VersionedTable, write_partitions
+from ..sinks.tables import VersionedTable, path_exists, write_partitions
 from ..sources.tables import read_access_lines, read_messages
 
 LANDED_PLATFORM_COLUMNS = ["msg_partition", "msg_offset", "day", "event_ts", "tenant_id", "log_source", "module",
@@ -45,22 +45,16 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
     """Land new platform messages under ``out_root``; returns the paths it wrote.
 
     Layout: ``data/day=.../run=...`` (valid messages), ``quarantine/run=...``
-    (rejected messages with their raw value and reason) and ``progress``
-    (landed-through offset per bus partition, replaced atomically).
+    (rejected messages with their raw value and reason) and ``progress`` (a
+    bit per landed offset, replaced atomically).
     """
     progress = VersionedTable(spark, f"{out_root}/progress")
     current = progress.current_version()
     run = _run_id(current)
     msgs = parse.platform_messages(messages)
-    if current is not None:
-        marks = progress.read()
-        # One row per bus partition: bounded by the partition count.
-        msgs = (msgs.join(F.broadcast(marks), "msg_partition", "left")
-                .where(F.col("landed_through").isNull() | (F.col("msg_offset") > F.col("landed_through")))
-                .drop("landed_through"))
-        old_marks = marks
-    else:
-        old_marks = None
+    before = [progress.read()] if current is not None else []
+    for bits in before:
+        msgs = not_landed(msgs, bits)
     assessed = parse.assess_platform_logs(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The distinct collapses repeated copies map-side first (however many
@@ -76,11 +70,7 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
         bad = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", "value", "msg_ts", "reject_reason"],
                                        accepted=False).distinct().withColumn("run", F.lit(run)))
         write_partitions(bad, f"{out_root}/quarantine", ["run"])
-        new_marks = assessed.groupBy("msg_partition").agg(F.max("msg_offset").alias("landed_through"))
-        if old_marks is not None:
-            new_marks = (old_marks.unionByName(new_marks).groupBy("msg_partition")
-                         .agg(F.max("landed_through").alias("landed_through")))
-        progress.write(new_marks)
+        progress.write(merge_bits(landed_bits(assessed), *before))
     finally:
         assessed.unpersist()
     return {"data": f"{out_root}/data", "quarantine": f"{out_root}/quarantine", "progress": progress.root}
@@ -96,25 +86,49 @@ def read_landed_platform(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def land_access_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> dict:
-    """Land access-log lines under ``out_root``: ``data/day=.../file_day=...`` and ``rejects/file_day=...``."""
-    file_day = F.regexp_extract("file_name", r"\.([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1)
-    assessed = (parse.assess_extracted_requests(lines).withColumn("file_day", file_day)
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    """Land access-log lines under ``out_root``, replacing what earlier runs landed of the same files.
+
+    Layout: ``data/day=.../load=...``, ``rejects/load=...`` and ``files``, which
+    names the load that counts for each file and is replaced atomically.
+    Other files of the same day, from other hosts, keep theirs.
+    """
+    load = uuid.uuid4().hex[:12]
+    assessed = parse.assess_extracted_requests(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = parse.select_by_verdict(assessed, ["file_name", "line_no", *parse.EXTRACT_COLUMNS, "file_day"])
+        good = parse.select_by_verdict(assessed, ["file_name", "line_no", *parse.EXTRACT_COLUMNS])
         good = (good.withColumn("day", utc_day("request_ts"))
                 .repartitionByRange(_writers(spark), "day", "file_name", "line_no"))
-        write_partitions(good.select(*LANDED_ACCESS_COLUMNS, "file_day"), f"{out_root}/data", ["day", "file_day"])
-        bad = parse.select_by_verdict(assessed, ["file_name", "line_no", "value", "reject_reason", "file_day"],
-                                      accepted=False)
-        write_partitions(bad, f"{out_root}/rejects", ["file_day"])
+        write_partitions(good.select(*LANDED_ACCESS_COLUMNS, F.lit(load).alias("load")), f"{out_root}/data", ["day", "load"])
+        bad = parse.select_by_verdict(assessed, ["file_name", "line_no", "value", "reject_reason"], accepted=False)
+        write_partitions(bad.withColumn("load", F.lit(load)), f"{out_root}/rejects", ["load"])
+        landed = assessed.select("file_name").distinct().withColumn("load", F.lit(load))
+        files = VersionedTable(spark, f"{out_root}/files")
+        if files.current_version() is not None:
+            landed = landed.unionByName(files.read().join(landed, "file_name", "left_anti"))
+        files.write(landed)
     finally:
         assessed.unpersist()
     return {"data": f"{out_root}/data", "rejects": f"{out_root}/rejects"}
 
 
+def _current_loads(spark: SparkSession, out_root: str, part: str, schema: str) -> DataFrame:
+    """Rows of the loads that count; the declared schema also reads a table that got no rows."""
+    files = VersionedTable(spark, f"{out_root}/files").read()
+    path = f"{out_root}/{part}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).join(files, ["file_name", "load"], "left_semi")
+
+
 def read_landed_access(spark: SparkSession, out_root: str) -> DataFrame:
-    return _text_day(spark.read.parquet(f"{out_root}/data")).select(*LANDED_ACCESS_COLUMNS)
+    return _current_loads(spark, out_root, "data", "file_name STRING, line_no BIGINT, method STRING, path STRING, "
+                          "endpoint STRING, request_ts TIMESTAMP, ip STRING, use_time BIGINT, day STRING, load STRING"
+                          ).select(*LANDED_ACCESS_COLUMNS)
+
+
+def read_rejected_access(spark: SparkSession, out_root: str) -> DataFrame:
+    return _current_loads(spark, out_root, "rejects", "file_name STRING, line_no BIGINT, value STRING, "
+                          "reject_reason STRING, load STRING").drop("load")
 
 
 def land_platform_messages_job(spark: SparkSession, base: str) -> DataFrame:

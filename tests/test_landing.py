@@ -36,7 +36,26 @@ def test_access_landing_rerun_replaces(spark, tmp_dir):
     landing.land_access_lines(spark, df, tmp_dir)
     got = landing.read_landed_access(spark, tmp_dir)
     assert rows(got, "line_no", "day", "endpoint") == [(1, "2018-05-15", "GET/1.1/person/{id}")]
-    assert spark.read.parquet(os.path.join(tmp_dir, "rejects")).count() == 1
+    assert rows(landing.read_rejected_access(spark, tmp_dir), "line_no", "value") == [(2, "noise")]
+
+
+def test_a_late_lower_offset_is_landed(spark, tmp_dir):
+    for offset in (100, 105, 103, 40_000, 103, 0, 7):
+        landing.land_platform_messages(spark, messages(spark, [VALUES[0]], start=offset), tmp_dir)
+    assert rows(landing.read_landed_platform(spark, tmp_dir), "msg_offset") == [(0,), (7,), (100,), (103,), (105,), (40_000,)]
+
+
+def test_access_files_are_replaced_one_by_one(spark, tmp_dir):
+    # Made-up lines of two hosts on the same day; then one file again with fewer lines, none of them good.
+    text = ('2018-05-15 10:00:01 INFO {"method":"GET","reqUrl":"/1.1/a","requestTime":1526378401000,'
+            '"srcIP":"10.0.0.1","useTime":10}')
+    one, two = "/logs/h1/api-access.log.2018-05-15", "/logs/h2/api-access.log.2018-05-15"
+    landing.land_access_lines(spark, lines(spark, [text] * 3, one), tmp_dir)
+    landing.land_access_lines(spark, lines(spark, [text] * 2, two), tmp_dir)
+    assert rows(landing.read_landed_access(spark, tmp_dir), "file_name", "line_no") == [(one, 1), (one, 2), (one, 3), (two, 1), (two, 2)]
+    landing.land_access_lines(spark, lines(spark, ["noise"], one), tmp_dir)
+    assert rows(landing.read_landed_access(spark, tmp_dir), "file_name", "line_no") == [(two, 1), (two, 2)]
+    assert rows(landing.read_rejected_access(spark, tmp_dir), "file_name", "value") == [(one, "noise")]
 
 
 def test_accepted_plus_rejected_is_the_input(spark, data_dir):
