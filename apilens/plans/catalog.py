@@ -44,7 +44,6 @@ JOBS = {
     "merge_report": exports.merge_report_job,
     "export_metrics_to_report": exports.export_metrics_job,
     "upsert_report_jdbc": exports.upsert_report_jdbc_job,
-    "publish_metric_hashes": exports.publish_metric_hashes_job,
     # use of the API
     "daily_failure_report": usage.daily_failure_report,
     "tenant_daily_usage": usage.tenant_daily_usage,

@@ -35,42 +35,39 @@ def _run(start, spark: SparkSession, name: str):
     return f"{root}/out"
 
 
+def _platform(spark: SparkSession, base: str, name: str, **parts) -> jobs.StreamStore:
+    out = _run(lambda o, c: jobs.stream_platform_metrics(_messages(spark, base), o, c, ONCE, **parts), spark, name)
+    return jobs.StreamStore(out)
+
+
 def stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(lambda o, c: jobs.stream_daily_totals(_messages(spark, base), o, c, ONCE), spark, "daily-totals")
-    return jobs.daily_totals_table(spark, out)
+    return _platform(spark, base, "daily-totals", modules=False).report(spark).drop("peak_per_minute")
 
 
 def stream_module_hits(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(lambda o, c: jobs.stream_module_hits(_messages(spark, base, "svc-platform-log"), o, c, ONCE),
-               spark, "module-hits")
-    return jobs.module_hits_table(spark, out)
+    return _platform(spark, base, "module-hits", requests=False).modules.read(spark)
 
 
 def stream_minute_counts(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(lambda o, c: jobs.stream_minute_counts(_messages(spark, base), o, c, ONCE), spark, "minute-counts")
-    return jobs.minute_counts_table(spark, out)
+    return _platform(spark, base, "minute-counts", modules=False).minute_counts(spark)
 
 
 def stream_daily_peak(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(lambda o, c: jobs.stream_daily_peak(_messages(spark, base), o, c, ONCE), spark, "daily-peak")
-    return jobs.daily_peak_table(spark, out)
+    return _platform(spark, base, "daily-peak", modules=False).report(spark).select("day", "endpoint", "peak_per_minute")
 
 
 def stream_platform_metrics(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(lambda o, c: jobs.stream_platform_metrics(_messages(spark, base), o, c, ONCE), spark,
-               "platform-metrics")
-    return jobs.MetricStoreFolders(out).metric_rows(spark)
+    return _platform(spark, base, "platform-metrics").metric_rows(spark)
 
 
 def stream_access_metrics(spark: SparkSession, base: str) -> DataFrame:
-    out = _run(lambda o, c: jobs.stream_access_metrics(_messages(spark, base), o, c, ONCE), spark,
-               "access-metrics")
-    return jobs.MetricStoreFolders(out).report(spark)
+    out = _run(lambda o, c: jobs.stream_access_metrics(_messages(spark, base), o, c, ONCE), spark, "access-metrics")
+    return jobs.StreamStore(out).report(spark)
 
 
 def socket_line_metrics(spark: SparkSession, base: str) -> DataFrame:
     out = _run(lambda o, c: jobs.socket_line_metrics(_lines(spark, base), o, c, ONCE), spark, "line-metrics")
-    return jobs.MetricStoreFolders(out).report(spark)
+    return jobs.StreamStore(out).report(spark)
 
 
 def read_landing_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -8,20 +8,15 @@ writes the same contents again.
 
 The client comes from a factory called on the executor (clients are not
 serialisable).  ``redis_client_factory`` wraps the ``redis`` package when it
-is installed; ``FileHashStore`` is a store kept in a folder, used where no
-server is available.
+is installed.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import sys
-import time
-import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,50 +47,13 @@ def publish_hashes(kv: DataFrame, client_factory: Callable[[], HashClient], batc
         finally:
             client.close()
 
-    # Ship this module's code with the closure, so executors need no installed copy of the library.
+    # Ship the code of this module and of the client with the closure, so executors need no installed copy.
     from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for module in {__name__, getattr(client_factory, "__module__", __name__)} - {"__main__"}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
     kv.select("key", "field", "value").where(F.col("value").isNotNull()).foreachPartition(write_partition)
 
 
-class FileHashStore(HashClient):
-    """A hash store kept as JSON-lines files in a shared folder.
-
-    Every client writes its own file; each record carries its write time and
-    a per-client sequence number, and the latest write of a (key, field)
-    wins when the store is read.
-    Fields with ``|``, quotes or empty text are stored intact.
-    """
-
-    def __init__(self, root: str):
-        os.makedirs(root, exist_ok=True)
-        self.path = os.path.join(root, f"part-{uuid.uuid4().hex}.jsonl")
-        self.handle = open(self.path, "a", encoding="utf-8")
-        self.seq = 0
-
-    def hset_many(self, items: list[tuple[str, str, int]]) -> None:
-        written = time.time_ns()
-        for key, field, value in items:
-            self.seq += 1
-            self.handle.write(json.dumps({"key": key, "field": field, "value": value, "at": written,
-                                          "writer": self.path, "seq": self.seq}) + "\n")
-        self.handle.flush()
-
-    def close(self) -> None:
-        self.handle.close()
-
-    @staticmethod
-    def factory(root: str) -> Callable[[], "FileHashStore"]:
-        return lambda: FileHashStore(root)
-
-    @staticmethod
-    def read(spark: SparkSession, root: str) -> DataFrame:
-        """Current contents: one row per (key, field), the value of its latest write."""
-        raw = spark.read.schema("key STRING, field STRING, value BIGINT, at BIGINT, writer STRING, seq BIGINT").json(root)
-        return (raw.groupBy("key", "field")
-                .agg(F.max_by("value", F.struct("at", "seq", "writer")).alias("value")))
-
-
 def redis_client_factory(host: str, port: int = 6379, password: str | None = None,
                          db: int = 0) -> Callable[[], HashClient]:
     """Factory of pipelined Redis clients; needs the ``redis`` package on the executors."""

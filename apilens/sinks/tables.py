@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class VersionedTable:
     """A Parquet table whose whole content is replaced atomically by each commit."""
 

@@ -1,411 +1,211 @@
 """Structured Streaming jobs built from the batch operators.
 
-Every job reads a file or Kafka stream, parses with the same column
-expressions as the batch jobs, and writes through ``foreachBatch`` into
-``BatchTable`` folders keyed by batch id, so a micro-batch that is run again
-after a crash replaces its own output instead of adding to it.  Read
-positions are committed by the checkpoint only after ``foreachBatch``
-returns, so a batch is never committed before its writes are complete.
-
-Two kinds of output:
-
-- Running aggregates (``stream_daily_totals``, ``stream_module_hits``,
-  ``stream_minute_counts``) keep Spark state and emit updated rows each
-  trigger (update mode); the table's current value per key is the latest
-  emitted row.
-- Deltas (``stream_platform_metrics``, ``stream_access_metrics``,
-  ``socket_line_metrics``) keep no aggregate state: each batch writes its
-  per-minute counts and sums, and the daily metrics are the sums of those
-  deltas rolled up to days.  This accepts any lateness without growing state
-  and keeps peaks exact when one minute's requests span batches, because the
-  peak is taken only after the minute's deltas are summed.
-
-No job sets a watermark, so no record is dropped for lateness.  Repeated
-landings of a bus message are removed with ``dropDuplicates`` on the message
-key, which keeps one key per message in the state store; configure the
-RocksDB state store provider for large inputs.
+Every job reads a file or Kafka stream and handles each micro-batch with the
+same code as the batch jobs.  It keeps no state in Spark: a batch stores its
+per-minute counts and sums, and daily metrics are read as the totals of
+those, so any lateness is accepted, nothing is dropped, and a peak is taken
+only after a minute that spans batches has been summed.
+
+Bus messages may be landed or delivered again.  Which offsets have been
+counted is kept as one bit each, so a message counts once.  Read positions
+are committed by the checkpoint only after a batch's writes, and a batch that
+runs again replaces what it wrote.
+
+With a ``hash_client_factory`` a job also publishes to a key-value store on
+every trigger: the absolute values of the days that the batch touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clock import minute_index
+from ..functions.clock import MICROS_PER_MINUTE, index_to_ts, minute_index
 from ..functions.jsonnum import whole_sum
 from ..operators import filters, metrics, parse, store
+from ..operators.landed import landed_bits, not_landed
 from ..operators.windows import MINUTE, with_window_bounds
-from .sinks import BatchTable
+from ..session import scratch_dir
+from ..sinks.kv import HashClient, publish_hashes
+from ..sinks.tables import remove, write_partitions
+from .deltas import BATCH, DeltaTable
 
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
-_REQUEST_FIELDS = ["event_ts", "log_source", "url", "method", "ip", "duration"]
+PLATFORM_FIELDS = ["event_ts", "log_source", "url", "method", "ip", "module", "duration"]
+ClientFactory = Callable[[], HashClient]
 
-MINUTE_DELTA_SCHEMA = "day STRING, endpoint STRING, minute BIGINT, calls BIGINT, total_use_time BIGINT"
-MODULE_DELTA_SCHEMA = "day STRING, module STRING, hits BIGINT"
-
-
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None, mode: str = "update",
-           name: str | None = None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
-    if name:
-        writer = writer.queryName(name)
-    return writer.foreachBatch(batch_fn).start()
-
-
-def unique_messages(df: DataFrame, dedupe_within: str | None = None) -> DataFrame:
-    """One row per message key in a stream.
-
-    By default every key ever seen stays in state, so a copy landed at any
-    later time is still recognised.  ``dedupe_within`` (for example
-    ``"1 day"``) bounds that state: keys are kept for that long past the
-    arrival-time watermark (copies of a message share its ``msg_ts``), and
-    records arriving later than the watermark are dropped.
-    """
-    if dedupe_within is None:
-        return df.dropDuplicates(MESSAGE_KEY)
-    return df.withWatermark("msg_ts", dedupe_within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
-def platform_request_stream(messages: DataFrame, carry: Sequence[str] = (),
-                            dedupe_within: str | None = None) -> DataFrame:
-    """Open-API platform requests of a message stream, one per message key."""
-    if dedupe_within is not None and "msg_ts" not in carry:
-        carry = [*carry, "msg_ts"]
-    logs = parse.parse_platform_logs(messages, distinct=False, columns=_REQUEST_FIELDS, carry=carry)
-    reqs = filters.conform_platform_requests(logs, extra=carry).select(
-        *MESSAGE_KEY, "day", "endpoint", "request_ts", "use_time", *carry)
-    return unique_messages(reqs, dedupe_within)
-
-
-# --------------------------------------------------------- running aggregates
-
-def _table_and_hashes(table: BatchTable, to_rows, hash_client_factory):
-    """foreachBatch sink: the updated rows to ``table`` and, optionally, as absolute hash values."""
-    def sink(df: DataFrame, batch_id: int) -> None:
-        if hash_client_factory is None:
-            table.write(df, batch_id)
-            return
-        from ..sinks.kv import publish_hashes
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table.write(df, batch_id)
-            publish_hashes(to_rows(df), hash_client_factory)
-        finally:
-            df.unpersist()
-    return sink
-
-
-def stream_daily_totals(messages: DataFrame, out_root: str, checkpoint: str,
-                        trigger: dict | None = None, dedupe_within: str | None = None,
-                        hash_client_factory=None) -> StreamingQuery:
-    """Running calls and response-time totals per (event day, endpoint); updated rows each trigger.
-
-    With ``hash_client_factory`` the updated totals are also written to a
-    key-value store as absolute values (the state holds the running totals),
-    so a replayed batch writes the same values again.
-    """
-    totals = (platform_request_stream(messages, dedupe_within=dedupe_within).groupBy("day", "endpoint")
-              .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")))
-
-    def to_rows(df: DataFrame) -> DataFrame:
-        return store.to_metric_rows(df, None, metrics=["calls", "total_use_time"])
-
-    return _start(totals, checkpoint, trigger, _table_and_hashes(BatchTable(out_root), to_rows, hash_client_factory))
-
-
-def daily_totals_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return BatchTable(out_root).read_latest(spark, ["day", "endpoint"], ["calls", "total_use_time"],
-                                            "day STRING, endpoint STRING, calls BIGINT, total_use_time BIGINT")
-
-
-def stream_module_hits(messages: DataFrame, out_root: str, checkpoint: str,
-                       trigger: dict | None = None, clock: str = "event",
-                       hash_client_factory=None) -> StreamingQuery:
-    """Running hits per (day, named module) over every log source.
-
-    ``clock="event"`` counts on the record's own day; ``"arrival"`` on the day
-    the bus received it (the day a wall-clock counter would use).
-    """
-    logs = parse.parse_platform_logs(messages, distinct=False, columns=["event_ts", "module"], carry=["msg_ts"])
-    named = filters.filter_named_modules(logs).dropDuplicates(MESSAGE_KEY)
-    hits = (filters.with_day(named, clock).groupBy("day", "module")
-            .agg(F.count(F.lit(1)).alias("hits")))
-
-    def to_rows(df: DataFrame) -> DataFrame:
-        return store.to_metric_rows(None, df, metrics=[])
-
-    return _start(hits, checkpoint, trigger, _table_and_hashes(BatchTable(out_root), to_rows, hash_client_factory))
-
-
-def module_hits_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return BatchTable(out_root).read_latest(spark, ["day", "module"], ["hits"],
-                                            "day STRING, module STRING, hits BIGINT")
 
+def minute_deltas(requests: DataFrame, batch_cols: Sequence[str] = ()) -> DataFrame:
+    """Calls and response-time sums per (day, endpoint, UTC minute), or of each batch of many."""
+    return (requests.groupBy(*batch_cols, "day", "endpoint", minute_index("request_ts").alias("minute"))
+            .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")))
 
-def stream_minute_counts(messages: DataFrame, out_root: str, checkpoint: str,
-                         trigger: dict | None = None, clock: str = "event",
-                         watermark: str | None = None) -> StreamingQuery:
-    """Running calls per (UTC calendar minute, endpoint), of the event or (``clock="arrival"``) of arrival.
 
-    With no ``watermark`` nothing is ever dropped and every minute stays in
-    state.  With one (for example ``"2 hours"``), minutes older than the
-    watermark are closed and evicted from state, and records arriving later
-    than that are dropped: the trade a long-running job makes for bounded state.
-    """
-    time_col = "request_ts" if clock == "event" else "msg_ts"
-    reqs = platform_request_stream(messages, carry=["msg_ts"] if clock != "event" else ())
-    if watermark:
-        counts = (reqs.withWatermark(time_col, watermark)
-                  .groupBy(F.window(time_col, "1 minute").alias("w"), "endpoint")
-                  .agg(F.count(F.lit(1)).alias("calls"))
-                  .select(minute_index("w.start").alias("minute"), "endpoint", "calls"))
-    else:
-        counts = (reqs.groupBy(minute_index(time_col).alias("minute"), "endpoint")
-                  .agg(F.count(F.lit(1)).alias("calls")))
-    table = BatchTable(out_root)
-    return _start(counts, checkpoint, trigger, lambda df, bid: table.write(df, bid))
-
-
-def minute_counts_table(spark: SparkSession, out_root: str) -> DataFrame:
-    latest = BatchTable(out_root).read_latest(spark, ["minute", "endpoint"], ["calls"],
-                                              "minute BIGINT, endpoint STRING, calls BIGINT")
-    return with_window_bounds(latest, MINUTE, "minute").select("window_start", "window_end", "endpoint", "calls")
-
-
-def stream_daily_peak(messages: DataFrame, out_root: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Running daily maximum of one-minute call counts per endpoint.
-
-    Minute counts are kept as Spark state and emitted cumulatively (update
-    mode), so the largest emitted count of a minute is its full count.  Each
-    batch merges its updated minutes into the stored peaks by keeping the
-    larger value; that merge is idempotent, so a replayed batch changes
-    nothing.
-    """
-    counts = (platform_request_stream(messages)
-              .groupBy("day", "endpoint", minute_index("request_ts").alias("minute"))
-              .agg(F.count(F.lit(1)).alias("calls")))
-    table = BatchTable(out_root)
+def minute_table(root: str) -> DeltaTable:
+    return DeltaTable(root, "day STRING, endpoint STRING, minute BIGINT, calls BIGINT, total_use_time BIGINT",
+                      ["day", "endpoint", "minute"], {"calls": F.sum, "total_use_time": whole_sum})
 
-    def merge(df: DataFrame, batch_id: int) -> None:
-        candidates = df.groupBy("day", "endpoint").agg(F.max("calls").alias("value"))
-        table.write(candidates, batch_id)
 
-    return _start(counts, checkpoint, trigger, merge)
+def minute_counters(minutes: DataFrame) -> DataFrame:
+    """Merged minute deltas with the minute as a timestamp (``minute_start``)."""
+    return minutes.select("day", "endpoint", index_to_ts(F.col("minute"), MICROS_PER_MINUTE).alias("minute_start"),
+                          "calls", "total_use_time")
 
 
-def daily_peak_table(spark: SparkSession, out_root: str) -> DataFrame:
-    rows = BatchTable(out_root).read_all(spark, "day STRING, endpoint STRING, value BIGINT")
-    return rows.groupBy("day", "endpoint").agg(F.max("value").alias("peak_per_minute"))
+class StreamStore:
+    """What a streaming job keeps under ``root``: minute counts, module hits, counted offsets and rejects."""
 
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.minutes = minute_table(f"{self.root}/minutes")
+        self.modules = DeltaTable(f"{self.root}/modules", "day STRING, module STRING, hits BIGINT", ["day", "module"],
+                                  {"hits": F.sum})
+        self.counted = DeltaTable(f"{self.root}/counted", "msg_partition INT, block BIGINT, bits BINARY",
+                                  ["msg_partition", "block"], {"bits": F.bitmap_or_agg})
+
+    def report(self, spark: SparkSession, days: Sequence[str] | None = None) -> DataFrame:
+        """Daily calls, response time and peak per minute of each endpoint."""
+        return metrics.rollup_minutes(self.minutes.read(spark, days))
+
+    def metric_rows(self, spark: SparkSession, days: Sequence[str] | None = None) -> DataFrame:
+        """The metric store's rows, as ``to_metric_rows`` lays them out."""
+        return store.to_metric_rows(self.report(spark, days), self.modules.read(spark, days))
+
+    def minute_counts(self, spark: SparkSession) -> DataFrame:
+        counts = self.minutes.read(spark).select("minute", "endpoint", "calls").groupBy("minute", "endpoint").agg(
+            F.sum("calls").alias("calls"))
+        return with_window_bounds(counts, MINUTE, "minute")
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/rejects").drop(*BATCH)
+
+    def fold(self, spark: SparkSession) -> None:
+        """Fold all batches so far into the bases, so that reads stay short however long the job runs."""
+        for table in (self.minutes, self.modules, self.counted):
+            table.fold(spark)
+
+    def write(self, assessed: DataFrame, run: str, batch_id: int, key: Sequence[str], good_columns: Sequence[str],
+              to_deltas: Callable[[DataFrame], tuple[DataFrame | None, DataFrame | None]], once: bool,
+              client: ClientFactory | None) -> None:
+        """Store one batch of assessed inputs: rejects, minute deltas, module hits, then the counted offsets.
+
+        ``once`` leaves out messages that other batches have counted.
+        """
+        spark = assessed.sparkSession
+        narrow = assessed.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+        if once:
+            narrow = not_landed(narrow.distinct(), self.counted.read(spark, without=(run, batch_id)))
+        # Written, not cached: caches are refreshed when a table that they read from gets new files.
+        path = scratch_dir(spark, "batch")
+        narrow.write.parquet(f"{path}/rows")
+        try:
+            rows = spark.read.schema(narrow.schema).parquet(f"{path}/rows")
+            bad = parse.select_by_verdict(rows, [*key, "value", "reject_reason"], accepted=False)
+            write_partitions(bad.withColumns({"run": F.lit(run), "batch_id": F.lit(batch_id)}), f"{self.root}/rejects", BATCH)
+            minutes, hits = to_deltas(parse.select_by_verdict(rows, [*key, *good_columns]))
+            written = []
+            for table, deltas in ((self.minutes, minutes), (self.modules, hits)):
+                if deltas is not None:
+                    table.write(deltas, run, batch_id)
+                    written.append(deltas.select("day"))
+            if once:
+                self.counted.write(landed_bits(rows), run, batch_id)
+            if client is not None:
+                days = [r["day"] for part in written for r in part.distinct().collect()]
+                publish_hashes(self.metric_rows(spark, sorted(set(days))), client)
+        finally:
+            remove(spark, path)
 
-# ----------------------------------------------------------------- delta jobs
 
-def minute_deltas(requests: DataFrame, day_col: str = "day", time_col: str = "request_ts",
-                  batch_col: str | None = None) -> DataFrame:
-    """Calls and response-time sums per (day, endpoint, UTC minute) of one batch.
+def platform_batch(kept: StreamStore, run: str, client: ClientFactory | None = None, requests: bool = True,
+                   modules: bool = True, clock: str = "event") -> Callable[[DataFrame, int], None]:
+    """The work on one batch of platform messages: request metrics, module hits or both.
 
-    With ``batch_col`` the rows of many batches are summarised at once, per batch.
+    ``clock`` is ``event`` or ``arrival``: whose day and minute a message counts for.
     """
-    batch = [F.col(batch_col).alias("batch_id")] if batch_col else []
-    return (requests.groupBy(*batch, F.col(day_col).alias("day"), "endpoint",
-                             minute_index(time_col).alias("minute"))
-            .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")))
 
+    def to_deltas(logs: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        logs = logs.withColumn("event_ts", F.col("event_ts" if clock == "event" else "msg_ts"))
+        return (minute_deltas(filters.conform_platform_requests(logs)) if requests else None,
+                metrics.daily_module_hits(logs) if modules else None)
 
-def compact_minute_deltas(deltas: DataFrame) -> DataFrame:
-    """One row per (day, endpoint, minute): the sums over all batches (each batch id once)."""
-    return (deltas.groupBy("day", "endpoint", "minute")
-            .agg(F.sum("calls").cast("bigint").alias("calls"),
-                 whole_sum("total_use_time").alias("total_use_time")))
+    def handle(df: DataFrame, batch_id: int) -> None:
+        assessed = parse.assess_platform_logs(parse.platform_messages(df), columns=PLATFORM_FIELDS)
+        kept.write(assessed, run, batch_id, [*MESSAGE_KEY, "msg_ts"], PLATFORM_FIELDS, to_deltas, True, client)
+    return handle
 
 
-def minute_counters(deltas: DataFrame) -> DataFrame:
-    """Compacted minute counters with the minute as a timestamp (``minute_start``)."""
-    from ..functions.clock import MICROS_PER_MINUTE, index_to_ts
-    return compact_minute_deltas(deltas).select(
-        "day", "endpoint", index_to_ts(F.col("minute"), MICROS_PER_MINUTE).alias("minute_start"),
-        "calls", "total_use_time")
+def access_batch(kept: StreamStore, run: str, client: ClientFactory | None = None,
+                 from_bus: bool = False) -> Callable[[DataFrame, int], None]:
+    """The work on one batch of access-log lines; those from the bus count once per message."""
 
+    def handle(df: DataFrame, batch_id: int) -> None:
+        lines = df.where(F.col("topic") == F.lit(parse.ACCESS_TOPIC)) if from_bus else df
+        key = MESSAGE_KEY if from_bus else parse.line_key(lines)
+        kept.write(parse.assess_access_logs(lines, keep=key), run, batch_id, key, parse.ACCESS_COLUMNS,
+                   lambda good: (minute_deltas(good), None), from_bus, client)
+    return handle
 
-def report_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Daily calls, response time and peak per minute from per-batch minute deltas."""
-    return metrics.rollup_minutes(compact_minute_deltas(deltas))
 
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, kept: StreamStore, fold_every: int | None,
+           work: Callable[[str], Callable[[DataFrame, int], None]]) -> StreamingQuery:
+    """Run ``work`` on every micro-batch, under the identity that Spark gave the checkpoint."""
+    state: dict = {}
 
-class CompactedDeltas:
-    """Per-batch deltas plus a compacted base, read as one table.
-
-    ``compact`` folds every batch up to the newest into a new version of the
-    base (sums per key) and records the last batch it holds; readers take the
-    base plus only the batches after it, so a long-running job's reads stay
-    bounded however many batches it has written.  Compacting again, or
-    re-running a compaction that failed, gives the same sums.
-    """
-
-    def __init__(self, root: str, keys: Sequence[str], sums: Sequence[str], schema: str):
-        self.batches = BatchTable(f"{root}/batches")
-        self.keys, self.sums, self.schema = list(keys), list(sums), schema
-        self.root = root
-
-    def _base(self, spark: SparkSession):
-        from ..sinks.tables import VersionedTable
-        return VersionedTable(spark, f"{self.root}/base")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        self.batches.write(df, batch_id)
-
-    def write_batches(self, df: DataFrame) -> None:
-        self.batches.write_batches(df)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All deltas: the compacted base and the batches written after it."""
-        base = self._base(spark)
-        batches = self.batches.read_all(spark, self.schema)
-        if base.current_version() is None:
-            return batches.drop("batch_id")
-        stored = base.read()
-        through = stored.agg(F.max("through_batch")).first()[0]
-        rest = batches.where(F.col("batch_id") > F.lit(through)) if through is not None else batches
-        cols = [*self.keys, *self.sums]
-        return stored.select(*cols).unionByName(rest.select(*cols))
-
-    def compact(self, spark: SparkSession) -> None:
-        batches = self.batches.read_all(spark, self.schema)
-        newest = batches.agg(F.max("batch_id")).first()[0]
-        if newest is None:
-            return
-        base = self._base(spark)
-        folded = (self.read(spark).groupBy(*self.keys)
-                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
-                  .withColumn("through_batch", F.lit(int(newest)).cast("bigint")))
-        base.write(folded)
-
-
-class MetricStoreFolders:
-    """Where a delta job keeps its per-batch outputs."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.minutes = CompactedDeltas(f"{self.root}/minute_deltas", ["day", "endpoint", "minute"],
-                                       ["calls", "total_use_time"], MINUTE_DELTA_SCHEMA)
-        self.modules = CompactedDeltas(f"{self.root}/module_deltas", ["day", "module"], ["hits"],
-                                       MODULE_DELTA_SCHEMA)
-        self.quarantine = BatchTable(f"{self.root}/quarantine")
+    def handle(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if not state:
+            run = json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+            state["work"] = work(run)
+        state["work"](df, batch_id)
+        if fold_every and (batch_id + 1) % fold_every == 0:
+            kept.fold(spark)
 
-    def minute_deltas(self, spark: SparkSession) -> DataFrame:
-        return self.minutes.read(spark)
+    return (df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
+            .foreachBatch(handle).start())
 
-    def module_deltas(self, spark: SparkSession) -> DataFrame:
-        return self.modules.read(spark)
 
-    def compact(self, spark: SparkSession) -> None:
-        """Fold the batches written so far into the compacted bases."""
-        self.minutes.compact(spark)
-        self.modules.compact(spark)
-
-    def publish(self, spark: SparkSession, hash_client_factory) -> None:
-        """Write the current metric store to a key-value store as absolute values (safe to repeat)."""
-        from ..sinks.kv import publish_hashes
-        publish_hashes(self.metric_rows(spark), hash_client_factory)
-
-    def report(self, spark: SparkSession) -> DataFrame:
-        return report_from_deltas(self.minute_deltas(spark))
-
-    def metric_rows(self, spark: SparkSession) -> DataFrame:
-        """The metric store's rows: endpoint metrics and module hits, as ``to_metric_rows`` lays them out."""
-        hits = (self.module_deltas(spark).groupBy("day", "module")
-                .agg(F.sum("hits").cast("bigint").alias("hits")))
-        return store.to_metric_rows(self.report(spark), hits)
-
-
-def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str,
-                            trigger: dict | None = None, dedupe_within: str | None = None,
-                            compact_every: int | None = None, hash_client_factory=None) -> StreamingQuery:
+def stream_platform_metrics(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                            fold_every: int | None = 100, hash_client_factory: ClientFactory | None = None,
+                            **parts) -> StreamingQuery:
     """The main streaming job: platform messages to daily endpoint metrics and module hits.
 
-    Per batch: rejected messages go to the quarantine; valid ones give
-    minute deltas of open-API requests and hit deltas of named modules, each
-    written under the batch id.  With ``compact_every`` the deltas written
-    so far are folded into a compacted base every that many batches, and
-    with a ``hash_client_factory`` the resulting store is then published to a
-    key-value store as absolute values.
+    Rejected messages are kept apart.  ``parts`` are those of ``platform_batch``.
     """
-    folders = MetricStoreFolders(root)
-    assessed = parse.assess_platform_logs(parse.platform_messages(messages),
-                                          columns=["event_ts", "log_source", "url", "method", "ip", "module",
-                                                   "duration"])
-    unique = unique_messages(assessed, dedupe_within)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = parse.select_by_verdict(df, [*MESSAGE_KEY, "value", "msg_ts", "reject_reason"], accepted=False)
-            folders.quarantine.write(bad, batch_id)
-            good = parse.select_by_verdict(df, [*MESSAGE_KEY, "event_ts", "log_source", "url", "method", "ip",
-                                                "module", "duration"])
-            reqs = filters.conform_platform_requests(good)
-            folders.minutes.write(minute_deltas(reqs), batch_id)
-            hits = metrics.daily_module_hits(good)
-            folders.modules.write(hits, batch_id)
-        finally:
-            df.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            folders.compact(df.sparkSession)
-            if hash_client_factory is not None:
-                folders.publish(df.sparkSession, hash_client_factory)
-
-    return _start(unique, checkpoint, trigger, write_batch, mode="append")
-
-
-def _access_batch_writer(folders: MetricStoreFolders, keys: Sequence[str]):
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = parse.select_by_verdict(df, [*keys, "value", "reject_reason"], accepted=False)
-            folders.quarantine.write(bad, batch_id)
-            good = parse.select_by_verdict(df, [*keys, *parse.ACCESS_COLUMNS])
-            folders.minutes.write(minute_deltas(good), batch_id)
-        finally:
-            df.unpersist()
-    return write_batch
+    kept = StreamStore(root)
+    return _start(messages, checkpoint, trigger, kept, fold_every,
+                  lambda run: platform_batch(kept, run, hash_client_factory, **parts))
 
 
-def stream_access_metrics(messages: DataFrame, root: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """The legacy streaming job: access-log lines from the bus to daily metrics per templated endpoint.
+def stream_access_metrics(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                          fold_every: int | None = 100, hash_client_factory: ClientFactory | None = None) -> StreamingQuery:
+    """Access-log lines from the bus to daily metrics per templated endpoint.
 
     The day is the line's dated prefix; minutes are UTC minutes of
-    ``requestTime``.  Each bus message counts once; rejected lines (null
-    values included) go to the quarantine.
+    ``requestTime``.  Rejected lines (null values included) are kept apart.
     """
-    msgs = (messages.where(F.col("topic") == F.lit(parse.ACCESS_TOPIC))
-            .select(*MESSAGE_KEY, "value").dropDuplicates(MESSAGE_KEY))
-    assessed = parse.assess_access_logs(msgs, keep=MESSAGE_KEY)
-    return _start(assessed, checkpoint, trigger, _access_batch_writer(MetricStoreFolders(root), MESSAGE_KEY),
-                  mode="append")
+    kept = StreamStore(root)
+    return _start(messages, checkpoint, trigger, kept, fold_every,
+                  lambda run: access_batch(kept, run, hash_client_factory, from_bus=True))
 
 
-def socket_line_metrics(lines: DataFrame, root: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+def socket_line_metrics(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
+                        fold_every: int | None = 100, hash_client_factory: ClientFactory | None = None) -> StreamingQuery:
     """Pushed access-log lines (a landing folder) to daily metrics per templated endpoint.
 
-    Every line is one record, repeated lines counting each time.
+    ``lines`` come from landed tables or plain text files.  Every line is one
+    record, repeated lines counting each time.
     """
-    keys = ["file_name", "line_no"]
-    assessed = parse.assess_access_logs(lines, keep=keys)
-    return _start(assessed, checkpoint, trigger, _access_batch_writer(MetricStoreFolders(root), keys),
-                  mode="append")
+    kept = StreamStore(root)
+    return _start(lines, checkpoint, trigger, kept, fold_every, lambda run: access_batch(kept, run, hash_client_factory))
 
 
-def read_landing_lines(lines: DataFrame, out_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+def read_landing_lines(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy landed lines to a Parquet table exactly once (the file sink keeps a commit log)."""
     return (lines.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start())

@@ -2,14 +2,12 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from apilens.operators import store
 from apilens.plans.exports import DERBY_DRIVER
 from apilens.sinks import jdbc
-from apilens.sinks.kv import FileHashStore, publish_hashes
+from apilens.sinks.kv import publish_hashes
 from apilens.sinks.tables import VersionedTable
-from apilens.streaming.sinks import BatchTable
+from tests.hash_store import FolderHashStore
 from tests.helpers import rows
 
 
@@ -23,24 +21,15 @@ def test_versioned_table_replaces_atomically(spark, tmp_dir):
     assert rows(table.read()) == [(1,), (2,)]
 
 
-def test_batch_table_replay_replaces(spark, tmp_dir):
-    t = BatchTable(os.path.join(tmp_dir, "deltas"))
-    t.write(spark.createDataFrame([("a", 1)], "k STRING, v BIGINT"), 0)
-    t.write(spark.createDataFrame([("a", 2)], "k STRING, v BIGINT"), 1)
-    t.write(spark.createDataFrame([("a", 2)], "k STRING, v BIGINT"), 1)
-    assert rows(t.read_all(spark).groupBy("k").agg(F.sum("v")), ) == [("a", 3)]
-    assert rows(t.read_latest(spark, ["k"], ["v"])) == [("a", 2)]
-
-
 def test_publish_hashes_absolute_and_intact(spark, tmp_dir):
     # Made-up store rows: a pipe, a quote and an empty field.
     kv = spark.createDataFrame([("api_log_filter_times_2018-08-22", "/a|b", 3),
                                 ("api_log_filter_times_2018-08-22", "/o'b", 1),
                                 ("api_log_filter_times_2018-08-22", "", 4)], "key STRING, field STRING, value BIGINT")
     root = os.path.join(tmp_dir, "hashes")
-    publish_hashes(kv.repartition(2), FileHashStore.factory(root), batch_size=1)
-    publish_hashes(kv, FileHashStore.factory(root))
-    assert rows(FileHashStore.read(spark, root)) == rows(kv)
+    publish_hashes(kv.repartition(2), FolderHashStore.factory(root), batch_size=1)
+    publish_hashes(kv, FolderHashStore.factory(root))
+    assert rows(FolderHashStore.read(spark, root)) == rows(kv)
 
 
 def test_jdbc_upsert_merges_and_keeps_values_as_data(spark, tmp_dir):

@@ -1,12 +1,13 @@
-"""Streams equal batch over several files, and survive a restart and a re-delivered batch."""
+"""Streams equal batch over several files, and survive restarts, repeated batches and folding."""
 
-import glob
-import os
+import pytest
 
-from apilens.operators import filters, metrics, parse
+from apilens.operators import filters, metrics, parse, store
+from apilens.operators.windows import minute_endpoint_counts
 from apilens.streaming import jobs
-from apilens.streaming.sources import line_stream, message_stream
-from tests.helpers import MESSAGE_DDL, rows
+from apilens.streaming.sources import line_stream, message_stream, text_line_stream
+from tests.hash_store import FolderHashStore
+from tests.helpers import MESSAGE_DDL, messages, rows
 
 
 def _messages(spark, n=240):
@@ -37,47 +38,72 @@ def _batch_report(df):
     return metrics.daily_endpoint_report(filters.conform_platform_requests(logs))
 
 
-def test_delta_stream_equals_batch_after_restart_and_replay(spark, tmp_dir):
-    msgs = _messages(spark)
-    landing, out, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
-    _land(msgs.where("msg_offset % 2 = 0"), landing, 3)
-
-    def run():
-        jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
-                                     {"availableNow": True}).awaitTermination()
-
-    run()
-    last = max(glob.glob(f"{ckpt}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
-    os.remove(last)
-    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    _land(msgs.where("msg_offset % 2 = 1"), landing, 3)
-    run()
-    folders = jobs.MetricStoreFolders(out)
-    assert rows(folders.report(spark)) == rows(_batch_report(msgs))
-    hits = folders.module_deltas(spark).groupBy("day", "module").sum("hits")
-    assert rows(hits) == rows(metrics.daily_module_hits(parse.parse_platform_logs(msgs)))
-    assert folders.quarantine.read_all(spark).select("msg_partition", "msg_offset").distinct().count() == \
-        parse.split_malformed(msgs).count()
-
-
-def test_running_aggregates_equal_batch(spark, tmp_dir):
+def _metric_rows(df):
+    logs = parse.parse_platform_logs(df)
+    return store.to_metric_rows(_batch_report(df), metrics.daily_module_hits(logs))
+
+
+ONCE = {"availableNow": True}
+
+
+def test_stream_equals_batch_after_restarts_and_publishes(spark, tmp_dir):
     msgs = _messages(spark)
-    landing = f"{tmp_dir}/landing"
-    _land(msgs, landing, 4)
-    def src():
-        return message_stream(spark, landing, max_files_per_trigger=1)
-
-    once = {"availableNow": True}
-    jobs.stream_daily_totals(src(), f"{tmp_dir}/t", f"{tmp_dir}/tc", once).awaitTermination()
-    jobs.stream_daily_peak(src(), f"{tmp_dir}/p", f"{tmp_dir}/pc", once).awaitTermination()
-    jobs.stream_module_hits(src(), f"{tmp_dir}/m", f"{tmp_dir}/mc", once).awaitTermination()
-    batch = _batch_report(msgs)
-    assert rows(jobs.daily_totals_table(spark, f"{tmp_dir}/t")) == rows(batch.drop("peak_per_minute"))
-    assert rows(jobs.daily_peak_table(spark, f"{tmp_dir}/p")) == rows(batch.select("day", "endpoint", "peak_per_minute"))
-    assert rows(jobs.module_hits_table(spark, f"{tmp_dir}/m")) == \
-        rows(metrics.daily_module_hits(parse.parse_platform_logs(msgs)))
+    landing, out, kv = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/kv"
+    # The third run has a checkpoint of its own and reads everything again.
+    for part, checkpoint in ((0, "a"), (1, "a"), (2, "b")):
+        if part < 2:
+            _land(msgs.where(f"msg_offset % 2 = {part}"), landing, 3)
+        jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=2), out, f"{tmp_dir}/{checkpoint}", ONCE,
+                                     fold_every=2, hash_client_factory=FolderHashStore.factory(kv)).awaitTermination()
+    kept = jobs.StreamStore(out)
+    assert rows(kept.metric_rows(spark)) == rows(_metric_rows(msgs)) == rows(FolderHashStore.read(spark, kv))
+    assert rows(kept.minute_counts(spark)) == rows(minute_endpoint_counts(filters.conform_platform_requests(parse.parse_platform_logs(msgs))))
+    assert rows(kept.rejects(spark), "msg_partition", "msg_offset") == rows(parse.split_malformed(msgs), "msg_partition", "msg_offset")
+
+
+@pytest.mark.parametrize("fold_every", [0, 1, 2])
+def test_folding_changes_nothing(spark, tmp_dir, fold_every):
+    msgs, kept = _messages(spark, 120), jobs.StreamStore(tmp_dir)
+    deliveries = [("a", 0, 0), ("a", 1, 1), ("a", 1, 1), ("a", 2, 2), ("a", 0, 0), ("b", 0, 3), ("b", 0, 3)]
+    for n, (run, batch_id, part) in enumerate(deliveries, 1):
+        jobs.platform_batch(kept, run)(msgs.where(f"msg_offset % 4 = {part}"), batch_id)
+        if fold_every and n % fold_every == 0:
+            kept.fold(spark)
+    assert rows(kept.metric_rows(spark)) == rows(_metric_rows(msgs))
+
+
+@pytest.mark.parametrize("source, module", [("openAPI", "null"), ("web", "m"), ("web", "null")])
+def test_a_stream_without_modules_or_requests(spark, tmp_dir, source, module):
+    # Made-up messages that name no module, or are no open-API requests.
+    made = messages(spark, ['{"createTime":1534896001000,"url":"/a","logSource":"%s","modular":"%s"}' % (source, module)] * 3)
+    kept = jobs.StreamStore(tmp_dir)
+    for batch_id in range(3):
+        jobs.platform_batch(kept, "a")(made.where(f"msg_offset = {100 + batch_id}"), batch_id)
+        kept.fold(spark)
+    assert rows(kept.metric_rows(spark)) == rows(_metric_rows(made))
+
+
+def test_text_files_to_published_metrics(spark, tmp_dir):
+    # Made-up lines; a repeated line counts each time.
+    line = '2018-05-15 10:00:%02d INFO {"method":"GET","reqUrl":"/1.1/a/%d","requestTime":15263784%02d000,"useTime":4}'
+    landing, kv = f"{tmp_dir}/landing", f"{tmp_dir}/kv"
+    for text in ([line % (1, 7, 1)] * 2 + ["noise", ""], [line % (2, 8, 2)]):
+        spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.mode("append").text(landing)
+        jobs.socket_line_metrics(text_line_stream(spark, landing, 1), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", ONCE,
+                                 hash_client_factory=FolderHashStore.factory(kv)).awaitTermination()
+    day, endpoint = "2018-05-15", "GET/1.1/a/{id}"
+    assert rows(FolderHashStore.read(spark, kv)) == [
+        (f"api_log_filter_times_{day}", endpoint, 3), (f"api_log_filter_times_perminute_{day}", endpoint, 3),
+        (f"api_log_filter_usetime_{day}", endpoint, 12)]
+
+
+def test_bus_lines_count_once_per_message(spark, tmp_dir):
+    line = '2018-05-15 10:00:01 INFO {"method":"GET","reqUrl":"/1.1/a","requestTime":1526378401000,"useTime":4}'
+    made, kept = messages(spark, [line, line, None], topic="svc-access-log"), jobs.StreamStore(tmp_dir)
+    for batch_id in range(2):
+        jobs.access_batch(kept, "a", from_bus=True)(made.union(made), batch_id)
+    assert rows(kept.report(spark)) == [("2018-05-15", "GET/1.1/a", 2, 8, 2)]
+    assert kept.rejects(spark).count() == 1
 
 
 def test_landing_lines_exactly_once_across_restart(spark, tmp_dir):
@@ -89,71 +115,3 @@ def test_landing_lines_exactly_once_across_restart(spark, tmp_dir):
     data.where("line_no >= 30").repartition(2).write.mode("append").parquet(landing)
     jobs.read_landing_lines(line_stream(spark, landing, 2), out, ckpt, {"availableNow": True}).awaitTermination()
     assert rows(spark.read.parquet(out)) == rows(data)
-
-
-def test_minute_counts_with_and_without_watermark(spark, tmp_dir):
-    msgs = _messages(spark, 120)
-    landing = f"{tmp_dir}/landing"
-    _land(msgs, landing, 2)
-    once = {"availableNow": True}
-    jobs.stream_minute_counts(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/a",
-                              f"{tmp_dir}/ac", once).awaitTermination()
-    jobs.stream_minute_counts(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/b",
-                              f"{tmp_dir}/bc", once, watermark="400 days").awaitTermination()
-    reqs = filters.conform_platform_requests(parse.parse_platform_logs(msgs))
-    from apilens.operators.windows import minute_endpoint_counts
-    want = rows(minute_endpoint_counts(reqs))
-    assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/a")) == want
-    assert rows(jobs.minute_counts_table(spark, f"{tmp_dir}/b")) == want
-
-
-def test_bounded_dedupe_state_gives_the_same_totals_for_timely_copies(spark, tmp_dir):
-    msgs = _messages(spark, 120)
-    landing = f"{tmp_dir}/landing"
-    _land(msgs, landing, 2)
-    jobs.stream_daily_totals(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/t", f"{tmp_dir}/tc",
-                             {"availableNow": True}, dedupe_within="1 day").awaitTermination()
-    assert rows(jobs.daily_totals_table(spark, f"{tmp_dir}/t")) == rows(_batch_report(msgs).drop("peak_per_minute"))
-
-
-def test_compaction_keeps_totals(spark, tmp_dir):
-    msgs = _messages(spark, 160)
-    landing, out, ckpt = f"{tmp_dir}/landing", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
-    _land(msgs.where("msg_offset % 2 = 0"), landing, 3)
-
-    def run():
-        jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
-                                     {"availableNow": True}, compact_every=2).awaitTermination()
-
-    run()
-    folders = jobs.MetricStoreFolders(out)
-    folders.compact(spark)
-    folders.compact(spark)
-    _land(msgs.where("msg_offset % 2 = 1"), landing, 3)
-    run()
-    assert rows(folders.report(spark)) == rows(_batch_report(msgs))
-    assert rows(folders.module_deltas(spark).groupBy("day", "module").sum("hits")) == \
-        rows(metrics.daily_module_hits(parse.parse_platform_logs(msgs)))
-
-
-def test_running_totals_publish_absolute_hashes(spark, tmp_dir):
-    from apilens.operators import store
-    from apilens.sinks.kv import FileHashStore
-    msgs = _messages(spark, 90)
-    landing, kv = f"{tmp_dir}/landing", f"{tmp_dir}/kv"
-    _land(msgs, landing, 3)
-    jobs.stream_daily_totals(message_stream(spark, landing, max_files_per_trigger=1), f"{tmp_dir}/t", f"{tmp_dir}/tc",
-                             {"availableNow": True}, hash_client_factory=FileHashStore.factory(kv)).awaitTermination()
-    want = store.to_metric_rows(_batch_report(msgs), None, metrics=["calls", "total_use_time"])
-    assert rows(FileHashStore.read(spark, kv)) == rows(want)
-
-
-def test_compacted_store_is_published(spark, tmp_dir):
-    from apilens.sinks.kv import FileHashStore
-    msgs = _messages(spark, 60)
-    landing, out, ckpt, kv = (f"{tmp_dir}/{d}" for d in ("landing", "out", "ckpt", "kv"))
-    _land(msgs, landing, 2)
-    jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
-                                 {"availableNow": True}, compact_every=1,
-                                 hash_client_factory=FileHashStore.factory(kv)).awaitTermination()
-    assert rows(FileHashStore.read(spark, kv)) == rows(jobs.MetricStoreFolders(out).metric_rows(spark))
