@@ -35,7 +35,7 @@ def test_publish_hashes_absolute_and_intact(spark, tmp_dir):
 def test_jdbc_upsert_merges_and_keeps_values_as_data(spark, tmp_dir):
     url = f"jdbc:derby:{tmp_dir}/db;create=true"
     props = {"driver": DERBY_DRIVER}
-    jdbc.execute(spark, url, props, [f"CREATE TABLE report ({jdbc.REPORT_DDL_COLUMNS})"])
+    jdbc.execute(spark, url, props, [jdbc.create_statement(url, "report")])
     existing = spark.createDataFrame([("2018-08-22", "/a", 9, 50, 4), ("2018-08-22", "/a", 8, None, None),
                                       ("2018-08-22", "/c", 1, 1, 1)],
                                      "report_date STRING, requrl STRING, times BIGINT, usetime BIGINT, "
@@ -43,7 +43,8 @@ def test_jdbc_upsert_merges_and_keeps_values_as_data(spark, tmp_dir):
     existing.write.format("jdbc").mode("append").option("url", url).option("dbtable", "report").options(**props).save()
     # Made-up endpoint with a quote and a statement separator, which must arrive as plain text.
     incoming = spark.createDataFrame([("2018-08-22", "/a", 3, None, 2), ("2018-08-22", "/x'; DROP TABLE report;--", 1, 2, 1),
-                                      ("2018-08-22", "/文件", None, 7, None)],
+                                      ("2018-08-22", "/文件", None, 7, None), ("2018-08-22", "/a ", 6, 6, 6),
+                                      ("2018-08-22", "/A", 7, 7, 7), ("2018-08-22", "/" + "u" * 32_600, 1, 1, 1)],
                                      "day STRING, endpoint STRING, calls BIGINT, total_use_time BIGINT, "
                                      "peak_per_minute BIGINT")
     jdbc.upsert_report(spark, incoming, url, "report", props)
@@ -51,3 +52,12 @@ def test_jdbc_upsert_merges_and_keeps_values_as_data(spark, tmp_dir):
     got = rows(jdbc.read_table(spark, url, "report", props))
     assert got == rows(store.merge_report(existing, incoming))
     assert ("2018-08-22", "/x'; DROP TABLE report;--", 1, 2, 1) in got
+
+
+def test_mysql_merges_with_an_update_and_an_insert():
+    url = "jdbc:mysql://db/reports"
+    update, insert = jdbc.merge_statements(url, "report", "staged")
+    assert update.startswith("UPDATE report JOIN staged ON CAST(report.`report_date` AS BINARY) = CAST(staged.`report_date` AS BINARY)")
+    assert "report.`times` = COALESCE(staged.`times`, report.`times`)" in update
+    assert insert.endswith("WHERE report.`requrl` IS NULL") and "SELECT staged.`report_date`" in insert
+    assert "`requrl` LONGTEXT NOT NULL" in jdbc.create_statement(url, "report")
