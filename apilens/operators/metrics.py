@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import MICROS_PER_MINUTE, index_to_ts, minute_index, utc_day
 from ..functions.endpoints import template_endpoint
 from ..functions.jsonnum import whole_sum
+from ..sinks.tables import stored
 from .filters import filter_named_modules
 
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
@@ -123,9 +124,8 @@ def report_and_module_hits(logs: DataFrame, days: Sequence[str] | None = None) -
     ``log_source``, ``url``, ``duration`` and ``module``.  Each message is
     reduced to one narrow row carrying its endpoint (when it is an open-API
     request) and its module (when named); one ``distinct`` removes repeated
-    landings, and one grouping-sets aggregate counts both (day, endpoint,
-    minute) and (day, module).  Both results read that aggregate, whose
-    exchange Spark reuses, so the messages are scanned and parsed once.
+    landings.  Both results are sums of one written table of counts, so the
+    messages are scanned and parsed once.
     """
     from .filters import OPEN_API_SOURCE, UNNAMED_MODULES
     url, module = F.col("url"), F.col("module")
@@ -139,15 +139,11 @@ def report_and_module_hits(logs: DataFrame, days: Sequence[str] | None = None) -
     narrow = narrow.where(F.col("endpoint").isNotNull() | F.col("module").isNotNull())
     if days is not None:
         narrow = narrow.where(F.col("day").isin(list(days)))
-    sets = (narrow.distinct()
-            .groupingSets([["day", "endpoint", "minute"], ["day", "module"]], "day", "endpoint", "minute", "module")
-            .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time"),
-                 F.grouping_id().alias("gid")))
-    # grouping_id bits follow (day, endpoint, minute, module); a 1 bit means "rolled up".
-    minutes = sets.where((F.col("gid") == 0b0001) & F.col("endpoint").isNotNull()).select(
-        "day", "endpoint", "minute", "calls", "total_use_time")
-    hits = sets.where((F.col("gid") == 0b0110) & F.col("module").isNotNull()).select(
-        "day", "module", F.col("calls").alias("hits"))
+    counts = stored(narrow.distinct().groupBy("day", "endpoint", "minute", "module")
+                    .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total_use_time")), "message-counts")
+    minutes = (counts.where(F.col("endpoint").isNotNull()).groupBy("day", "endpoint", "minute")
+               .agg(F.sum("calls").alias("calls"), whole_sum("total_use_time").alias("total_use_time")))
+    hits = (counts.where(F.col("module").isNotNull()).groupBy("day", "module").agg(F.sum("calls").alias("hits")))
     return rollup_minutes(minutes), hits
 
 

@@ -35,10 +35,6 @@ def build_session(master: str | None = None, app_name: str = "apilens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        # Streaming de-duplication keeps one key per message; RocksDB keeps that
-        # state on local disk instead of the executor heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
