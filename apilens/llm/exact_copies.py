@@ -53,7 +53,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Of equal texts, the row with the smallest id stays.  A null text counts
     as empty.  Null ids lose to any other; where a group has only null ids,
     or repeats its smallest id, all rows with that id are marked as kept
-    (``drop_copies`` leaves one of them).  An empty table gives an empty
+    (``drop_copies`` leaves one row).  An empty table gives an empty
     result.  Columns of ``docs`` named like a result column are replaced.
     """
     groups = stored(copy_groups(docs, id_col, text_col, salts, digest), "copy-groups")
@@ -66,9 +66,25 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each different text, the one with the smallest id."""
-    kept = mark_copies(docs, id_col, text_col).where("kept")
-    columns = [c for c in docs.columns]
-    alone = kept.where(F.col("group_size") == 1).select(*columns)
-    return alone.unionByName(kept.where(F.col("group_size") > 1).dropDuplicates(["digest"]).select(*columns))
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 16) -> DataFrame:
+    """``docs`` with one row for each different text, the one with the smallest id.
+
+    Combined in the same three steps as ``copy_groups``, with the whole row
+    of the winner carried along, so that no list of copies is ever joined
+    back to the texts.  Null ids lose to any other; of rows that repeat id
+    and text, one stays.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    text, even = F.col(text_col), one_spaced(F.col(text_col))
+    # The text as it was is kept apart only where it differs from the compared one.
+    row = F.struct(*others, text.eqNullSafe(even).alias("_same"), F.when(text != even, text).alias("_as_was"))
+    place = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"))
+    rows = docs.select(even.alias("_text"), row.alias("_row"), place.alias("_place"),
+                       (F.spark_partition_id() % F.lit(salts)).alias("_salt"))
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min_by("_row", "_place").alias("_row"), F.min("_place").alias("_place"))
+
+    salted = first(rows.withColumn("_digest", sha256_bytes(F.col("_text"))), "_digest", "_salt", "_text")
+    kept = first(salted, "_digest", "_text").select("_row.*", "_text")
+    return kept.withColumn(text_col, F.when(F.col("_same"), F.col("_text")).otherwise(F.col("_as_was"))).select(*docs.columns)

@@ -21,8 +21,10 @@ _U = np.uint64
 #: Signature coordinates, coordinates per band and bands: two texts of similarity 0.8 miss each other in all bands with probability 0.0002.
 COORDINATES, PER_BAND = 64, 4
 BANDS = COORDINATES // PER_BAND
-#: In a band, texts are compared with so many neighbours in sorted order; with fewer in groups larger than that.
+#: In a band, texts are compared with so many neighbours in sorted order; with fewer, at first, in groups larger than that.
 NEIGHBOURS, NEIGHBOURS_IN_CROWD = 8, 2
+#: Texts that are compared side by side when a crowd is searched whole.
+BLOCK = 256
 
 
 def regions(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +101,7 @@ def candidate_pairs(rows: np.ndarray, least: float) -> np.ndarray:
     each is compared with its nearest in sorted order and with the hub, the
     row that agrees most with what is usual in the group: copies with edits
     of their own are each closest to the text that they were made from.
+    ``crowd_links`` compares the rest of such groups.
     """
     key = np.ascontiguousarray(rows[:, :1 + 2 * PER_BAND])
     marks = rows[:, 1 + 2 * PER_BAND:]
@@ -126,9 +129,69 @@ def candidate_pairs(rows: np.ndarray, least: float) -> np.ndarray:
     return found[alike]
 
 
+def shared_counts(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray) -> np.ndarray:
+    """How many regions each text of one side shares with each of the other."""
+    common = np.intersect1d(a, b)
+    total = np.zeros((len(a_counts), len(b_counts)), np.float32)
+    for start in range(0, len(common), 16_384):
+        some, sides = common[start:start + 16_384], []
+        for units, counts in ((a, a_counts), (b, b_counts)):
+            at = np.minimum(np.searchsorted(some, units), len(some) - 1)
+            there = some[at] == units
+            side = np.zeros((len(counts), len(some)), np.float32)
+            side[np.repeat(np.arange(len(counts)), counts)[there], at[there]] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def crowd_links(pairs: DataFrame, links: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
+    """Links between groups that the bands left apart in a crowd, as (a, b) of their roots.
+
+    A crowd is a set of texts connected by candidate pairs, and larger than
+    what the bands compare in full.  Most of it usually hangs together
+    already; every text outside its largest group is compared exactly with
+    all texts of the crowd, a block of texts against a block at a time, so
+    that no task holds a crowd and no row stands for a mere pair.
+    """
+    apart = (components(pairs).withColumnRenamed("root", "crowd")
+             .join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    groups = apart.groupBy("crowd", "root").agg(F.count(F.lit(1)).alias("n"))
+    crowds = (groups.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"),
+                                          F.max_by("root", F.struct("n", "root")).alias("most"))
+              .where((F.col("size") > NEIGHBOURS + 1) & (F.col("largest") < F.col("size"))))
+    members = stored(apart.join(crowds, "crowd").join(units.withColumnRenamed("text_key", "node"), "node")
+                     .select("crowd", "root", "units", (F.col("root") != F.col("most")).alias("seeks"),
+                             F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")), "crowd-members")
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return stored(rows.groupBy("crowd", F.col("block").alias(side)).agg(
+            F.collect_list(F.struct("root", "units")).alias(f"{side}_texts")), f"crowd-{side}")
+
+    seekers, others = packed(members.where("seeks"), "s"), packed(members, "o")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = []
+                for name in ("s_texts", "o_texts"):
+                    root, own = batch.column(name).slice(row, 1).flatten().flatten()
+                    sides.append((root, own.flatten().to_numpy(), own.value_lengths().to_numpy().astype(np.int64)))
+                (a_root, a_units, a_counts), (b_root, b_units, b_counts) = sides
+                shared = shared_counts(a_units, a_counts, b_units, b_counts)
+                i, j = np.nonzero(shared >= similarity * (a_counts[:, None] + b_counts[None] - shared))
+                found = pa.table([a_root.take(pa.array(i)), b_root.take(pa.array(j))], ["a", "b"])
+                # One link ties two groups; it is given between their roots.
+                yield from found.group_by(["a", "b"]).aggregate([]).combine_chunks().to_batches()
+
+    meetings = seekers.select("crowd", "s").join(others.select("crowd", "o"), "crowd")
+    return (meetings.join(seekers, ["crowd", "s"]).join(others, ["crowd", "o"]).select("s_texts", "o_texts")
+            .mapInArrow(compare, "a binary, b binary"))
+
+
 def near_copy_links(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """(texts, links): the different texts as (text_key, first_id, copies), and pairs (a, b, similarity) of their keys.
+    """(texts, links): the different texts as (text_key, first_id, copies), and pairs (a, b) of keys that belong together.
 
     Copies count as one text, so a text that fills a third of the table is
     compared once.  Links come from sorted bands, range-partitioned by band
@@ -196,23 +259,23 @@ def near_copy_links(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     wanted = different.select("text_key", F.col("first_id").alias("id")).join(paired, "text_key", "left_semi")
     units = stored(keyed.withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit("")))
                    .join(wanted.withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit(""))), ["text_key", "id"], "left_semi")
-                   .select("text_key", "text").mapInArrow(measure, "text_key binary, units array<bigint>"), "units")
-    units = units.dropDuplicates(["text_key"])
+                   .select("text_key", "text").mapInArrow(measure, "text_key binary, units array<bigint>")
+                   .dropDuplicates(["text_key"]), "units")
     shared = F.size(F.array_intersect("a_units", "b_units"))
     links = (pairs.join(units.select(F.col("text_key").alias("a"), F.col("units").alias("a_units")), "a")
              .join(units.select(F.col("text_key").alias("b"), F.col("units").alias("b_units")), "b")
-             .select("a", "b", (shared / (F.size("a_units") + F.size("b_units") - shared)).alias("similarity"))
-             .where(F.col("similarity") >= F.lit(similarity)))
-    return different.select("text_key", "first_id", "copies"), stored(links, "near-links")
+             .where(shared / (F.size("a_units") + F.size("b_units") - shared) >= F.lit(similarity)))
+    links = stored(links.select("a", "b"), "near-links")
+    rest = crowd_links(pairs, links, units, similarity)
+    return different.select("text_key", "first_id", "copies"), stored(links.union(rest), "all-links")
 
 
 def mark_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with its group of near copies: all columns and (text_key, grouped, group_id, links, kept).
+    """Every row of ``docs`` with its group of near copies: all columns and (text_key, grouped, group_id, kept).
 
     Texts of at least ``similarity`` belong together, also through others.
     ``group_id`` is the smallest id of the group and that row stays;
-    ``links`` counts the other texts found directly alike to this one, and
     ``grouped`` tells whether any other row belongs to the group.
 
     A null text counts as empty; empty texts are copies of each other.  Texts
@@ -223,27 +286,25 @@ def mark_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, i
     """
     texts, links = near_copy_links(docs, words, similarity, id_col, text_col)
     roots = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     grouped = (texts.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
                .withColumn("root", F.coalesce("root", "text_key")))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("_size"))
     # Only texts with copies or links need more than their own row.
-    groups = stored(grouped.join(smallest.where("_size > 1"), "root")
-                    .join(degree.withColumnRenamed("node", "text_key"), "text_key", "left")
-                    .select("text_key", "group_id", F.coalesce("links", F.lit(0)).alias("links")), "near-groups")
-    added = ("text_key", "grouped", "group_id", "links", "kept")
+    groups = stored(grouped.join(smallest.where("_size > 1"), "root").select("text_key", "group_id"), "near-groups")
+    added = ("text_key", "grouped", "group_id", "kept")
     rows = (docs.drop(*(c for c in docs.columns if c.lower() in added and c != id_col))
             .withColumn("text_key", F.unhex(F.md5(F.coalesce(text_col, F.lit(""))))))
-    return (rows.join(groups.withColumn("grouped", F.lit(True)), "text_key", "left")
+    # The groups grow with the corpus, so they are never sent to every task, however few they are.
+    return (rows.join(groups.withColumn("grouped", F.lit(True)).hint("merge"), "text_key", "left")
             .withColumn("grouped", F.coalesce("grouped", F.lit(False)))
             .withColumn("group_id", F.when(F.col("grouped"), F.col("group_id")).otherwise(F.col(id_col)))
-            .withColumn("links", F.coalesce("links", F.lit(0).cast("bigint")))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("group_id"))))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near copies, the one with the smallest id."""
-    kept = mark_near_copies(docs, words, similarity, id_col, text_col).where("kept")
-    alone = kept.where("not grouped").select(*docs.columns)
-    return alone.unionByName(kept.where("grouped").dropDuplicates(["group_id"]).select(*docs.columns))
+    """``docs`` with one row of each group of near copies, the one with the smallest id.
+
+    Rows that repeat that id, or share a null id, all stay: drop exact copies first.
+    """
+    return mark_near_copies(docs, words, similarity, id_col, text_col).where("kept").select(*docs.columns)

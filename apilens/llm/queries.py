@@ -83,7 +83,7 @@ def best_inner_products(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For every document, its group of near copies by runs of five words, and whether it is the one that stays."""
     return mark_near_copies(read_table(spark, base, "documents", ["doc_id", "text"])).select(
-        "doc_id", "group_id", "links", "kept")
+        "doc_id", "group_id", "kept")
 
 
 def held_out() -> Column:
