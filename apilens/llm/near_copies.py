@@ -157,9 +157,10 @@ def crowd_links(pairs: DataFrame, links: DataFrame, units: DataFrame, similarity
     apart = (components(pairs).withColumnRenamed("root", "crowd")
              .join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
     groups = apart.groupBy("crowd", "root").agg(F.count(F.lit(1)).alias("n"))
-    crowds = (groups.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"),
-                                          F.max_by("root", F.struct("n", "root")).alias("most"))
-              .where((F.col("size") > NEIGHBOURS + 1) & (F.col("largest") < F.col("size"))))
+    # Stored, so that the join below has no aggregate beside it and Spark can split a crowd that fills a partition.
+    crowds = stored(groups.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"),
+                                                F.max_by("root", F.struct("n", "root")).alias("most"))
+                    .where((F.col("size") > NEIGHBOURS + 1) & (F.col("largest") < F.col("size"))), "crowds")
     members = stored(apart.join(crowds, "crowd").join(units.withColumnRenamed("text_key", "node"), "node")
                      .select("crowd", "root", "units", (F.col("root") != F.col("most")).alias("seeks"),
                              F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")), "crowd-members")
