@@ -21,8 +21,10 @@ _U = np.uint64
 #: Signature coordinates, coordinates per band and bands: two texts of similarity 0.8 miss each other in all bands with probability 0.0002.
 COORDINATES, PER_BAND = 64, 4
 BANDS = COORDINATES // PER_BAND
-#: In a band, texts are compared with so many neighbours in sorted order; with fewer, at first, in groups larger than that.
-NEIGHBOURS, NEIGHBOURS_IN_CROWD = 8, 2
+#: Texts of a band that are compared side by side; larger groups are compared a piece against a piece.
+PIECE = 2048
+#: Of texts that hang together, every candidate pair is checked among up to so many; of more, at first, as many as tie them.
+FEW = 9
 #: Texts that are compared side by side when a crowd is searched whole.
 BLOCK = 256
 
@@ -94,39 +96,79 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8, len(column) * width, begin).reshape(-1, width)
 
 
-def candidate_pairs(rows: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of row numbers that share a band and agree in ``least`` of the coordinates; ``rows`` are sorted.
+def agreeing(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``a`` agree with which of ``b`` in ``least`` of the coordinates, as a matrix."""
+    out, columns = np.empty((len(a), len(b)), bool), np.ascontiguousarray(b.T)
+    for start in range(0, len(a), 256):
+        some = a[start:start + 256]
+        same = np.zeros((len(some), len(b)), np.uint8)
+        for own, other in zip(some.T, columns):
+            same += own[:, None] == other
+        out[start:start + 256] = same >= least * COORDINATES
+    return out
+
 
-    In a group of up to ``NEIGHBOURS`` + 1 all are compared.  In a larger one
-    each is compared with its nearest in sorted order and with the hub, the
-    row that agrees most with what is usual in the group: copies with edits
+def tied(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(pairs, label per row) from a symmetric matrix: rows with the same label hang together.
+
+    Up to ``FEW`` rows that hang together give all their pairs; more give a
+    tree that grows from the row with the most others, as copies with edits
     of their own are each closest to the text that they were made from.
-    ``crowd_links`` compares the rest of such groups.
+    """
+    np.fill_diagonal(alike, False)
+    degree = alike.sum(axis=1)
+    label, tree = np.where(degree > 0, -1, np.arange(len(alike))), [np.zeros((0, 2), np.int64)]
+    for first in np.argsort(-degree, kind="stable"):
+        if label[first] >= 0:
+            continue
+        label[first], front = first, [first]
+        while front:
+            at = front.pop()
+            new = np.flatnonzero(alike[at] & (label < 0))
+            label[new] = first
+            tree.append(np.stack([np.full(len(new), at), new], axis=1))
+            front.extend(new)
+    few = np.bincount(label, minlength=len(label))[label] <= FEW
+    branches, own = np.concatenate(tree), np.flatnonzero(few & (degree > 0))
+    whole = own[np.argwhere(np.triu(alike[np.ix_(own, own)]))]
+    return np.concatenate([whole, branches[~few[branches[:, 0]]]]), label
+
+
+def candidate_pairs(rows: np.ndarray, least: float) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray]]]:
+    """(pairs, open groups) of sorted ``rows``: pairs share a band and agree in ``least`` of the coordinates.
+
+    All rows of a group, those with the same band, are compared, and ``tied``
+    says which pairs a large group gives.  The first and the last group may go
+    on in other rows; they are returned as (first row, end, labels), for
+    ``piece_pairs`` to compare with their other pieces.
     """
     key = np.ascontiguousarray(rows[:, :1 + 2 * PER_BAND])
     marks = rows[:, 1 + 2 * PER_BAND:]
     new = np.ones(len(rows), bool)
     new[1:] = (key[1:] != key[:-1]).any(axis=1)
-    group = np.cumsum(new) - 1
+    group, first = np.cumsum(new) - 1, np.flatnonzero(new)
     sizes = np.bincount(group)
-    crowd = sizes[group] > NEIGHBOURS + 1
-    pairs = []
-    for back in range(1, NEIGHBOURS + 1):
-        i = np.flatnonzero(group[back:] == group[:-back]) + back
-        if not i.size:
-            break
-        pairs.append(np.stack([i - back, i], axis=1)[~crowd[i] | (back <= NEIGHBOURS_IN_CROWD)])
-    first = np.flatnonzero(new)
-    for g in np.flatnonzero(sizes > NEIGHBOURS + 1):
+    large = sizes > FEW
+    large[[0, -1]] = True
+    pairs, edges = [np.zeros((0, 2), np.int64)], []
+    for back in range(1, FEW):
+        i = np.flatnonzero((group[back:] == group[:-back]) & ~large[group[back:]]) + back
+        pairs.append(np.stack([i - back, i], axis=1)[(marks[i - back] == marks[i]).mean(axis=1) >= least])
+    for g in np.flatnonzero(large):
         own = marks[first[g]:first[g] + sizes[g]]
-        usual = np.array([np.bincount(c, minlength=256).argmax() for c in own.T], np.uint8)
-        hub = first[g] + int((own == usual).sum(axis=1).argmax())
-        members = first[g] + np.arange(sizes[g])
-        pairs.append(np.stack([np.full(sizes[g], hub), members], axis=1)[members != hub])
-    found = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
-    alike = np.concatenate([np.zeros(0, bool)] + [
-        (marks[p[:, 0]] == marks[p[:, 1]]).mean(axis=1) >= least for p in np.array_split(found, len(found) // 100_000 + 1)])
-    return found[alike]
+        found, label = tied(agreeing(own, own, least))
+        pairs.append(first[g] + found)
+        if g in (0, len(sizes) - 1):
+            edges.append((first[g], first[g] + sizes[g], label))
+    return np.concatenate(pairs), edges
+
+
+def piece_pairs(a: np.ndarray, a_label: np.ndarray, b: np.ndarray, b_label: np.ndarray, least: float) -> np.ndarray:
+    """Pairs between two pieces of a group: all among few rows that hang together, else one for each two labels."""
+    i, j = np.nonzero(agreeing(a, b, least))
+    kept = np.bincount(a_label)[a_label[i]] + np.bincount(b_label)[b_label[j]] <= FEW
+    kept[np.unique(a_label[i].astype(np.int64) * PIECE + b_label[j], return_index=True)[1]] = True
+    return np.stack([i[kept], j[kept]], axis=1)
 
 
 def shared_counts(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray) -> np.ndarray:
@@ -146,10 +188,10 @@ def shared_counts(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts:
 
 
 def crowd_links(pairs: DataFrame, links: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Links between groups that the bands left apart in a crowd, as (a, b) of their roots.
+    """Links between groups that the candidate pairs left apart in a crowd, as (a, b) of their roots.
 
     A crowd is a set of texts connected by candidate pairs, and larger than
-    what the bands compare in full.  Most of it usually hangs together
+    those of which every such pair is checked.  Most of it usually hangs together
     already; every text outside its largest group is compared exactly with
     all texts of the crowd, a block of texts against a block at a time, so
     that no task holds a crowd and no row stands for a mere pair.
@@ -160,7 +202,7 @@ def crowd_links(pairs: DataFrame, links: DataFrame, units: DataFrame, similarity
     # Stored, so that the join below has no aggregate beside it and Spark can split a crowd that fills a partition.
     crowds = stored(groups.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"),
                                                 F.max_by("root", F.struct("n", "root")).alias("most"))
-                    .where((F.col("size") > NEIGHBOURS + 1) & (F.col("largest") < F.col("size"))), "crowds")
+                    .where((F.col("size") > FEW) & (F.col("largest") < F.col("size"))), "crowds")
     members = stored(apart.join(crowds, "crowd").join(units.withColumnRenamed("text_key", "node"), "node")
                      .select("crowd", "root", "units", (F.col("root") != F.col("most")).alias("seeks"),
                              F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")), "crowd-members")
@@ -228,24 +270,50 @@ def near_copy_links(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     least = similarity - 3.2 * np.sqrt(similarity * (1 - similarity) / COORDINATES)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last rows of the batch before, whose group may go on
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            whole = table.to_batches()[0]
-            found = candidate_pairs(_matrix(whole.column("place")), least)
-            held = whole.slice(max(0, whole.num_rows - NEIGHBOURS))
-            keys = whole.column("text_key")
-            yield pa.RecordBatch.from_arrays([keys.take(pa.array(found[:, 0])), keys.take(pa.array(found[:, 1]))], ["a", "b"])
+            for start in range(0, batch.num_rows, PIECE):
+                part = batch.slice(start, PIECE)
+                rows, keys = _matrix(part.column("place")), part.column("text_key")
+                found, edges = candidate_pairs(rows, least)
+                yield pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(found[:, 0])), keys.take(pa.array(found[:, 1])), *[pa.nulls(len(found), pa.binary())] * 3],
+                    names=["a", "b", "band", "marks", "labels"])
+                for first, end, label in edges:
+                    band, marks = rows[first, :1 + 2 * PER_BAND], rows[first:end, 1 + 2 * PER_BAND:]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([b"".join(keys.slice(first, end - first).to_pylist())]), pa.nulls(1, pa.binary()),
+                         *(pa.array([x.tobytes()]) for x in (band, marks, label.astype(np.int16)))],
+                        names=["a", "b", "band", "marks", "labels"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, sides = [], []
+                for side in ("s", "o"):
+                    keys.append(np.frombuffer(row[f"{side}_keys"], "V16"))
+                    sides += [np.frombuffer(row[f"{side}_marks"], np.uint8).reshape(-1, COORDINATES),
+                              np.frombuffer(row[f"{side}_labels"], np.int16)]
+                found = piece_pairs(*sides, least)
+                yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in own[at]], pa.binary())
+                                                  for own, at in zip(keys, found.T)], names=["a", "b"])
 
     spark = docs.sparkSession
     places = different.select("text_key", "marks").mapInArrow(band, "text_key binary, place binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = stored(places.repartitionByRange(parts, "place").sortWithinPartitions("place")
-                   .mapInArrow(pair, "a binary, b binary")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(),
-                   "pairs")
+    compared = stored(places.repartitionByRange(parts, "place").sortWithinPartitions("place")
+                      .mapInArrow(pair, "a binary, b binary, band binary, marks binary, labels binary")
+                      .withColumn("piece", F.monotonically_increasing_id()), "compared")
+    pieces = compared.where("band is not null")
+
+    def payload(side: str) -> DataFrame:
+        return pieces.select(F.col("piece").alias(side), F.col("a").alias(f"{side}_keys"), F.col("marks").alias(f"{side}_marks"),
+                             F.col("labels").alias(f"{side}_labels"))
+
+    meetings = stored(pieces.select("band", F.col("piece").alias("s")).join(pieces.select("band", F.col("piece").alias("o")), "band")
+                      .where("s < o").select("s", "o"), "meetings")
+    across = (meetings.join(payload("s"), "s").join(payload("o"), "o").drop("s", "o").mapInArrow(meet, "a binary, b binary"))
+    pairs = stored(compared.where("band is null").select("a", "b").union(across)
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

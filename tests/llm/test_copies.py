@@ -85,6 +85,20 @@ def test_near_copies_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in drop_near_copies(docs).collect()) == sorted(set(root))
 
 
+def test_copies_among_texts_of_common_lines_are_found(spark):
+    # Made-up texts: each is put together from a small pool of lines, so bands are crowded with texts that are not alike.
+    rng = random.Random(9)
+    pool = [" ".join(f"c{rng.randrange(3000)}" for _ in range(30)) for _ in range(14)]
+    texts = ["\n".join(rng.sample(pool, 8)) for _ in range(4000)]
+    pairs = {}
+    for i in rng.sample(range(4000), 400):
+        pairs[i] = len(texts)
+        texts.append(edited(texts[i], 5, rng))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    group = {r["doc_id"]: r["group_id"] for r in mark_near_copies(docs).collect()}
+    assert [i for i, j in pairs.items() if group[i] != group[j]] == []
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mark_copies(none).count() == 0
