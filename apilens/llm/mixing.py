@@ -25,35 +25,57 @@ def tempered(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return sizes.select(margin, (F.col("size") / F.lit(total)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tolerance: float = 1e-4) -> DataFrame:
-    """``cells`` (one row per combination, with tokens) with a ``weight`` whose margins have the target shares.
+def within_reach(cells: DataFrame, margin: str, target: DataFrame, budget: float) -> DataFrame:
+    """Tokens wanted of each value of a margin, (margin, wanted): its share of ``budget``, or all it has if that is less.
 
-    Weights start as the cells' token counts.  Each round scales them to one
-    margin after the other, until every share is within ``tolerance`` of its
-    target.  Values without a target end with no weight.
+    What such scarce values leave of the budget goes to the others in proportion to their shares.
     """
-    for margin, target in targets.items():
-        cells = cells.join(target.select(margin, F.col("share").alias(f"_{margin}")), margin, "left")
-    cells = stored(cells.na.fill(0.0, [f"_{m}" for m in targets]).withColumn("weight", F.col("tokens").cast("double")), "cells")
+    sizes = stored(cells.groupBy(margin).agg(F.sum("tokens").alias("have")).join(target.select(margin, "share"), margin, "left")
+                   .na.fill(0.0, ["share"]), "margin")
+    level, before = budget, 0.0
+    while level > before * (1 + 1e-9):
+        scarce = F.col("have") <= F.lit(level) * F.col("share")
+        taken, free = sizes.agg(F.sum(F.when(scarce, F.col("have"))), F.sum(F.when(~scarce, F.col("share")))).first()
+        before, level = level, (budget - (taken or 0.0)) / free if free else level
+    return sizes.select(margin, F.least("have", F.lit(level) * F.col("share")).alias("wanted"))
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, rounds: int = 20, tolerance: float = 1e-4) -> DataFrame:
+    """``cells`` (one row per combination, with tokens) with a ``weight``: the tokens to take, ``budget`` in all.
+
+    Weights start in proportion to the cells' token counts.  Each round scales
+    them to one margin after the other, until every margin is within
+    ``tolerance`` of the budget from its target.  No cell gives more than it
+    has: one that is taken whole stays so while the others are raised.
+    Values without a target end with no weight.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    wanted = {m: within_reach(cells, m, target, budget) for m, target in targets.items()}
+    for margin, tokens in wanted.items():
+        cells = cells.join(tokens.withColumnRenamed("wanted", f"_{margin}"), margin)
+    cells = stored(cells.withColumn("weight", F.col("tokens") * F.lit(budget / total)), "cells")
+    room = F.col("weight") < F.col("tokens") * (1 - 1e-9)
     for _ in range(rounds):
         off = []
         for margin in targets:
-            total = cells.groupBy(margin).agg(F.sum("weight").alias("_total"))
-            cells = (cells.join(total, margin).withColumn(f"_off_{margin}", F.col("_total"))
-                     .withColumn("weight", F.when(F.col("_total") > 0, F.col("weight") * F.col(f"_{margin}") / F.col("_total"))
-                                 .otherwise(0.0)).drop("_total"))
-            off.append(F.max(F.abs(F.col(f"_off_{margin}") - F.col(f"_{margin}"))))
+            want, now, free = F.col(f"_{margin}"), F.col("_total"), F.col("_free")
+            sums = cells.groupBy(margin).agg(F.sum("weight").alias("_total"), F.sum(F.when(room, F.col("weight")).otherwise(0.0)).alias("_free"))
+            cells = (cells.join(sums, margin).withColumn(f"_off_{margin}", F.abs(now - want))
+                     .withColumn("weight", F.when(now > want, F.col("weight") * want / now)
+                                 .when(room & (free > 0), F.least("tokens", F.col("weight") * (want - now + free) / free))
+                                 .otherwise(F.col("weight"))).drop("_total", "_free"))
+            off.append(F.max(f"_off_{margin}"))
         cells = stored(cells, "cells")
         worst = cells.agg(reduce(F.greatest, off) if len(off) > 1 else off[0]).first()[0]
         cells = cells.drop(*(f"_off_{m}" for m in targets))
-        if worst is None or worst <= tolerance:
+        if worst is None or worst <= tolerance * budget:
             break
     return cells.drop(*(f"_{m}" for m in targets))
 
 
 def mix(docs: DataFrame, margins: Mapping[str, Column], powers: Mapping[str, float] | None = None,
         targets: Mapping[str, DataFrame] | None = None, tokens: Column | None = None, seed: int = 11,
-        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        id_col: str = "doc_id", text_col: str = "text", share: float = 0.25) -> DataFrame:
     """``docs`` with the probability that a document joins the mix, and whether it does: (tokens, probability, kept).
 
     ``margins`` names what is balanced, for example source, language and
@@ -79,9 +101,9 @@ def mix(docs: DataFrame, margins: Mapping[str, Column], powers: Mapping[str, flo
     cells = stored(rows.groupBy(*names.values()).agg(F.sum("tokens").alias("tokens")), "cells")
     wanted = {names[m]: targets[m].select(F.coalesce(F.col(m).cast("string"), F.lit("")).alias(names[m]), "share")
               if m in targets else tempered(cells, names[m], powers.get(m, 1.0)) for m in margins}
-    raked = rake(cells, wanted).withColumn("_factor", F.col("weight") / F.col("tokens"))
-    most = raked.agg(F.max("_factor")).first()[0] or 1.0
-    chances = stored(raked.select(*names.values(), (F.col("_factor") / F.lit(most)).alias("probability")), "chances")
+    budget = share * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    chances = stored(rake(cells, wanted, budget).select(*names.values(), (F.col("weight") / F.col("tokens")).alias("probability")),
+                     "chances")
     even = F.pmod(F.xxhash64(id_col, text_col, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return (rows.join(chances, [*names.values()], "left").withColumn("kept", even < F.col("probability"))
             .drop(*names.values()))

@@ -99,6 +99,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 #: Larger sources and languages lose share to smaller ones; the forms of text keep theirs.
 MIX_POWERS = {"source": 0.7, "lang": 0.7, "form": 1.0}
+#: Share of all tokens that the mix holds.
+MIX_SHARE = 0.6
 
 
 def mixing_margins() -> dict[str, Column]:
@@ -108,7 +110,7 @@ def mixing_margins() -> dict[str, Column]:
 
 def mixing_weights(spark: SparkSession, base: str) -> DataFrame:
     """Every document's chance of joining the training mix, and whether it does."""
-    return mix(read_table(spark, base, "documents"), mixing_margins(), MIX_POWERS).select(
+    return mix(read_table(spark, base, "documents"), mixing_margins(), MIX_POWERS, share=MIX_SHARE).select(
         "doc_id", "source", "lang", "tokens", "probability", "kept")
 
 

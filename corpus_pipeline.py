@@ -15,7 +15,7 @@ from apilens.llm.languages import UNDETERMINED, identify_languages, language_sam
 from apilens.llm.mixing import mix
 from apilens.llm.near_copies import drop_near_copies
 from apilens.llm.pieces import encode_pieces
-from apilens.llm.queries import MIX_POWERS, mixing_margins, tokenizer
+from apilens.llm.queries import MIX_POWERS, MIX_SHARE, mixing_margins, tokenizer
 from apilens.llm.runtime import stored
 from apilens.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample whose sources, languages and forms of text have their target shares of the tokens."""
-    return mix(docs, mixing_margins(), MIX_POWERS).where("kept").select(*docs.columns)
+    return mix(docs, mixing_margins(), MIX_POWERS, share=MIX_SHARE).where("kept").select(*docs.columns)
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
