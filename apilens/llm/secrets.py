@@ -1,7 +1,8 @@
-"""Secrets in whole texts, told apart by how many owners share them.
+"""Secrets in whole texts, told apart by how widely they are spread.
 
-A credential that many owners have is a copied example; one that only a
-single owner has is likely live.  Everything runs as built-in expressions.
+A credential that different texts of several owners or of many repositories
+have is a copied example; any other is likely live.  Everything runs as
+built-in expressions.
 """
 
 from __future__ import annotations
@@ -53,38 +54,44 @@ SPANS = "array<struct<start:int,kind:int,end:int,secret_start:int,secret:string>
 
 def secret_spans(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: (id, owner, repository, spans), spans ordered by start, then kind.
+    """One row per row of ``docs``: (id, owner, repository, digest, spans), spans ordered by start, then kind.
 
     ``secret`` holds the SHA-256 of the secret, so that no credential leaves the text.
+    ``digest`` is that of the whole text, null where it holds no secret.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
                         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
-                        *(_matches(text, pattern, group).alias(kind) for kind, pattern, group, _ in KINDS))
+                        F.md5(text).alias("digest"), *(_matches(text, pattern, group).alias(kind) for kind, pattern, group, _ in KINDS))
     spans = [_spans(F.col(kind), k, least) for k, (kind, _, _, least) in enumerate(KINDS)]
-    return found.select("id", "owner", "repository", F.array_sort(F.concat(*spans)).alias("spans"))
+    return (found.select("id", "owner", "repository", "digest", F.array_sort(F.concat(*spans)).alias("spans"))
+            .withColumn("digest", F.when(F.size("spans") > 0, F.col("digest"))))
 
 
 def secret_ownership(spans: DataFrame) -> DataFrame:
-    """How many owners and repositories hold each secret: (secret, owners, repositories).
+    """How many owners and repositories hold each secret in texts of their own: (secret, owners, repositories).
 
-    Counting goes by (secret, owner, repository), then (secret, owner), then
-    secret, each combined within the tasks first, so a secret found in most
-    of the corpus never gathers in one task.
+    Equal texts count once, for the first of their owners and repositories.
+    Counting goes by (secret, text), (secret, owner, repository), then
+    (secret, owner), then secret, each combined within the tasks first, so a
+    secret found in most of the corpus never gathers in one task.
     """
-    return (spans.select("owner", "repository", F.explode("spans.secret").alias("secret")).distinct()
+    return (spans.select("digest", F.struct("owner", "repository").alias("place"), F.explode("spans.secret").alias("secret"))
+            .groupBy("secret", "digest").agg(F.min("place").alias("place"))
+            .select("secret", "place.owner", "place.repository").distinct()
             .groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
             .groupBy("secret").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
 
 
 def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "doc_id",
-                 text_col: str = "text", example_owners: int = 2) -> DataFrame:
+                 text_col: str = "text", example_owners: int = 2, example_repositories: int = 10) -> DataFrame:
     """Secrets of every text, with the live-looking ones marked: (id, spans, live).
 
     ``spans`` is an array of (start, kind, end) by start, then kind: the
     matches of ``KINDS`` and, as kind ``live``, the secrets that fewer than
-    ``example_owners`` owners have.  Offsets are code points, ends exclusive;
-    ``live`` counts the latter.
+    ``example_owners`` owners and fewer than ``example_repositories``
+    repositories have, equal texts counted once.  Offsets are code points,
+    ends exclusive; ``live`` counts the latter.
 
     A null text counts as empty, a null owner or repository as one unnamed
     owner or repository.  Repeated rows and null ids keep their rows; an
@@ -92,7 +99,8 @@ def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, id_col: s
     """
     found = stored(secret_spans(docs, owner_col, repository_col, id_col, text_col)
                    .withColumn("row", F.monotonically_increasing_id()), "secret-spans")
-    owned = secret_ownership(found).where(F.col("owners") < F.lit(example_owners)).select("secret")
+    owned = secret_ownership(found).where(
+        (F.col("owners") < F.lit(example_owners)) & (F.col("repositories") < F.lit(example_repositories))).select("secret")
     each = found.select("row", F.explode("spans").alias("s")).select(
         "row", "s.secret", F.struct(F.col("s.secret_start").alias("start"), F.lit(len(KINDS)).alias("kind"),
                                     F.col("s.end").alias("end")).alias("span"))
