@@ -14,11 +14,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from .runtime import byte_slices, ragged, ship_library
+from .runtime import byte_slices, ragged, ship_library, stored
 
 UNDETERMINED = "und"
 #: Letters told apart; 0 stands for all that is no letter, the last one for all other letters.
@@ -119,13 +119,15 @@ class CrossParser:
             state[:, :n] = np.where(ended, self.next[self.start + symbol], following)
         return np.stack([np.bincount(owner, c, len(lengths)) for c in count])
 
-    def best(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """(language, score) of each text: the score is what it saves against the next best language."""
-        cost = self.phrases(texts) * self.bits
+    def best(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """(language, score, phrases) of each text: the score is what it saves against the next best language."""
+        phrases = self.phrases(texts)
+        cost = phrases * self.bits
         order = np.argsort(cost, axis=0, kind="stable")
         best = np.take_along_axis(cost, order[:1], 0)[0]
         second = np.take_along_axis(cost, order[1:2], 0)[0] if len(self.langs) > 1 else np.full(len(best), np.inf)
-        return pa.array([self.langs[i] for i in order[0]]), pa.array(1 - best / np.maximum(second, 1e-9))
+        return (pa.array([self.langs[i] for i in order[0]]), pa.array(1 - best / np.maximum(second, 1e-9)),
+                pa.array(np.take_along_axis(phrases, order[:1], 0)[0].astype(float)))
 
 
 _parsers: dict[str, CrossParser] = {}
@@ -133,10 +135,11 @@ _parsers: dict[str, CrossParser] = {}
 
 def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str = "text",
                        columns: Sequence[str] | None = None) -> DataFrame:
-    """``docs`` (or its ``columns``) with lang_pred and score for each whole text.
+    """``docs`` (or its ``columns``) with lang_pred, score and phrases for each whole text.
 
     ``lang_pred`` is one of the languages of ``samples``, or ``und`` where the
-    text is null or has no letter or there are no samples; its score is then 0.
+    text is null or has no letter or there are no samples; score and phrases are then 0.
+    ``phrases`` counts those that the text needs in that language.
     Scores go from 0 (a tie, which the first language in alphabetical order
     wins) to 1.  Repeated rows and nulls elsewhere keep their rows; an empty
     table gives an empty result.  Columns of ``docs`` named like a result
@@ -144,8 +147,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str =
     """
     ship_library(docs.sparkSession)
     key = hashlib.sha256(repr(sorted(samples.items())).encode()).hexdigest()
-    kept = [c for c in columns or docs.columns if c.lower() not in ("lang_pred", "score")]
-    schema = StructType([*docs.select(*kept).schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    kept = [c for c in columns or docs.columns if c.lower() not in ("lang_pred", "score", "phrases")]
+    schema = StructType([*docs.select(*kept).schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("phrases", DoubleType())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if samples and key not in _parsers:
@@ -155,11 +159,44 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str =
             for row, texts in byte_slices(batch.column(batch.num_columns - 1), 4_000_000):
                 lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
                 if samples:
-                    lang, score = _parsers[key].best(pc.fill_null(texts, ""))
-                    lang, score = pc.if_else(lettered, lang, UNDETERMINED), pc.if_else(lettered, score, 0.0)
+                    lang, score, phrases = _parsers[key].best(pc.fill_null(texts, ""))
+                    lang = pc.if_else(lettered, lang, UNDETERMINED)
+                    score, phrases = pc.if_else(lettered, score, 0.0), pc.if_else(lettered, phrases, 0.0)
                 else:
-                    lang, score = pa.array([UNDETERMINED] * len(texts)), pa.array([0.0] * len(texts))
-                yield pa.RecordBatch.from_arrays([*(c.slice(row, len(texts)) for c in batch.columns[:-1]), lang, score],
+                    lang, score, phrases = pa.array([UNDETERMINED] * len(texts)), *[pa.array([0.0] * len(texts))] * 2
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, len(texts)) for c in batch.columns[:-1]), lang, score, phrases],
                                                  names=schema.names)
 
     return docs.select(*kept, F.col(text_col).alias("_text_to_parse")).mapInArrow(identify, schema)
+
+
+#: Characters of sample that a language needs to be judged by; a text may need so many times the phrases usual in its language.
+ENOUGH, FOREIGN = 5000, 2.0
+#: A label is wrong where the best language saves this share of any other's phrases, and so many phrases.
+CLEAR, CLEAR_PHRASES = 0.2, 5
+#: Phrases more than usual that say nothing, as in short texts.
+SLACK = 3
+
+
+def settle_languages(docs: DataFrame, held_out: Column, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """``docs`` in a known language, with missing and clearly wrong labels replaced by the language that the text is in.
+
+    Languages are learned from the labelled documents that are not
+    ``held_out``; those that are tell how many phrases a character usually
+    takes.  Texts without a letter go, and so do those that need far more
+    phrases than usual in their best language: noise, and languages without a
+    sample.  Documents labelled with a language of too little sample stay.
+    """
+    samples = {k: v for k, v in language_samples(docs.where(~held_out), lang_col, text_col).items() if len(v) >= ENOUGH}
+    judged = F.col(lang_col).isNull() | F.col(lang_col).isin([*samples])
+    found = stored(identify_languages(docs, samples, text_col), "languages")
+    usual = stored(found.where(held_out & (F.col(lang_col) == F.col("lang_pred"))).groupBy("lang_pred")
+                   .agg(F.percentile_approx(F.col("phrases") / F.length(text_col), 0.5).alias("usual")), "usual-phrases")
+    most = F.lit(FOREIGN) * F.col("usual") * F.length(text_col) + SLACK
+    clear = (F.col("score") >= CLEAR) & (F.col("phrases") * F.col("score") >= CLEAR_PHRASES * (1 - F.col("score")))
+    lettered = F.regexp_like(text_col, F.lit(r"\p{L}")) & (~judged | (F.col("lang_pred") != UNDETERMINED))
+    # One row per language.
+    return (found.where(lettered).join(F.broadcast(usual), "lang_pred", "left")
+            .where(~judged | F.col("usual").isNull() | (F.col("phrases") <= most))
+            .withColumn(lang_col, F.when(F.col(lang_col).isNull() | (judged & clear), F.col("lang_pred")).otherwise(F.col(lang_col)))
+            .select(*docs.columns))

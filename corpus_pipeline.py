@@ -8,22 +8,20 @@ the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apilens.llm.exact_copies import drop_copies
-from apilens.llm.languages import UNDETERMINED, identify_languages, language_samples
+from apilens.llm.languages import settle_languages
 from apilens.llm.mixing import mix
 from apilens.llm.near_copies import drop_near_copies
 from apilens.llm.pieces import encode_pieces
-from apilens.llm.queries import MIX_POWERS, MIX_SHARE, mixing_margins, tokenizer
+from apilens.llm.queries import MIX_POWERS, MIX_SHARE, held_out, mixing_margins, tokenizer
 from apilens.llm.runtime import stored
 from apilens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a known language; those without any letters go, and a missing label is filled in."""
-    found = identify_languages(docs, language_samples(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents in a known language; noise goes, and missing or clearly wrong labels are replaced."""
+    return settle_languages(docs, held_out())
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
