@@ -11,10 +11,13 @@ from ..session import scratch_dir
 from ..sources.tables import read_table
 from .exact_copies import mark_copies
 from .importance import resample
+from .infilling import infilling, restored
 from .languages import identify_languages, language_samples
 from .mixing import mix, text_form
 from .near_copies import mark_near_copies
+from .periodic_runs import periodic_runs, spaced_words, text_key
 from .pieces import encode_pieces
+from .runtime import stored
 from .secrets import KINDS, scan_secrets
 from .token_counts import count_tokens
 from .token_files import read_token_files, tokens_before, write_token_files
@@ -118,3 +121,26 @@ def quality_resampling(spark: SparkSession, base: str) -> DataFrame:
     """Every document's likeness to documents labelled good, and whether the draw selects it."""
     good = read_table(spark, base, "labels").where("quality = 1")
     return resample(read_table(spark, base, "documents", ["doc_id", "text"]), good)
+
+
+def infilling_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for infilling and put back again, as digests."""
+    made = infilling(read_table(spark, base, "documents", ["doc_id", "text"]), columns=["doc_id"])
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words of every document: how many, the one that repeats most often, and digests of all and of the text without them."""
+    often = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("less"), r["start"], r["period"], r["length"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = stored(periodic_runs(docs).select(
+        "text_key", F.size("runs").cast("bigint").alias("n_runs"), F.array_min(often).alias("most"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")), "runs")
+    # Digests are taken before the join, so that no text has to move.
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.sha2(spaced_words(F.col("text")), 256).alias("whole"))
+    return rows.join(found, "text_key", "left").select(
+        "doc_id", F.coalesce("n_runs", F.lit(0).cast("bigint")).alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.lit(1000) * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.coalesce("runs_sha256", F.sha2(F.lit(""), 256)).alias("runs_sha256"),
+        F.coalesce("collapsed_sha256", "whole").alias("collapsed_sha256"))

@@ -27,7 +27,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data[:size] = np.frombuffer(texts.buffers()[2], np.uint8, size, int(edges[0]))
     edges -= edges[0]
     letter = np.zeros(size + 2, bool)
-    letter[1:-1] = data[:size] > 32
+    letter[1:-1] = (data[:size] != 32) & (data[:size] - np.uint8(9) > 4)  # 9 to 13 and 32 are white space
     first, last = letter[1:] & ~letter[:-1], letter[:-1] & ~letter[1:]
     inner = edges[1:-1]
     first[inner], last[inner] = letter[inner + 1], letter[inner]  # a text's edge ends a word too
