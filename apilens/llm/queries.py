@@ -19,6 +19,7 @@ from .periodic_runs import periodic_runs, spaced_words, text_key
 from .pieces import encode_pieces
 from .runtime import stored
 from .secrets import KINDS, scan_secrets
+from .shingle_join import shingle_components
 from .token_counts import count_tokens
 from .token_files import read_token_files, tokens_before, write_token_files
 from .vector_search import nearest_by_product
@@ -144,3 +145,8 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.floor(F.lit(1000) * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
         F.coalesce("runs_sha256", F.sha2(F.lit(""), 256)).alias("runs_sha256"),
         F.coalesce("collapsed_sha256", "whole").alias("collapsed_sha256"))
+
+
+def shingle_links(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, its different runs of five words and the component that it links to by them."""
+    return shingle_components(read_table(spark, base, "documents", ["doc_id", "text"]))
