@@ -1,35 +1,62 @@
-"""Which bus messages have been landed, kept as one bit per offset.
+"""Which bus messages have been counted, kept as ranges of offsets.
 
-A row covers 32,768 offsets of a bus partition.  Offsets may arrive late and
-in any order: only those whose own bit is set count as landed.
+A bus partition that is read in order has one range, which grows at its end.
+Messages that came too early or were left out make further ranges until the
+gaps between them are filled, so the table stays as small as the disorder is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEYS = ["msg_partition", "block"]
+RANGES = "msg_partition INT, first BIGINT, last BIGINT"
+#: Offsets are compared within blocks of this many, so that a busy partition spreads over the tasks.
+BLOCK = 1 << 15
 
 
-def landed_bits(messages: DataFrame) -> DataFrame:
-    """(msg_partition, block, bits) of the messages' offsets, combined within the tasks first."""
-    return (messages.groupBy("msg_partition", F.bitmap_bucket_number("msg_offset").alias("block"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset")).alias("bits")))
+def _block(offset):
+    return F.floor(F.col(offset) / BLOCK)
 
 
-def merge_bits(*parts: DataFrame) -> DataFrame:
-    """One row per (msg_partition, block) with the bits of all parts."""
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.groupBy(*KEYS).agg(F.bitmap_or_agg("bits").alias("bits"))
+def _touching(ranges: DataFrame, *keys: str) -> DataFrame:
+    """Ranges that overlap or follow on each other, as one."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (ranges.withColumn("new", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+            .withColumn("nth", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "nth").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("nth"))
+
 
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """(msg_partition, first, last): the ranges that the messages' offsets fill."""
+    offsets = messages.select("msg_partition", F.col("msg_offset").alias("first")).distinct()
+    blocks = _touching(offsets.withColumns({"last": F.col("first"), "block": _block("first")}), "msg_partition", "block")
+    return merge_ranges(blocks.drop("block"))
 
-def not_landed(messages: DataFrame, landed: DataFrame) -> DataFrame:
-    """The messages whose bit is not set in ``landed``."""
-    place = F.bitmap_bit_position("msg_offset")
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
-    return (messages.withColumn("block", F.bitmap_bucket_number("msg_offset")).join(landed, KEYS, "left")
-            .where(F.col("bits").isNull() | ~is_set).drop("block", "bits"))
+
+def merge_ranges(*parts: DataFrame) -> DataFrame:
+    """The ranges of all parts together."""
+    rows = parts[0].select("msg_partition", "first", "last")
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select("msg_partition", "first", "last"))
+    return _touching(rows, "msg_partition")
+
+
+def not_in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages whose offset lies in no range.
+
+    The longest range of each partition, one row, is compared directly, the
+    others through the blocks of offsets that they reach into.
+    """
+    longest = ranges.groupBy("msg_partition").agg(
+        F.max(F.struct((F.col("last") - F.col("first")).alias("length"), "first", "last")).alias("_longest"))
+    others = (ranges.join(F.broadcast(longest), "msg_partition").where("first != _longest.first")
+              .select(F.col("msg_partition").alias("_partition"), "first", "last",
+                      F.explode(F.sequence(_block("first"), _block("last"))).alias("_block")))
+    rest = (messages.join(F.broadcast(longest), "msg_partition", "left")
+            .where(F.col("_longest").isNull() | ~F.col("msg_offset").between(F.col("_longest.first"), F.col("_longest.last")))
+            .drop("_longest"))
+    inside = ((F.col("msg_partition") == F.col("_partition")) & (_block("msg_offset") == F.col("_block"))
+              & F.col("msg_offset").between(F.col("first"), F.col("last")))
+    return rest.join(others, inside, "left_anti")

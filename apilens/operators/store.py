@@ -146,6 +146,14 @@ def keep_max(stored: DataFrame, candidates: DataFrame, keys: Sequence[str] = ("k
             .groupBy(*keys).agg(F.max("value").cast("bigint").alias("value")))
 
 
+def changed_values(before: DataFrame, now: DataFrame) -> DataFrame:
+    """(key, field, value) of what differs between two tables of such rows: the new value, or null where there is none any more."""
+    sides = before.select("key", "field", F.col("value").alias("old"), F.lit(None).cast("bigint").alias("value")).unionByName(
+        now.select("key", "field", F.lit(None).cast("bigint").alias("old"), "value"))
+    return (sides.groupBy("key", "field").agg(F.max("old").alias("old"), F.max("value").alias("value"))
+            .where(~F.col("old").eqNullSafe(F.col("value"))).drop("old"))
+
+
 def scan_metric_keys(kv: DataFrame, prefix: str = ENDPOINT_METRIC_PREFIX) -> DataFrame:
     """Rows whose key starts with ``prefix`` (case-sensitive), copied unchanged.
 

@@ -1,7 +1,7 @@
 """Landing jobs: turn raw feeds into typed, day-partitioned tables, with rejects kept apart.
 
 ``land_platform_messages`` appends only offsets not landed yet, whatever order
-they arrive in: landed offsets are kept as one bit each.  Rows are written
+they arrive in: landed offsets are kept as ranges.  Rows are written
 partitioned by event day and by run, and the offsets are recorded only after
 the data is written.  A run that fails before that is retried with the same
 run id and replaces its own partitions, so nothing is landed twice.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import utc_day
 from ..operators import parse
-from ..operators.landed import landed_bits, merge_bits, not_landed
+from ..operators.landed import merge_ranges, not_in_ranges, offset_ranges
 from ..session import scratch_dir
 from ..sinks.tables import VersionedTable, path_exists, write_partitions
 from ..sources.tables import read_access_lines, read_messages
@@ -45,16 +45,16 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
     """Land new platform messages under ``out_root``; returns the paths it wrote.
 
     Layout: ``data/day=.../run=...`` (valid messages), ``quarantine/run=...``
-    (rejected messages with their raw value and reason) and ``progress`` (a
-    bit per landed offset, replaced atomically).
+    (rejected messages with their raw value and reason) and ``progress`` (the
+    ranges of landed offsets, replaced atomically).
     """
     progress = VersionedTable(spark, f"{out_root}/progress")
     current = progress.current_version()
     run = _run_id(current)
     msgs = parse.platform_messages(messages)
     before = [progress.read()] if current is not None else []
-    for bits in before:
-        msgs = not_landed(msgs, bits)
+    for ranges in before:
+        msgs = not_in_ranges(msgs, ranges)
     assessed = parse.assess_platform_logs(msgs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The distinct collapses repeated copies map-side first (however many
@@ -70,7 +70,7 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
         bad = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", "value", "msg_ts", "reject_reason"],
                                        accepted=False).distinct().withColumn("run", F.lit(run)))
         write_partitions(bad, f"{out_root}/quarantine", ["run"])
-        progress.write(merge_bits(landed_bits(assessed), *before))
+        progress.write(merge_ranges(offset_ranges(assessed), *before).coalesce(1))
     finally:
         assessed.unpersist()
     return {"data": f"{out_root}/data", "quarantine": f"{out_root}/quarantine", "progress": progress.root}

@@ -45,7 +45,7 @@ def stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_module_hits(spark: SparkSession, base: str) -> DataFrame:
-    return _platform(spark, base, "module-hits", requests=False).modules.read(spark)
+    return _platform(spark, base, "module-hits", requests=False).module_hits(spark)
 
 
 def stream_minute_counts(spark: SparkSession, base: str) -> DataFrame:

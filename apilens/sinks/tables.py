@@ -61,6 +61,15 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a finished folder its place; its parent folder is made."""
+    fs, source = _fs(spark, path)
+    _, target = _fs(spark, to)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"{path} could not be moved to {to}")
+
+
 class VersionedTable:
     """A Parquet table whose whole content is replaced atomically by each commit."""
 

@@ -37,6 +37,9 @@ class FolderHashStore(HashClient):
                                           "writer": self.path, "seq": self.seq}) + "\n")
         self.handle.flush()
 
+    def hdel_many(self, items: list[tuple[str, str]]) -> None:
+        self.hset_many([(key, field, None) for key, field in items])
+
     def close(self) -> None:
         self.handle.close()
 
@@ -49,4 +52,5 @@ class FolderHashStore(HashClient):
         """Current contents: one row per (key, field), the value of its latest write."""
         raw = spark.read.schema("key STRING, field STRING, value BIGINT, at BIGINT, writer STRING, seq BIGINT").json(root)
         return (raw.groupBy("key", "field")
-                .agg(F.max_by("value", F.struct("at", "seq", "writer")).alias("value")))
+                .agg(F.max_by(F.struct("value"), F.struct("at", "seq", "writer")).alias("latest"))
+                .select("key", "field", "latest.value").where("value is not null"))

@@ -4,6 +4,7 @@ import pytest
 
 from apilens.operators import filters, metrics, parse, store
 from apilens.operators.windows import minute_endpoint_counts
+from apilens.sinks.kv import hash_publisher
 from apilens.streaming import jobs
 from apilens.streaming.sources import line_stream, message_stream, text_line_stream
 from tests.hash_store import FolderHashStore
@@ -54,7 +55,7 @@ def test_stream_equals_batch_after_restarts_and_publishes(spark, tmp_dir):
         if part < 2:
             _land(msgs.where(f"msg_offset % 2 = {part}"), landing, 3)
         jobs.stream_platform_metrics(message_stream(spark, landing, max_files_per_trigger=2), out, f"{tmp_dir}/{checkpoint}", ONCE,
-                                     fold_every=2, hash_client_factory=FolderHashStore.factory(kv)).awaitTermination()
+                                     fold_every=2, publish=hash_publisher(FolderHashStore.factory(kv))).awaitTermination()
     kept = jobs.StreamStore(out)
     assert rows(kept.metric_rows(spark)) == rows(_metric_rows(msgs)) == rows(FolderHashStore.read(spark, kv))
     assert rows(kept.minute_counts(spark)) == rows(minute_endpoint_counts(filters.conform_platform_requests(parse.parse_platform_logs(msgs))))
@@ -90,7 +91,7 @@ def test_text_files_to_published_metrics(spark, tmp_dir):
     for text in ([line % (1, 7, 1)] * 2 + ["noise", ""], [line % (2, 8, 2)]):
         spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.mode("append").text(landing)
         jobs.socket_line_metrics(text_line_stream(spark, landing, 1), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", ONCE,
-                                 hash_client_factory=FolderHashStore.factory(kv)).awaitTermination()
+                                 publish=hash_publisher(FolderHashStore.factory(kv))).awaitTermination()
     day, endpoint = "2018-05-15", "GET/1.1/a/{id}"
     assert rows(FolderHashStore.read(spark, kv)) == [
         (f"api_log_filter_times_{day}", endpoint, 3), (f"api_log_filter_times_perminute_{day}", endpoint, 3),
