@@ -23,7 +23,7 @@ from .word_hashes import mixed, runs_of_words, word_hashes
 _U = np.uint64
 #: Counters that say how common a shingle is, and those that travel together; each counts the shingles of one hash range.
 COUNTERS, COUNTER_BLOCK = 1 << 18, 1 << 12
-#: Bits that tell how much two sets differ at least.
+#: Bits that tell how much two sets differ at least: so many for a small set, and two or more for each shingle of a large one.
 PARITY_BITS = 1024
 #: Bits that tell which texts to read again.
 WANTED_BITS = 1 << 26
@@ -46,14 +46,28 @@ def set_keys(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [hashlib.md5(shingles[end - n:end]).digest() if n else None for end, n in zip(ends, counts)]
 
 
-def parities(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def parities(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
     """For each set, whether an even or odd number of its shingles falls to each bit.
 
-    Two sets differ in at least as many shingles as their rows differ in bits.
+    Two sets differ in at least as many shingles as their bits differ.  Widths
+    are powers of two, so that a wide one can be folded to a narrower one.
     """
-    place = np.repeat(np.arange(len(counts)), counts) * PARITY_BITS + (mixed(shingles) % _U(PARITY_BITS)).astype(np.int64)
-    odd = np.bincount(place, minlength=len(counts) * PARITY_BITS).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(-1, PARITY_BITS), axis=1)
+    widths = np.maximum(PARITY_BITS, 2 << np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64))
+    ends = np.cumsum(widths)
+    place = np.repeat(ends - widths, counts) + (mixed(shingles) & np.repeat(widths - 1, counts).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(place, minlength=int(widths.sum())) & 1).astype(bool)).tobytes()
+    return [odd[(end - width) // 8:end // 8] for end, width in zip(ends, widths)]
+
+
+def differing_bits(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """In how many bits the parities of each pair differ."""
+    widths, out = np.array([[len(x), len(y)] for x, y in zip(a, b)]).reshape(-1, 2), np.zeros(len(a), np.int64)
+    for pair in np.unique(widths, axis=0):
+        rows, width = np.flatnonzero((widths == pair).all(axis=1)), int(pair.min())
+        sides = [np.bitwise_xor.reduce(np.frombuffer(b"".join(side[i] for i in rows), np.uint64).reshape(len(rows), -1, width // 8), axis=1)
+                 for side in (a, b)]
+        out[rows] = np.bitwise_count(sides[0] ^ sides[1]).sum(axis=1)
+    return out
 
 
 def lowered(text: Column) -> Column:
@@ -112,7 +126,7 @@ def signed_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
                          for a, b, n in zip(edges, edges[1:], sizes)]
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(row, len(part)) for c in batch.columns[:2]), pa.array(set_keys(shingles, sizes), pa.binary()), pa.array(sizes),
-                     pa.array(group, pa.int64()), pa.array([p.tobytes() for p in parities(shingles, sizes)], pa.binary()),
+                     pa.array(group, pa.int64()), pa.array(parities(shingles, sizes), pa.binary()),
                      pa.ListArray.from_arrays(edges, pa.array(first.view(np.int64)))],
                     names=["id", "text_hash", "set_key", "size", "group_id", "parity", "first_shingles"])
 
@@ -146,8 +160,7 @@ def closest(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"{s}_parity").to_pylist()), np.uint64).reshape(batch.num_rows, -1) for s in "ab")
-            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            apart = differing_bits(*(batch.column(f"{s}_parity").to_pylist() for s in "ab"))
             both = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
             near = pa.array(apart <= both - 2 * -(-percent * both // (100 + percent)))
             yield pa.RecordBatch.from_arrays([batch.column("a_set_key"), batch.column("b_set_key"), pa.array(apart)],
