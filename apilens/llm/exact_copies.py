@@ -16,6 +16,18 @@ def one_spaced(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), runs, " ")
 
 
+def spacing(text: Column) -> Column:
+    """The white space of a text, with a letter for each word between."""
+    return F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "w")
+
+
+def respaced(even: Column, spaces: Column) -> Column:
+    """The text that was made ``one_spaced``, from what is left of it and its ``spacing``."""
+    words, runs = F.split(F.trim(even), " ", -1), F.split(spaces, "w", -1)
+    rest = F.zip_with(words, F.slice(runs, F.lit(2), F.size(words)), lambda word, run: F.concat(word, run))
+    return F.when(F.trim(even) == "", spaces).otherwise(F.concat(runs[0], F.array_join(rest, "")))
+
+
 def sha256_bytes(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -76,8 +88,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     others = [c for c in docs.columns if c != text_col]
     text, even = F.col(text_col), one_spaced(F.col(text_col))
-    # The text as it was is kept apart only where it differs from the compared one.
-    row = F.struct(*others, text.eqNullSafe(even).alias("_same"), F.when(text != even, text).alias("_as_was"))
+    # Where a text differs from the compared one, its white space is enough to tell how.
+    row = F.struct(*others, text.eqNullSafe(even).alias("_same"), F.when(text != even, spacing(text)).alias("_spaces"))
     place = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"))
     rows = docs.select(even.alias("_text"), row.alias("_row"), place.alias("_place"),
                        (F.spark_partition_id() % F.lit(salts)).alias("_salt"))
@@ -87,4 +99,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     salted = first(rows.withColumn("_digest", sha256_bytes(F.col("_text"))), "_digest", "_salt", "_text")
     kept = first(salted, "_digest", "_text").select("_row.*", "_text")
-    return kept.withColumn(text_col, F.when(F.col("_same"), F.col("_text")).otherwise(F.col("_as_was"))).select(*docs.columns)
+    return kept.withColumn(text_col, F.when(F.col("_same"), F.col("_text")).when(
+        F.col("_spaces").isNotNull(), respaced(F.col("_text"), F.col("_spaces")))).select(*docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from .runtime import byte_slices, ragged, ship_library, stored
+from .runtime import byte_slices, held, ragged, ship_library, stored
 
 UNDETERMINED = "und"
 #: Letters told apart; 0 stands for all that is no letter, the last one for all other letters.
@@ -92,7 +92,11 @@ class CrossParser:
         first = np.cumsum([0] + [len(t) for t in tables])[:-1]
         # States of all languages in one table, as offsets of their rows.
         self.start = (first * SYMBOLS).astype(np.int32)[:, None]
-        self.next = np.concatenate([(t + f) * SYMBOLS for t, f in zip(tables, first)]).astype(np.int32).reshape(-1)
+        self.next = np.concatenate(tables)
+        for begin, end in zip(first, [*first[1:], len(self.next)]):
+            self.next[begin:end] += begin
+        self.next *= SYMBOLS
+        self.next = self.next.reshape(-1)
         self.bits = np.log2([max(2, len(t)) for t in texts])[:, None]
 
     def phrases(self, texts: pa.Array) -> np.ndarray:
@@ -130,9 +134,6 @@ class CrossParser:
                 pa.array(np.take_along_axis(phrases, order[:1], 0)[0].astype(float)))
 
 
-_parsers: dict[str, CrossParser] = {}
-
-
 def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str = "text",
                        columns: Sequence[str] | None = None) -> DataFrame:
     """``docs`` (or its ``columns``) with lang_pred, score and phrases for each whole text.
@@ -151,26 +152,26 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text_col: str =
     schema = StructType([*docs.select(*kept).schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                          StructField("phrases", DoubleType())])
 
+    own = text_col in kept  # then the text need not be sent twice
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if samples and key not in _parsers:
-            _parsers.clear()
-            _parsers[key] = CrossParser(samples)
+        parser = held(("languages", key), lambda: CrossParser(samples)) if samples else None
         for batch in batches:
-            for row, texts in byte_slices(batch.column(batch.num_columns - 1), 4_000_000):
+            for row, texts in byte_slices(batch.column(kept.index(text_col) if own else len(kept)), 4_000_000):
                 lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
-                if samples:
-                    lang, score, phrases = _parsers[key].best(pc.fill_null(texts, ""))
+                if parser:
+                    lang, score, phrases = parser.best(pc.fill_null(texts, ""))
                     lang = pc.if_else(lettered, lang, UNDETERMINED)
                     score, phrases = pc.if_else(lettered, score, 0.0), pc.if_else(lettered, phrases, 0.0)
                 else:
                     lang, score, phrases = pa.array([UNDETERMINED] * len(texts)), *[pa.array([0.0] * len(texts))] * 2
-                yield pa.RecordBatch.from_arrays([*(c.slice(row, len(texts)) for c in batch.columns[:-1]), lang, score, phrases],
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, len(texts)) for c in batch.columns[:len(kept)]), lang, score, phrases],
                                                  names=schema.names)
 
-    return docs.select(*kept, F.col(text_col).alias("_text_to_parse")).mapInArrow(identify, schema)
+    return docs.select(*kept, *([] if own else [F.col(text_col).alias("_text_to_parse")])).mapInArrow(identify, schema)
 
 
-#: Characters of sample that a language needs to be judged by; a text may need so many times the phrases usual in its language.
+#: Characters of sample that a language needs before its labels are doubted; a text may need so many times the phrases usual in its language.
 ENOUGH, FOREIGN = 5000, 2.0
 #: A label is wrong where the best language saves this share of any other's phrases, and so many phrases.
 CLEAR, CLEAR_PHRASES = 0.2, 5
@@ -182,21 +183,24 @@ def settle_languages(docs: DataFrame, held_out: Column, lang_col: str = "lang",
     """``docs`` in a known language, with missing and clearly wrong labels replaced by the language that the text is in.
 
     Languages are learned from the labelled documents that are not
-    ``held_out``; those that are tell how many phrases a character usually
-    takes.  Texts without a letter go, and so do those that need far more
-    phrases than usual in their best language: noise, and languages without a
-    sample.  Documents labelled with a language of too little sample stay.
+    ``held_out``, from as much text as there is; those that are tell how many
+    phrases a character usually takes.  Texts without a letter go, and so do
+    those that need far more phrases than usual in their best language: noise,
+    and languages without a sample.  Where nothing tells what is usual, texts
+    stay.  So do documents labelled with a language of little sample, with their labels;
+    an unlabelled text gets a language if any is known.
     """
-    samples = {k: v for k, v in language_samples(docs.where(~held_out), lang_col, text_col).items() if len(v) >= ENOUGH}
-    judged = F.col(lang_col).isNull() | F.col(lang_col).isin([*samples])
+    samples = language_samples(docs.where(~held_out), lang_col, text_col)
+    judged = F.col(lang_col).isNull() | F.col(lang_col).isin([k for k, v in samples.items() if len(v) >= ENOUGH])
     found = stored(identify_languages(docs, samples, text_col), "languages")
     usual = stored(found.where(held_out & (F.col(lang_col) == F.col("lang_pred"))).groupBy("lang_pred")
                    .agg(F.percentile_approx(F.col("phrases") / F.length(text_col), 0.5).alias("usual")), "usual-phrases")
     most = F.lit(FOREIGN) * F.col("usual") * F.length(text_col) + SLACK
     clear = (F.col("score") >= CLEAR) & (F.col("phrases") * F.col("score") >= CLEAR_PHRASES * (1 - F.col("score")))
-    lettered = F.regexp_like(text_col, F.lit(r"\p{L}")) & (~judged | (F.col("lang_pred") != UNDETERMINED))
+    lettered = F.regexp_like(text_col, F.lit(r"\p{L}"))
+    known = F.nullif("lang_pred", F.lit(UNDETERMINED))
     # One row per language.
     return (found.where(lettered).join(F.broadcast(usual), "lang_pred", "left")
             .where(~judged | F.col("usual").isNull() | (F.col("phrases") <= most))
-            .withColumn(lang_col, F.when(F.col(lang_col).isNull() | (judged & clear), F.col("lang_pred")).otherwise(F.col(lang_col)))
+            .withColumn(lang_col, F.when(F.col(lang_col).isNull() | (judged & clear), known).otherwise(F.col(lang_col)))
             .select(*docs.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .runtime import byte_slices, ship_library, stored
+from .runtime import byte_slices, hold_nothing, ship_library, stored
 from .word_hashes import mixed, runs_of_words, word_hashes
 
 _U = np.uint64
@@ -245,6 +245,7 @@ def near_copy_links(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     keyed = texts.select("id", "text", F.unhex(F.md5("text")).alias("text_key"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold_nothing()
         for batch in batches:
             for row, part in byte_slices(batch.column("text"), 4_000_000):
                 marks = signatures(*regions(part, words))

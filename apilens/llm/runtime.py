@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +45,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_held: dict[tuple, object] = {}
+
+
+def held(key: tuple, make: Callable[[], object]) -> object:
+    """A large object that Python workers keep between tasks; they keep one at a time, whichever operator asked last."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
+def hold_nothing() -> None:
+    """Free what earlier operators left in this worker."""
+    _held.clear()
+
+
 def byte_slices(texts: pa.Array, max_bytes: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text array into consecutive slices of about ``max_bytes``, each with its first row.
 

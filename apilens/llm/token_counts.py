@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, id_col
     key = ("lengths", hashlib.sha256(definition.encode()).hexdigest())
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = kept_store(key, lambda: library_store(definition, bare_start=True))
+        store = kept_store(key, lambda: library_store(definition))
         for batch in batches:
             texts = batch.column("_text")
             counts = [store.token_counts(part) for _, part in byte_slices(texts)]

@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = kept_store(key, lambda: library_store(definition, bare_start=False))
+        store = kept_store(key, lambda: library_store(definition))
         part = TaskContext.get().partitionId()
         system, path = _file_system(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.records"

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from .runtime import ragged
+from .runtime import held, ragged
 
 #: White space in Unicode, and the separators U+001C to U+001F that some tools count as such.
 SPACES = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -104,15 +104,9 @@ class WordStore:
         return self.ids[ragged(self.starts[codes], lengths)], total[ends] - total[ends - words]
 
 
-_stores: dict[tuple, WordStore] = {}
-
-
 def kept_store(key: tuple, make: Callable[[], WordStore]) -> WordStore:
     """The worker's store for ``key``, kept from task to task."""
-    if key not in _stores:
-        _stores.clear()
-        _stores[key] = make()
-    return _stores[key]
+    return held(key, make)
 
 
 def byte_letters() -> list[str]:
@@ -126,9 +120,11 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-def library_store(definition: str, bare_start: bool) -> WordStore:
+def library_store(definition: str) -> WordStore:
     """A store over a byte-level ``tokenizers`` definition (the text of its JSON file).
 
+    Whether its clean-up lowers letters, and drops the space before a word, is tried out.
+
     A plain word of Latin letters, with or without one full stop or comma
     after it, skips the library's text clean-up, which leaves it as it is,
     and goes straight to its merge model.
@@ -137,6 +133,11 @@ def library_store(definition: str, bare_start: bool) -> WordStore:
 
     tokenizer = Tokenizer.from_str(definition)
     merge, letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
+
+    def same(a: str, b: str) -> bool:
+        return tokenizer.encode(a, add_special_tokens=False).ids == tokenizer.encode(b, add_special_tokens=False).ids
+
+    bare_start, lowers = not same(" a", "a"), same("A", "a")
     plain = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
     marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",", "")}
 
@@ -145,7 +146,8 @@ def library_store(definition: str, bare_start: bool) -> WordStore:
         others: list[int] = []
         for i, word in enumerate(words):
             if m := plain(word):
-                core = m[1] if bare_start else m[1].strip().lower()
+                core = m[1] if bare_start else m[1].strip()
+                core = core.lower() if lowers else core
                 found.append([t.id for t in merge(core.encode().decode("latin-1").translate(letters))] + marks[m[2]])
             else:
                 others.append(i)
