@@ -154,6 +154,27 @@ def changed_values(before: DataFrame, now: DataFrame) -> DataFrame:
             .where(~F.col("old").eqNullSafe(F.col("value"))).drop("old"))
 
 
+def store_corrections(kv: DataFrame, recount: DataFrame) -> DataFrame:
+    """What to do with each field of a metric store to bring it in line with a recount: (key, field, change, value).
+
+    ``change`` is ``set`` where the recount has a number that the store doesn't
+    hold, ``deleted`` where only the store has the field, and ``kept``
+    otherwise; ``value`` is the text held afterwards.  Only metrics of days that the recount
+    has are deleted: the messages of other days may be gone.
+    """
+    days = recount.select(metric_day().alias("_day")).distinct().withColumn("_recounted_day", F.lit(True))  # one row per day
+    number = F.when(F.col("held").rlike(r"\A-?[0-9]+\z"), F.col("held").try_cast("bigint"))
+    rows = (kv.select("key", "field", F.col("value").alias("held"), F.lit(None).cast("bigint").alias("counted"))
+            .unionByName(recount.select("key", "field", F.lit(None).cast("string").alias("held"), F.col("value").alias("counted")))
+            .groupBy("key", "field").agg(F.max("held").alias("held"), F.max("counted").alias("counted"))
+            .withColumn("_day", metric_day()).join(F.broadcast(days), "_day", "left"))
+    change = (F.when(F.col("counted").isNotNull(), F.when(number.eqNullSafe(F.col("counted")), "kept").otherwise("set"))
+              .when(F.col("_recounted_day"), "deleted").otherwise("kept"))
+    return rows.withColumn("change", change).select(
+        "key", "field", "change", F.when(F.col("change") == "set", F.col("counted").cast("string"))
+        .when(F.col("change") == "kept", F.col("held")).alias("value"))
+
+
 def scan_metric_keys(kv: DataFrame, prefix: str = ENDPOINT_METRIC_PREFIX) -> DataFrame:
     """Rows whose key starts with ``prefix`` (case-sensitive), copied unchanged.
 

@@ -43,6 +43,8 @@ JOBS = {
     "backfill_daily_metrics": store.backfill_daily_metrics_job,
     "merge_report": exports.merge_report_job,
     "export_metrics_to_report": exports.export_metrics_job,
+    "publish_metric_hashes": exports.publish_metric_hashes_job,
+    "sync_metric_store": exports.sync_metric_store_job,
     "upsert_report_jdbc": exports.upsert_report_jdbc_job,
     # use of the API
     "daily_failure_report": usage.daily_failure_report,
@@ -65,4 +67,7 @@ JOBS = {
     "stream_module_hits": streams.stream_module_hits,
     "stream_minute_counts": streams.stream_minute_counts,
     "stream_daily_peak": streams.stream_daily_peak,
+    "stream_final_minute_counts": streams.stream_final_minute_counts,
+    "stream_closed_day_peaks": streams.stream_closed_day_peaks,
+    "publish_bus_access_lines": streams.publish_bus_access_lines,
 }

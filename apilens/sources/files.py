@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOG_FILE_PREFIX = "api-access.log."
@@ -39,15 +39,25 @@ def scan_log_files(lines: DataFrame, days: Iterable[str] | None = None) -> DataF
 
 
 def read_log_files(spark: SparkSession, root: str, days: Iterable[str] | None = None,
-                   pattern: str = "*/" + LOG_FILE_PREFIX + "*") -> DataFrame:
-    """Lines of raw text log files under ``root`` as (file_name, value).
+                   pattern: str = "*/" + LOG_FILE_PREFIX + "{day}", numbered: bool = False) -> DataFrame:
+    """Lines of raw text log files under ``root`` as (file_name, value), or ``numbered`` as (file_name, line_no, value).
 
-    With ``days`` the path globs name exactly the files of those days, so
-    other files are never listed or opened.  Text files carry no line numbers;
-    use a landed line table when positions matter.
+    ``pattern`` says where the files of a ``{day}`` lie.  With ``days`` it names
+    exactly those files, so others are never listed or opened.
+
+    A large file is read in splits by several tasks.  Line numbers come
+    from the lines of a split and the counts of those before it, so they
+    are the same whatever the size of the splits.
     """
-    if days is None:
-        paths = [f"{root.rstrip('/')}/{pattern}"]
-    else:
-        paths = [f"{root.rstrip('/')}/*/{LOG_FILE_PREFIX}{d}" for d in days]
-    return spark.read.text(paths).select(F.input_file_name().alias("file_name"), "value")
+    paths = [f"{root.rstrip('/')}/{pattern.replace('{day}', day)}" for day in (["*"] if days is None else days)]
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), "value",
+                                          F.col("_metadata.file_block_start").alias("_split"))
+    if not numbered:
+        return lines.drop("_split")
+    lines = lines.withColumn("_at", F.monotonically_increasing_id())  # counts up within a split
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_name", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select("file_name", "_split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")))
+    # One row per split.
+    return (lines.join(F.broadcast(splits), ["file_name", "_split"])
+            .select("file_name", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), "value"))

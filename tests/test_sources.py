@@ -45,6 +45,25 @@ def test_log_files_chosen_by_name_suffix(spark, tmp_dir):
     assert rows(scan_log_files(table, ["2024-03-05"]), "value") == [("x",)]
 
 
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_dir):
+    # Made-up files: one of many splits, one short, one empty.
+    texts = {"a": [f"line {i % 7} {'x' * (i % 50)}" for i in range(3000)], "b": ["one", "", "one"], "c": []}
+    os.makedirs(os.path.join(tmp_dir, "h1"))
+    for name, lines in texts.items():
+        with open(os.path.join(tmp_dir, "h1", f"api-access.log.{name}"), "w") as f:
+            f.writelines(line + "\n" for line in lines)
+    expected = sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("4096", "10007", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = read_log_files(spark, tmp_dir, numbered=True)
+            assert sorted((r.file_name[-1], r.line_no, r.value) for r in got.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.file_name[-1] for r in read_log_files(spark, tmp_dir, ["b"], "h1/api-access.log.{day}", numbered=True).collect()} == {"b"}
+
+
 def test_text_landing_stream(spark, tmp_dir):
     landing, out, ckpt = (os.path.join(tmp_dir, d) for d in ("landing", "out", "ckpt"))
     os.makedirs(landing)
