@@ -6,7 +6,7 @@ import pytest
 
 from apilens.operators.landed import merge_ranges, not_in_ranges, offset_ranges
 from apilens.operators.store import store_corrections
-from apilens.plans.exports import sync_metric_store
+from apilens.plans.exports import merge_report_table, read_report, sync_metric_store
 from apilens.sinks.commits import SlicedTables
 from apilens.sinks.kv import HashTable
 from apilens.streaming import jobs
@@ -50,6 +50,19 @@ def test_counted_offsets_are_a_few_ranges(spark):
     assert rows(merge_ranges(seen, offset_ranges(late))) == [(0, 0, 69_999), (1, 0, 69_999)]
 
 
+def test_a_merge_rewrites_only_days_with_incoming_metrics(spark, tmp_dir):
+    report = SlicedTables(spark, tmp_dir)
+    metrics = "day STRING, endpoint STRING, calls BIGINT, total_use_time BIGINT, peak_per_minute BIGINT"
+    merge_report_table(report, spark.createDataFrame([("d1", "/a", 1, 1, 1), ("d2", "/a", 2, 2, 2)], metrics))
+    before = report.state()["tables"]["report"]
+    reader = read_report(report)
+    assert merge_report_table(report, spark.createDataFrame([("d2", "/a", 5, None, 3), ("d2", "/b", 1, 1, 1)], metrics)) == ["d2"]
+    after = report.state()["tables"]["report"]
+    assert after["d1"] == before["d1"] and after["d2"] != before["d2"]
+    assert rows(read_report(report)) == [("d1", "/a", 1, 1, 1), ("d2", "/a", 5, 2, 3), ("d2", "/b", 1, 1, 1)]
+    assert rows(reader) == [("d1", "/a", 1, 1, 1), ("d2", "/a", 2, 2, 2)]  # one that began before the merge
+
+
 @pytest.mark.parametrize("step", ["write", "commit", "publish"])
 def test_a_crash_at_any_step_counts_nothing_twice(spark, tmp_dir, monkeypatch, step):
     # Made-up messages; the job that goes on has a new checkpoint.
