@@ -53,7 +53,7 @@ def word_models(docs: DataFrame, target_col: str, text_col: str = "text") -> np.
 
 
 def importance_weights(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, log_weight): the mean log ratio of a text's words and word pairs; an empty text has 0."""
+    """(id, log_weight): the log ratio of the text's chances under both models, summed over its words and word pairs; an empty text has 0."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,22 +62,21 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray, id_col: str = "doc_i
                 owner = np.repeat(np.arange(len(counts)), counts)
                 total = np.bincount(owner, ratios[buckets], len(counts))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(texts)),
-                                                  pa.array(total / np.maximum(counts, 1))], ["id", "log_weight"])
+                                                  pa.array(total.astype(float))], ["id", "log_weight"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
             .mapInArrow(weigh, f"id {kind}, log_weight double").withColumnRenamed("id", id_col))
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, sharpness: float = 50.0, seed: int = 7,
+def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, seed: int = 7,
              id_col: str = "doc_id", text_col: str = "text", target_limit: int = 20_000) -> DataFrame:
     """Draw ``share`` of the documents, those like the target more likely: (id, log_weight, rank, selected).
 
     ``target_ids`` (a column named like ``id_col``) names documents of the wanted
     kind; the target model learns from ``target_limit`` of them, chosen by
-    hash, the other model from all documents.  Each log weight, times
-    ``sharpness`` so that length alone decides nothing, gets Gumbel noise, and
-    the highest are selected: a draw without replacement.  The noise comes
+    hash, the other model from all documents.  Each log weight gets Gumbel
+    noise, and the highest are selected: a draw without replacement.  The noise comes
     from a hash of id, weight and seed, so a repeated run draws the same.
 
     A null text counts as empty and has weight 0.  Repeated rows share their
@@ -90,7 +89,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, sharpne
     marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(target), "_id", "left")
     weighed = importance_weights(docs, word_models(marked, "_target", "_text"), id_col, text_col)
     even = (F.pmod(F.xxhash64(id_col, "log_weight", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = ranked(weighed.withColumn("_key", F.col("log_weight") * sharpness - F.log(-F.log(even))),
+    drawn = ranked(weighed.withColumn("_key", F.col("log_weight") - F.log(-F.log(even))),
                    F.col("_key").desc(), F.col(id_col))
     total = drawn.count()
     return drawn.drop("_key").withColumn("selected", F.col("rank") <= F.lit(round(share * total)))

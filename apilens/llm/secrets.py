@@ -7,7 +7,7 @@ built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .runtime import stored
@@ -21,51 +21,51 @@ KINDS = (
 LIVE = "live"
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """Matches in order as (gap, match, secret): characters since the match before, characters of this one, its secret.
+def _matches(text: Column, kind: int) -> Column:
+    """Matches of a kind in order, as (kind, gap, match, secret, digest): characters since the match before, of this one and of its secret.
 
-    Null where nothing matches, which a single pass over the text finds out.
+    Empty where nothing matches, which a single pass over the text finds out.
+    Secrets leave the text only as their SHA-256.
     """
+    _, pattern, group, _ = KINDS[kind]
+    # The part after the last match has no match of its own.
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("secret"))
-    return F.when(F.regexp_like(text, F.lit(pattern)),
-                  F.transform(parts, lambda p: F.struct(F.length(p["gap"]).alias("gap"),
-                                                        F.length(p["match"]).alias("match"),
-                                                        p["secret"].alias("secret"))))
-
-
-def _spans(matches: Column, kind: int, least: int) -> Column:
-    """(start, kind, end, secret_start, secret) of the matches whose secret is long enough, in code points."""
-
-    def span(match: Column, i: Column) -> Column:
-        end = F.aggregate(F.slice(matches, 1, i + 1), F.lit(0), lambda a, m: a + m["gap"] + m["match"])
-        return F.struct((end - match["match"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        (end - F.length(match["secret"])).alias("secret_start"), match["secret"].alias("secret"))
-
-    # The part after the last match has no match of its own.
-    long_enough = F.filter(F.transform(matches, span), lambda s: F.length(s["secret"]) >= F.lit(least))
-    return F.coalesce(F.transform(long_enough, lambda s: s.withField("secret", F.sha2(s["secret"], 256))),
-                      F.array().cast(SPANS))
+    found = F.transform(F.filter(parts, lambda p: p["match"].isNotNull()), lambda p: F.struct(
+        F.lit(kind).alias("kind"), F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("match"),
+        F.length(p["secret"]).alias("secret"), F.sha2(p["secret"], 256).alias("digest")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(MATCHES))
 
 
+MATCHES = "array<struct<kind:int,gap:int,match:int,secret:int,digest:string>>"
 SPANS = "array<struct<start:int,kind:int,end:int,secret_start:int,secret:string>>"
 
 
 def secret_spans(docs: DataFrame, owner_col: str, repository_col: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: (id, owner, repository, digest, spans), spans ordered by start, then kind.
+    """One row per row of ``docs``: (row, id, owner, repository, digest, spans), spans ordered by start, then kind.
 
     ``secret`` holds the SHA-256 of the secret, so that no credential leaves the text.
     ``digest`` is that of the whole text, null where it holds no secret.
+    A match's place is the running sum of the lengths before it, so a text of very many matches takes one pass.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-                        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
-                        F.md5(text).alias("digest"), *(_matches(text, pattern, group).alias(kind) for kind, pattern, group, _ in KINDS))
-    spans = [_spans(F.col(kind), k, least) for k, (kind, _, _, least) in enumerate(KINDS)]
-    return (found.select("id", "owner", "repository", "digest", F.array_sort(F.concat(*spans)).alias("spans"))
-            .withColumn("digest", F.when(F.size("spans") > 0, F.col("digest"))))
+    found = stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
+        F.md5(text).alias("digest"), F.concat(*(_matches(text, k) for k in range(len(KINDS)))).alias("matches")), "secret-matches")
+    so_far = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    least = F.element_at(F.array(*(F.lit(n) for *_, n in KINDS)), F.col("kind") + 1)
+    spans = (found.select("row", F.posexplode("matches").alias("nth", "m")).select("row", "nth", "m.*")
+             .withColumn("end", F.sum(F.col("gap") + F.col("match")).over(so_far).cast("int")).where(F.col("secret") >= least)
+             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+                 (F.col("end") - F.col("match")).alias("start"), "kind", "end", (F.col("end") - F.col("secret")).alias("secret_start"),
+                 F.col("digest").alias("secret")))).alias("spans")))
+    return (found.drop("matches").join(spans, "row", "left")
+            .withColumn("digest", F.when(F.col("spans").isNotNull(), F.col("digest")))
+            .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
 
 
 def secret_ownership(spans: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def secret_ownership(spans: DataFrame) -> DataFrame:
 
     Equal texts count once, for the first of their owners and repositories.
     Counting goes by (secret, text), (secret, owner, repository), then
-    (secret, owner), then secret, each combined within the tasks first, so a
-    secret found in most of the corpus never gathers in one task.
+    (secret, owner), then secret, each combined within the tasks first, so the
+    uses of a secret found in most of the corpus are counted in many tasks.
     """
     return (spans.select("digest", F.struct("owner", "repository").alias("place"), F.explode("spans.secret").alias("secret"))
             .groupBy("secret", "digest").agg(F.min("place").alias("place"))
@@ -97,10 +97,10 @@ def scan_secrets(docs: DataFrame, owner_col: str, repository_col: str, id_col: s
     owner or repository.  Repeated rows and null ids keep their rows; an
     empty table gives an empty result; other columns are not read.
     """
-    found = stored(secret_spans(docs, owner_col, repository_col, id_col, text_col)
-                   .withColumn("row", F.monotonically_increasing_id()), "secret-spans")
-    owned = secret_ownership(found).where(
-        (F.col("owners") < F.lit(example_owners)) & (F.col("repositories") < F.lit(example_repositories))).select("secret")
+    found = stored(secret_spans(docs, owner_col, repository_col, id_col, text_col), "secret-spans")
+    # Stored, so that the join below has no aggregate beside it and Spark can split the uses of one secret.
+    owned = stored(secret_ownership(found).where(
+        (F.col("owners") < F.lit(example_owners)) & (F.col("repositories") < F.lit(example_repositories))).select("secret"), "owned-secrets")
     each = found.select("row", F.explode("spans").alias("s")).select(
         "row", "s.secret", F.struct(F.col("s.secret_start").alias("start"), F.lit(len(KINDS)).alias("kind"),
                                     F.col("s.end").alias("end")).alias("span"))

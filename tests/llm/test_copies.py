@@ -32,6 +32,14 @@ def test_exact_copies_ignore_runs_of_white_space(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({k for k, _ in expected_groups(rows).values()})
 
 
+def test_texts_that_stay_keep_their_white_space(spark):
+    texts = ["a b", " a\n\nb ", "\t", "  ", "w ww\r\nw  w", "a", "\na", "", None, "é \x0b\x0c語"]
+    docs = spark.createDataFrame([(i, f"{i} {t}" if t and i % 2 else t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    before = {r.doc_id: r.text for r in docs.collect()}
+    left = drop_copies(docs).collect()
+    assert len(left) >= 8 and all(before[r.doc_id] == r.text for r in left)
+
+
 def test_repeated_rows_and_null_ids_leave_one_row(spark):
     docs = spark.createDataFrame([(1, "a", None)] * 3 + [(None, "b", None)] * 2 + [(None, "a", None)], SCHEMA)
     assert sorted((r["text"], r["doc_id"]) for r in drop_copies(docs).collect()) == [("a", 1), ("b", None)]

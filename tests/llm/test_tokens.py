@@ -44,6 +44,18 @@ def test_record_files_round_trip(docs, tmp_dir):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counts_and_ids_take_either_tokenizer(spark, tmp_dir, name):
+    from tokenizers import Tokenizer
+    library, texts = Tokenizer.from_file(f"{FILES}/{name}"), [t for t in TEXTS if t] + ["Hello there, World", "A Über. B", "Word"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    expected = {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+    counts = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, f"{FILES}/{name}").collect()}
+    assert counts == {i: len(ids) for i, ids in expected.items()}
+    read = read_token_files(write_token_files(docs, f"{FILES}/{name}", tmp_dir, end_id=1, files=2), tmp_dir)
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in read.collect()} == {i: [*ids, 1] for i, ids in expected.items()}
+
+
 def test_damaged_record_is_noticed():
     units, lengths = np.arange(300, dtype=np.uint16), np.array([1, 199, 100])
     out = records.frame(units, lengths)
