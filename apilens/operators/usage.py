@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clock import MICROS_PER_HOUR
+from ..functions.clock import MICROS_PER_HOUR, minute_index
 from ..functions.endpoints import template_endpoint
 from ..functions.jsonnum import whole_sum
 from ..sinks.tables import stored
@@ -68,6 +68,49 @@ def traffic_shift(requests: DataFrame, days: int = 7) -> DataFrame:
             .select("window_start", "endpoint", "calls", "usual_calls", (F.col("calls") - F.col("usual_calls")).alias("change")))
 
 
+def retry_impact(requests: DataFrame) -> DataFrame:
+    """What producer retries add to the daily metrics, per (day, endpoint) with at least one retry.
+
+    Requests have ``day, endpoint, request_ts, use_time`` and ``request``, which
+    is equal where one request was sent several times.  The copies of a request are
+    combined first, so one that is sent over and over moves as one row per task.
+    """
+    one_each = (requests.groupBy("day", "endpoint", minute_index("request_ts").alias("minute"), "request")
+                .agg(F.count(F.lit(1)).alias("calls"), whole_sum("use_time").alias("total"), F.min("use_time").alias("once")))
+    minutes = one_each.groupBy("day", "endpoint", "minute").agg(
+        F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("requests"), whole_sum("total").alias("total"), whole_sum("once").alias("once"))
+    return (minutes.groupBy("day", "endpoint")
+            .agg(F.sum("calls").alias("calls"), (F.sum("calls") - F.sum("requests")).alias("retries"),
+                 whole_sum("total").alias("total_use_time"), whole_sum("once").alias("true_use_time"),
+                 F.max("calls").alias("peak_per_minute"), F.max("requests").alias("true_peak_per_minute"))
+            .where("retries > 0"))
+
+
+def recovery_times(requests: DataFrame) -> DataFrame:
+    """Each spell of failed calls per endpoint template, from its first failure to the next successful call.
+
+    Requests have ``method, endpoint`` (raw URL), ``request_ts, success`` and ``tenant_id``; calls
+    without ``success`` or template play no part.  At equal times failures come first.  Failures belong
+    together if the same success ends them.  It is looked for in the hour of the failure, then
+    among the first successes of later hours, so the calls of a busy endpoint are sorted hour by hour in many tasks.
+    """
+    calls = (requests.where("success is not null")
+             .select(template_endpoint("method", "endpoint").alias("endpoint"), "request_ts", "tenant_id", failed().alias("failed"),
+                     bucket("request_ts", MICROS_PER_HOUR).alias("hour"), F.when(~failed(), F.col("request_ts")).alias("worked"))
+             .where("endpoint is not null"))
+    later = Window.partitionBy("endpoint").orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (calls.groupBy("endpoint", "hour").agg(F.min("worked").alias("worked"))
+             .select("endpoint", "hour", F.min("worked").over(later).alias("worked_later")))
+    # By time and backwards, rows of the same time together: the successes from a failure's own time on.
+    onwards = Window.partitionBy("endpoint", "hour").orderBy(F.col("request_ts").desc())
+    failures = calls.withColumn("worked", F.min("worked").over(onwards)).where("failed")
+    spells = (failures.join(hours, ["endpoint", "hour"]).withColumn("recovered_at", F.coalesce("worked", "worked_later"))
+              .groupBy("endpoint", "recovered_at")
+              .agg(F.min("request_ts").alias("started_at"), F.count(F.lit(1)).alias("failures"), F.count_distinct("tenant_id").alias("tenants")))
+    return spells.select("endpoint", "started_at", "recovered_at",
+                         (F.unix_millis("recovered_at") - F.unix_millis("started_at")).alias("down_ms"), "failures", "tenants")
+
+
 def audit_store(kv: DataFrame, recount: DataFrame) -> DataFrame:
     """Counters on which the metric store and a recount disagree: (key, field, status, stored, recounted).
 

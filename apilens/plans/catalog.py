@@ -50,6 +50,8 @@ JOBS = {
     "daily_failure_report": usage.daily_failure_report,
     "tenant_daily_usage": usage.tenant_daily_usage,
     "hourly_traffic_shift": usage.hourly_traffic_shift,
+    "producer_retry_impact": usage.producer_retry_impact,
+    "endpoint_recovery_times": usage.endpoint_recovery_times,
     "audit_metric_store": usage.audit_metric_store,
     # landing and bus positions
     "land_platform_messages": landing.land_platform_messages_job,

@@ -1,6 +1,7 @@
 """Failure, tenant, traffic and audit reports on made-up rows with stated results."""
 
 import datetime as dt
+import random
 
 from apilens.operators import usage
 from tests.helpers import rows
@@ -29,6 +30,34 @@ def test_traffic_shift(spark):
     assert day == {(4, "/a"): (7, 0.0, 7.0), (5, "/a"): (2, 1.0, 1.0), (6, "/a"): (0, round(9 / 7, 6), round(-9 / 7, 6)), (6, "/b"): (1, 0.0, 1.0)}
 
 
+def test_retry_impact(spark):
+    at = dt.datetime(2024, 3, 4, 10, 30, tzinfo=dt.timezone.utc)
+    later = at + dt.timedelta(minutes=1)
+    made = [("d1", "/a", at, 5, "r1")] * 3 + [("d1", "/a", at, 5, "r2"), ("d1", "/a", later, 7, "r3"), ("d1", "/a", later, 7, "r4"),
+                                             ("d1", "/a", later, 7, "r5"), ("d1", "/b", at, 1, "r6")]
+    requests = spark.createDataFrame(made, "day string, endpoint string, request_ts timestamp, use_time bigint, request string")
+    assert rows(usage.retry_impact(requests)) == [("d1", "/a", 7, 2, 41, 31, 4, 3)]
+
+
+def test_recovery_times_equal_a_walk_through_the_calls(spark):
+    rng, start = random.Random(8), dt.datetime(2024, 3, 4, 22, tzinfo=dt.timezone.utc)
+    made = [("GET", f"/a/{'bc'[i % 2]}", start + dt.timedelta(minutes=rng.randrange(0, 400, 4)), rng.choice([0, 0, 1, None]), rng.choice(["t", "u", None]))
+            for i in range(300)] + [("GET", "abc", start, 0, "t")]
+    expected = []
+    for url in ("/a/b", "/a/c"):
+        spell = []
+        for _, _, at, success, tenant in sorted((c for c in made if c[1] == url and c[3] is not None), key=lambda c: (c[2], c[3])) + [(0, 0, None, 1, 0)]:
+            if success == 0:
+                spell.append((at, tenant))
+            elif spell:
+                first = spell[0][0]
+                expected.append(("GET" + url, first, at, at and int((at - first).total_seconds() * 1000), len(spell), len({t for _, t in spell} - {None})))
+                spell = []
+    requests = spark.createDataFrame(made, "method string, endpoint string, request_ts timestamp, success int, tenant_id string")
+    got = [(r[0], *(t and t.astimezone(dt.timezone.utc) for t in r[1:3]), *r[3:]) for r in usage.recovery_times(requests).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_audit_store(spark):
     times, module = "api_log_filter_times_2024-03-05", "ht:log:module:20240305"
     kv = spark.createDataFrame([(times, "/same", "007"), (times, "/off", "8"), (times, "/gone", "1"), (module, "m", "x"), (module, "n", "+3"),
