@@ -9,6 +9,7 @@ from ..functions.clock import MICROS_PER_HOUR, minute_index
 from ..functions.endpoints import template_endpoint
 from ..functions.jsonnum import whole_sum
 from ..sinks.tables import stored
+from .parse import assess_access_logs
 from .store import ENDPOINT_FAMILIES, family_key_pattern, module_key_pattern
 from .windows import bucket, with_window_bounds
 
@@ -111,6 +112,33 @@ def recovery_times(requests: DataFrame) -> DataFrame:
                          (F.unix_millis("recovered_at") - F.unix_millis("started_at")).alias("down_ms"), "failures", "tenants")
 
 
+#: Lines of a log file that are put in order together; a file of more lines is dealt to several tasks.
+LINES_TOGETHER = 100_000
+
+
+def messages_in_context(lines: DataFrame) -> DataFrame:
+    """Stack traces, warnings and damaged lines of log files, each run of them with the request logged last before it.
+
+    ``lines`` are numbered (file_name, line_no, value).  A line that holds no request and is not blank is a
+    message; messages without a request between them are one run, blank lines or not.  The last request
+    is looked for among the lines put in order together, then in those before them.
+    """
+    judged = assess_access_logs(lines, keep=["file_name", "line_no"]).select(
+        "file_name", "line_no", "value", F.floor(F.col("line_no") / LINES_TOGETHER).alias("part"),
+        F.when(F.col("reject_reason").isNull(), F.struct(F.col("line_no").alias("line"), "endpoint", "request_ts")).alias("request"))
+    before = Window.partitionBy("file_name", "part").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (judged.groupBy("file_name", "part").agg(F.max("request").alias("newest"))
+             .select("file_name", "part", F.max("newest").over(parts_before).alias("earlier")))
+    messages = (judged.withColumn("last", F.max("request").over(before))
+                .where(F.col("request").isNull() & F.col("value").rlike(r"[^ \t]")))
+    runs = (messages.join(parts, ["file_name", "part"]).withColumn("last", F.coalesce("last", "earlier"))
+            .groupBy("file_name", "last").agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("run")))
+    return runs.select("file_name", F.col("run")[0]["line_no"].alias("first_line"), F.element_at("run", -1)["line_no"].alias("last_line"),
+                       F.array_join("run.value", "\n").alias("text"), F.col("last.line").alias("request_line"),
+                       "last.endpoint", "last.request_ts")
+
+
 def audit_store(kv: DataFrame, recount: DataFrame) -> DataFrame:
     """Counters on which the metric store and a recount disagree: (key, field, status, stored, recounted).
 

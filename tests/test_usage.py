@@ -58,6 +58,21 @@ def test_recovery_times_equal_a_walk_through_the_calls(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_messages_stand_with_the_request_before_them(spark, monkeypatch):
+    # Made-up log lines.
+    def request(path):
+        return '2018-05-15 10:00:01 INFO {"method":"GET","reqUrl":"/1.1/%s","requestTime":1526378401000,"useTime":4}' % path
+
+    files = {"f1": ["WARN early", "", request("a"), request("b"), "java.lang.Error", " \t", "  at x", request("c"), " ", request("d")],
+             "f2": ["only", "trace"]}
+    lines = spark.createDataFrame([(f, n, v) for f, values in files.items() for n, v in enumerate(values, 1)],
+                                  "file_name string, line_no bigint, value string")
+    for together in (100_000, 3, 1):
+        monkeypatch.setattr(usage, "LINES_TOGETHER", together)
+        assert rows(usage.messages_in_context(lines).drop("request_ts")) == [
+            ("f1", 1, 1, "WARN early", None, None), ("f1", 5, 7, "java.lang.Error\n  at x", 4, "GET/1.1/b"), ("f2", 1, 2, "only\ntrace", None, None)]
+
+
 def test_audit_store(spark):
     times, module = "api_log_filter_times_2024-03-05", "ht:log:module:20240305"
     kv = spark.createDataFrame([(times, "/same", "007"), (times, "/off", "8"), (times, "/gone", "1"), (module, "m", "x"), (module, "n", "+3"),
