@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from .runtime import stored
 
+log = logging.getLogger("apilens.mixing")
+
 
 def text_form(text: Column) -> Column:
     """A topic for corpora that have none: the form of the text."""
@@ -47,7 +50,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, rounds:
     them to one margin after the other, until every margin is within
     ``tolerance`` of the budget from its target.  No cell gives more than it
     has: one that is taken whole stays so while the others are raised.
-    Values without a target end with no weight.
+    Values without a target end with no weight.  Targets that no weights can meet together are reported in the log.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1.0
     wanted = {m: within_reach(cells, m, target, budget) for m, target in targets.items()}
@@ -70,6 +73,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, rounds:
         cells = cells.drop(*(f"_off_{m}" for m in targets))
         if worst is None or worst <= tolerance * budget:
             break
+    else:
+        log.warning("targets contradict each other: after %d rounds one value is still %.2g of the budget off", rounds, worst / budget)
     return cells.drop(*(f"_{m}" for m in targets))
 
 
@@ -82,8 +87,8 @@ def mix(docs: DataFrame, margins: Mapping[str, Column], powers: Mapping[str, flo
     topic.  A margin's target shares come from ``targets``, a table (margin,
     share), or else from its own token counts to the power in ``powers`` (1.0:
     as they are).  The combinations' token counts are raked to all targets;
-    a combination's probability is its raked weight over its tokens, scaled
-    so that the one that is shortest of text is taken whole.  The draw is a
+    a combination's probability is its raked weight over its tokens, so that
+    the mix holds about ``share`` of all tokens.  The draw is a
     hash of id, text and seed, so a repeated run draws the same documents.
 
     ``tokens`` may give true counts; otherwise four bytes count as one token,

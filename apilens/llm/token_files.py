@@ -8,17 +8,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .records import FRAME, frame, unframe
-from .runtime import byte_slices, ship_library, stored
+from .runtime import byte_slices, ship_library
 from .word_store import kept_store, library_store
 
+#: The folder of the index beside the record files.
+INDEX = "index"
 
-def _file_system(uri: str):
-    from pyarrow import fs
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
@@ -32,10 +35,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     one text's ids and ``end_id``, in 16 bits each if the vocabulary allows
     and else in 32 (column ``width``: bytes of an id).
 
-    ``folder`` must be one that all executors share.  Every attempt of a task
-    writes a file of its own, and only files of finished tasks get into the
-    index, so a lost executor or a task that runs twice leaves no wrong or
-    repeated records.
+    ``folder`` must be a new one that all executors share.  The index is kept there too, and
+    ``token_index`` reads it again.  Every attempt of a task writes a file of its own, and only
+    files of finished tasks get into the index, so a lost executor or a task
+    that runs twice leaves no wrong or repeated records; the files that it leaves are removed.
 
     A null text counts as empty and gives a record of ``end_id`` alone.  Null
     ids come first; rows with equal ids stand in the order of their texts'
@@ -47,6 +50,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     ship_library(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    run = uuid.uuid4().hex[:12]
     width = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
     key = ("ids", hashlib.sha256(definition.encode()).hexdigest())
     fields = ["part", "file", "position", "first", "n_tokens"]
@@ -56,7 +60,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         store = kept_store(key, lambda: library_store(definition))
         part = TaskContext.get().partitionId()
         system, path = _file_system(folder)
-        name = f"part-{part:06d}-{uuid.uuid4().hex}.records"
+        name = f"part-{part:06d}-{run}-{uuid.uuid4().hex}.records"
         out, position, first = None, 0, 0
         for batch in batches:
             for row, texts in byte_slices(batch.column("_text")):
@@ -83,7 +87,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     index = (rows.withColumn("_tie", F.xxhash64("_text")).repartitionByRange(files, *order).sortWithinPartitions(*order)
              .select("_id", "_text")
              .mapInArrow(write, f"_id {kind}, part int, file string, position bigint, first bigint, n_tokens bigint"))
-    return stored(index.withColumn("width", F.lit(width)), "token-index").withColumnRenamed("_id", id_col)
+    index.withColumn("width", F.lit(width)).withColumnRenamed("_id", id_col).write.parquet(f"{folder}/{INDEX}")
+    index = token_index(spark, folder)
+    named = {r["file"] for r in index.select("file").distinct().toLocalIterator()}  # one row per file
+    system, path = _file_system(folder)
+    for left in system.get_file_info(fs.FileSelector(path)):
+        if f"-{run}-" in left.base_name and left.base_name not in named:
+            system.delete_file(left.path)
+    return index
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The offset index of the record files in ``folder``, as ``write_token_files`` returned it."""
+    return spark.read.parquet(f"{folder}/{INDEX}")
 
 
 def read_token_files(index: DataFrame, folder: str, id_col: str = "doc_id", block: int = 16_000_000) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from apilens.llm import records
 from apilens.llm.pieces import PieceModel, encode_pieces
 from apilens.llm.token_counts import count_tokens
-from apilens.llm.token_files import read_token_files, tokens_before, write_token_files
+from apilens.llm.token_files import read_token_files, token_index, tokens_before, write_token_files
 
 FILES = os.environ["TOKENIZER_DIR"]
 # Made-up texts: double and leading spaces, special strings, separators that some tools take for spaces, a long word.
@@ -56,6 +56,15 @@ def test_counts_and_ids_take_either_tokenizer(spark, tmp_dir, name):
     assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in read.collect()} == {i: [*ids, 1] for i, ids in expected.items()}
 
 
+def test_the_index_lies_beside_its_files(docs, spark, tmp_dir):
+    with open(f"{tmp_dir}/other.records", "wb") as f:
+        f.write(b"of someone else")
+    index = write_token_files(docs, f"{FILES}/word_bpe_49k.json", tmp_dir, files=3)
+    again = token_index(spark, tmp_dir)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, index.collect()))
+    assert {f for f in os.listdir(tmp_dir) if f.endswith(".records")} == {r["file"] for r in index.collect()} | {"other.records"}
+
+
 def test_damaged_record_is_noticed():
     units, lengths = np.arange(300, dtype=np.uint16), np.array([1, 199, 100])
     out = records.frame(units, lengths)
