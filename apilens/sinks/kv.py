@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .commits import LatestRows
 
