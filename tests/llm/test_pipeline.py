@@ -23,3 +23,12 @@ def test_stages_keep_clean_documents_once(spark, tmp_dir):
     assert seen[2] == set(range(200))
     assert seen[3] == seen[4] and seen[3] < seen[2]
     assert corpus_pipeline.run(spark, tmp_dir).count() == len(seen[4])
+
+
+def test_no_documents_and_odd_columns(spark, tmp_dir):
+    schema = "doc_id bigint, text string, lang string, source string, tokens string, group_id string"
+    long = " ".join(f"w{k}" for k in range(60_000))
+    for name, rows in (("none", []), ("odd", [(1, long, "en", None, "clash", "clash"), (2, long + " ", None, None, None, None)])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/{name}/documents.parquet")
+        left = corpus_pipeline.run(spark, f"{tmp_dir}/{name}").collect()
+        assert {r.doc_id for r in left} <= {1} and len(left) <= len(rows)
