@@ -84,7 +84,7 @@ def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, part in byte_slices(batch.column("text"), 4_000_000):
+            for _, part in byte_slices(batch.column("text"), 2_000_000):
                 total += np.bincount((shingle_sets(part, words)[0] % _U(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield from blocks({i: part for i, part in enumerate(total.reshape(-1, COUNTER_BLOCK)) if part.any()})
 
@@ -114,7 +114,7 @@ def signed_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, part in byte_slices(batch.column("text"), 4_000_000):
+            for row, part in byte_slices(batch.column("text"), 2_000_000):
                 shingles, sizes = shingle_sets(part, words)
                 starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
                 rarest = np.argsort((owner << 32) | common[(shingles % _U(COUNTERS)).astype(np.int64)], kind="stable")
@@ -190,7 +190,7 @@ def verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, words: int, pe
         for batch in batches:
             at = batch.column("text_hash").to_numpy() % WANTED_BITS
             batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
-            for _, part in byte_slices(batch.column("text"), 4_000_000):
+            for _, part in byte_slices(batch.column("text"), 2_000_000):
                 shingles, sizes = shingle_sets(part, words)
                 keys, ends = set_keys(shingles, sizes), np.cumsum(sizes)
                 new = [i for i, key in enumerate(keys) if key is not None and not (key in done or done.add(key))]
