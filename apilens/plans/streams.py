@@ -1,7 +1,7 @@
 """Streaming jobs run to completion over the tables of a folder.
 
-Each function starts the streaming job on the folder's table file (the
-stream picks it up as it would a newly landed file), runs it with an
+Each function starts the streaming job on the files of the folder's table (the
+stream picks them up as it would newly landed ones), runs it with an
 ``availableNow`` trigger until everything present is processed, and returns
 the job's final result table.  Checkpoints and outputs go to a fresh folder
 under the session's checkpoint directory.
@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_dir
 from ..sinks.kv import HashTable
+from ..sources.tables import ACCESS_LINES, MESSAGES
 from ..streaming import jobs, running
-from ..streaming.sources import line_stream, message_stream
+from ..streaming.sources import line_stream, message_stream, table_files
 
 ONCE = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:
-    return message_stream(spark, base, topic=topic, glob="api_messages.parquet", max_files_per_trigger=1)
+    return message_stream(spark, table_files(base, MESSAGES), topic=topic)
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return line_stream(spark, base, glob="access_lines.parquet", max_files_per_trigger=1)
+    return line_stream(spark, table_files(base, ACCESS_LINES))
 
 
 def _run(start, spark: SparkSession, name: str):

@@ -30,27 +30,31 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None,
-                 glob: str | None) -> DataFrame:
+def table_files(base: str, name: str) -> str:
+    """The path of a stored table for a stream, be the table one file or a folder of them.
+
+    It is written as a pattern, because a stream takes a plain path for a folder only.
+    """
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
+def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
 def message_stream(spark: SparkSession, path: str, topic: str | None = None,
-                   max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Bus messages landed as Parquet files under ``path``, optionally of one topic."""
-    df = _file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger, glob)
+    df = _file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
 
-def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                glob: str | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Access-log lines (file_name, line_no, value) landed as Parquet files under ``path``."""
-    return _file_stream(spark, path, LINE_SCHEMA, max_files_per_trigger, glob)
+    return _file_stream(spark, path, LINE_SCHEMA, max_files_per_trigger)
 
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,14 +1,18 @@
 """Streams equal batch over several files, and survive restarts, repeated batches and folding."""
 
+import os
+import shutil
+
 import pytest
 
 from apilens.operators import filters, metrics, parse, store
 from apilens.operators.windows import minute_endpoint_counts
+from apilens.plans import streams
 from apilens.sinks.kv import hash_publisher
 from apilens.streaming import jobs
 from apilens.streaming.sources import line_stream, message_stream, text_line_stream
 from tests.hash_store import FolderHashStore
-from tests.helpers import MESSAGE_DDL, messages, rows
+from tests.helpers import MESSAGE_DDL, lines, messages, rows
 
 
 def _messages(spark, n=240):
@@ -116,3 +120,14 @@ def test_landing_lines_exactly_once_across_restart(spark, tmp_dir):
     data.where("line_no >= 30").repartition(2).write.mode("append").parquet(landing)
     jobs.read_landing_lines(line_stream(spark, landing, 2), out, ckpt, {"availableNow": True}).awaitTermination()
     assert rows(spark.read.parquet(out)) == rows(data)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_lines_of_a_table_of_several_files(spark, tmp_dir, files):
+    made = lines(spark, ["one", "", "one", "two"] * 5)
+    made.repartition(files).write.parquet(f"{tmp_dir}/access_lines.parquet")
+    assert rows(streams.read_landing_lines(spark, tmp_dir)) == rows(made)
+    single = next(f for f in os.listdir(f"{tmp_dir}/access_lines.parquet") if f.startswith("part-"))
+    os.makedirs(f"{tmp_dir}/single")
+    shutil.copy(f"{tmp_dir}/access_lines.parquet/{single}", f"{tmp_dir}/single/access_lines.parquet")
+    assert rows(streams.read_landing_lines(spark, f"{tmp_dir}/single")) == rows(spark.read.parquet(f"{tmp_dir}/single/access_lines.parquet"))
