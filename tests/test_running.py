@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from apilens.operators import filters, metrics, parse
+from apilens.plans import streams
 from apilens.sinks.tables import remove
 from apilens.streaming import running
 from apilens.streaming.sources import message_stream
@@ -101,3 +103,20 @@ def test_closed_days_give_their_peaks(spark, tmp_dir):
     logs = parse.parse_platform_logs(spark.createDataFrame(sum(days, []), MESSAGE_DDL))
     expected = metrics.daily_peak_per_minute(filters.conform_platform_requests(logs)).where("day <= '2024-03-07'")
     assert rows(peaks.read().where("endpoint is not null")) == rows(expected)
+
+
+def _requests(spark, data):
+    return filters.conform_platform_requests(parse.parse_platform_logs(spark.createDataFrame(data, MESSAGE_DDL), carry=["msg_ts"]), extra=["msg_ts"])
+
+
+def _closed_day_peaks(spark, data):
+    return metrics.daily_peak_per_minute(_requests(spark, data)).where("day <= '2024-03-07'")
+
+
+@pytest.mark.parametrize("query, expected", [
+    (streams.stream_closed_day_peaks, _closed_day_peaks),
+])
+def test_a_table_of_several_files(spark, tmp_dir, query, expected):
+    data = sum((made_up_messages(spark, day) for day in (0, 1, 2, 24)), [])
+    spark.createDataFrame(data, MESSAGE_DDL).repartition(3).write.parquet(f"{tmp_dir}/api_messages.parquet")
+    assert rows(query(spark, tmp_dir)) == rows(expected(spark, data)) != []
