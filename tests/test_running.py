@@ -113,8 +113,14 @@ def _closed_day_peaks(spark, data):
     return metrics.daily_peak_per_minute(_requests(spark, data)).where("day <= '2024-03-07'")
 
 
+def _daily_totals(spark, data):
+    requests = _requests(spark, data)
+    return metrics.daily_calls(requests).join(metrics.daily_use_time(requests), ["day", "endpoint"])
+
+
 @pytest.mark.parametrize("query, expected", [
     (streams.stream_closed_day_peaks, _closed_day_peaks),
+    (streams.stream_daily_totals, _daily_totals),
 ])
 def test_a_table_of_several_files(spark, tmp_dir, query, expected):
     data = sum((made_up_messages(spark, day) for day in (0, 1, 2, 24)), [])
