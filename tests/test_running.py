@@ -118,9 +118,18 @@ def _daily_totals(spark, data):
     return metrics.daily_calls(requests).join(metrics.daily_use_time(requests), ["day", "endpoint"])
 
 
+def _final_minute_counts(spark, data):
+    minute = F.date_trunc("minute", "request_ts")
+    closes, on_time = minute + F.expr("INTERVAL 11 minutes"), F.col("msg_ts") < minute + F.expr("INTERVAL 11 minutes")
+    return (_requests(spark, data).where(closes <= F.lit(data[-1][5]))
+            .groupBy(minute.alias("window_start"), (minute + F.expr("INTERVAL 1 minute")).alias("window_end"), "endpoint")
+            .agg(F.count(F.when(on_time, 1)), F.count(F.when(~on_time, 1))))
+
+
 @pytest.mark.parametrize("query, expected", [
     (streams.stream_closed_day_peaks, _closed_day_peaks),
     (streams.stream_daily_totals, _daily_totals),
+    (streams.stream_final_minute_counts, _final_minute_counts),
 ])
 def test_a_table_of_several_files(spark, tmp_dir, query, expected):
     data = sum((made_up_messages(spark, day) for day in (0, 1, 2, 24)), [])
