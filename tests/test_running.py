@@ -126,10 +126,15 @@ def _final_minute_counts(spark, data):
             .agg(F.count(F.when(on_time, 1)), F.count(F.when(~on_time, 1))))
 
 
+def _module_hits(spark, data):
+    return metrics.daily_module_hits(parse.parse_platform_logs(spark.createDataFrame(data, MESSAGE_DDL)))
+
+
 @pytest.mark.parametrize("query, expected", [
     (streams.stream_closed_day_peaks, _closed_day_peaks),
     (streams.stream_daily_totals, _daily_totals),
     (streams.stream_final_minute_counts, _final_minute_counts),
+    (streams.stream_module_hits, _module_hits),
 ])
 def test_a_table_of_several_files(spark, tmp_dir, query, expected):
     data = sum((made_up_messages(spark, day) for day in (0, 1, 2, 24)), [])
