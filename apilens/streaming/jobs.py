@@ -112,7 +112,8 @@ class StreamStore:
         for name, merged in (("minutes", self.minutes), ("modules", self.module_hits)):
             many = [day for day, folders in held.get(name, {}).items() if len(folders) > 1]
             if many:
-                change.replace(name, merged(spark, many).repartitionByRange("day"), "day")
+                rows = merged(spark, many)
+                change.replace(name, rows.repartitionByRange(*rows.columns[:2]), "day")  # a busy day spreads over several tasks
         change.commit()
 
     def publish(self, spark: SparkSession, days: Sequence[str], publish: Publisher) -> None:
