@@ -187,12 +187,14 @@ def settle_languages(docs: DataFrame, held_out: Column, lang_col: str = "lang",
     phrases a character usually takes.  Texts without a letter go, and so do
     those that need far more phrases than usual in their best language: noise,
     and languages without a sample.  Where nothing tells what is usual, texts
-    stay.  So do documents labelled with a language of little sample, with their labels;
-    an unlabelled text gets a language if any is known.
+    stay.  So do documents labelled with a language of little sample, with their labels.
+    Texts are given such a language only where no other has more sample: its phrases
+    look cheap, so it would win noise.  An unlabelled text gets a language if any is known.
     """
     samples = language_samples(docs.where(~held_out), lang_col, text_col)
-    judged = F.col(lang_col).isNull() | F.col(lang_col).isin([k for k, v in samples.items() if len(v) >= ENOUGH])
-    found = stored(identify_languages(docs, samples, text_col), "languages")
+    enough = {k: v for k, v in samples.items() if len(v) >= ENOUGH}
+    judged = F.col(lang_col).isNull() | F.col(lang_col).isin([*enough])
+    found = stored(identify_languages(docs, enough or samples, text_col), "languages")
     usual = stored(found.where(held_out & (F.col(lang_col) == F.col("lang_pred"))).groupBy("lang_pred")
                    .agg(F.percentile_approx(F.col("phrases") / F.length(text_col), 0.5).alias("usual")), "usual-phrases")
     most = F.lit(FOREIGN) * F.col("usual") * F.length(text_col) + SLACK
