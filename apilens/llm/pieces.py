@@ -19,6 +19,10 @@ from .word_store import WordStore, kept_store
 #: How pieces write a space.
 GAP = "▁"
 
+#: Bytes of text encoded at a time, and characters of words whose ids a worker keeps.  In texts where most words are
+#: new, a worker's memory follows these two, at some 40 bytes a character kept, and not the size of the table.
+SLICE_BYTES, KEPT_CHARS = 1_000_000, 4_000_000
+
 
 class PieceModel:
     """A merge-type vocabulary: encodes words by an agenda of adjacent symbol pairs, decodes ids."""
@@ -44,7 +48,7 @@ class PieceModel:
         for value, i in self.bytes.items():
             surfaces[i] = bytes([value])
         self.surfaces = pa.array(surfaces, pa.binary())
-        self.store = WordStore(self.encode_words, " " + GAP, bare_start=False)
+        self.store = WordStore(self.encode_words, " " + GAP, bare_start=False, max_chars=KEPT_CHARS)
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word: the pair of neighbours with the best score merges first, the leftmost of equals."""
@@ -94,6 +98,13 @@ class PieceModel:
             texts = pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()])
         return pc.replace_substring_regex(texts, r"\A ", "")
 
+    def coded(self, texts: pa.Array) -> Iterator[tuple[int, pa.ListArray, pa.Array]]:
+        """(first row, ids of each text, decoded texts) of one slice of the texts after the other."""
+        for row, part in byte_slices(texts, SLICE_BYTES):
+            ids, counts = self.store.token_ids(part)
+            edges = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            yield row, pa.ListArray.from_arrays(edges, pa.array(ids.astype(np.int32))), self.decode(ids, counts)
+
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Ids of every whole text and the text that they decode to: (id, ids, decoded).
@@ -113,13 +124,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = kept_store(key, lambda: PieceModel(model))
         for batch in batches:
-            for row, texts in byte_slices(batch.column("_text")):
-                ids, counts = pieces.store.token_ids(texts)
-                edges = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("_id").slice(row, len(texts)),
-                     pa.ListArray.from_arrays(edges, pa.array(ids.astype(np.int32))), pieces.decode(ids, counts)],
-                    ["_id", "ids", "decoded"])
+            for row, ids, decoded in pieces.coded(batch.column("_text")):
+                yield pa.RecordBatch.from_arrays([batch.column("_id").slice(row, len(ids)), ids, decoded], ["_id", "ids", "decoded"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))

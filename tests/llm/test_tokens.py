@@ -3,6 +3,8 @@
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from apilens.llm import records
@@ -91,6 +93,21 @@ def test_pieces_equal_the_library(docs):
         assert (found[i]["ids"], found[i]["decoded"]) == (ids, library.decode(ids)), text[:40]
 
 
+def test_memory_of_pieces_follows_no_table():
+    with open(f"{FILES}/piece_bpe_32k.model", "rb") as f:
+        model = PieceModel(f.read())
+    # Made-up ids stand for those of the words, as only what is kept matters here.
+    model.store.encode = lambda words: (np.full(len(words), 300, np.uint32), np.ones(len(words), np.int64))
+    texts = pa.array([" ".join(f"{i:05}-{j:04}" for j in range(1000)) for i in range(1200)])  # no word comes twice
+    rows = 0
+    for row, ids, decoded in model.coded(texts):
+        assert row == rows and len(ids) == len(decoded)
+        assert texts.slice(row, len(ids)).nbytes < 1_100_000 and model.store.chars < 5_100_000
+        assert pc.list_value_length(ids).to_pylist() == [1000] * len(ids)
+        rows += len(ids)
+    assert rows == len(texts)
+
+
 def test_best_score_merges_first():
     with open(f"{FILES}/piece_bpe_32k.model", "rb") as f:
         model = PieceModel(f.read())
