@@ -17,6 +17,10 @@ from .records import FRAME, frame, unframe
 from .runtime import byte_slices, ship_library
 from .word_store import kept_store, library_store
 
+#: Bytes of text encoded at a time, and characters of words whose ids a worker keeps.  In texts where most words are
+#: new, a worker's memory follows these two and not the size of the table.
+SLICE_BYTES, KEPT_CHARS = 2_000_000, 4_000_000
+
 #: The folder of the index beside the record files.
 INDEX = "index"
 
@@ -57,13 +61,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = kept_store(key, lambda: library_store(definition))
+        store = kept_store(key, lambda: library_store(definition, KEPT_CHARS))
         part = TaskContext.get().partitionId()
         system, path = _file_system(folder)
         name = f"part-{part:06d}-{run}-{uuid.uuid4().hex}.records"
         out, position, first = None, 0, 0
         for batch in batches:
-            for row, texts in byte_slices(batch.column("_text")):
+            for row, texts in byte_slices(batch.column("_text"), SLICE_BYTES):
                 if out is None:
                     system.create_dir(path, recursive=True)
                     out = system.open_output_stream(f"{path}/{name}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -18,6 +19,9 @@ import pyarrow.compute as pc
 
 from .runtime import held, ragged
 
+#: New words that the tokenizer gets at a time: what it returns for them takes up far more memory than their ids.
+NEW_WORDS = 5_000
+
 #: White space in Unicode, and the separators U+001C to U+001F that some tools count as such.
 SPACES = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -53,7 +57,8 @@ class WordStore:
         missing = np.flatnonzero(found < 0)
         if missing.size:
             new = list(dict.fromkeys(words[i] for i in missing))
-            ids, lengths = self.encode(new)
+            runs = [self.encode(new[i:i + NEW_WORDS]) for i in range(0, len(new), NEW_WORDS)]
+            ids, lengths = map(np.concatenate, zip(*runs))
             index.update(zip(new, range(len(index), len(index) + len(new))))
             self.chars += sum(map(len, new))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
@@ -73,10 +78,10 @@ class WordStore:
         if (plain := np.flatnonzero(~empty & ~uncut)).size:
             split = pc.split_pattern(texts.take(pa.array(plain)), " ")
             words = split.flatten().dictionary_encode()
-            codes = self.codes([" " + w for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+            codes = self.codes([" " + w for w in words.dictionary.to_numpy(zero_copy_only=False)])[words.indices.to_numpy()]
             lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
             if self.bare_start:
-                codes[np.cumsum(lengths) - lengths] = self.codes(pc.list_element(split, 0).to_pylist())
+                codes[np.cumsum(lengths) - lengths] = self.codes(pc.list_element(split, 0).to_numpy(zero_copy_only=False))
             counts[plain] = lengths
             parts.append((plain, codes))
         for row in np.flatnonzero(uncut):
@@ -120,14 +125,14 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-def library_store(definition: str) -> WordStore:
+def library_store(definition: str, max_chars: int = 8_000_000) -> WordStore:
     """A store over a byte-level ``tokenizers`` definition (the text of its JSON file).
 
     Whether its clean-up lowers letters, and drops the space before a word, is tried out.
 
-    A plain word of Latin letters, with or without one full stop or comma
-    after it, skips the library's text clean-up, which leaves it as it is,
-    and goes straight to its merge model.
+    A plain word of Latin letters, with or without a few marks such as full
+    stops after it, skips the library's text clean-up, which leaves it as it
+    is, and goes straight to its merge model.
     """
     from tokenizers import Tokenizer
 
@@ -138,8 +143,11 @@ def library_store(definition: str) -> WordStore:
         return tokenizer.encode(a, add_special_tokens=False).ids == tokenizer.encode(b, add_special_tokens=False).ids
 
     bare_start, lowers = not same(" a", "a"), same("A", "a")
-    plain = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
-    marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",", "")}
+    plain = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*()]{0,4})").fullmatch
+
+    @cache
+    def marks(after: str) -> list[int]:
+        return tokenizer.encode(after, add_special_tokens=False).ids
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found: list[list[int]] = []
@@ -148,7 +156,8 @@ def library_store(definition: str) -> WordStore:
             if m := plain(word):
                 core = m[1] if bare_start else m[1].strip()
                 core = core.lower() if lowers else core
-                found.append([t.id for t in merge(core.encode().decode("latin-1").translate(letters))] + marks[m[2]])
+                core = core.replace(" ", letters[32]) if core.isascii() else core.encode().decode("latin-1").translate(letters)
+                found.append([t.id for t in merge(core)] + marks(m[2]))
             else:
                 others.append(i)
                 found.append([])
@@ -157,4 +166,4 @@ def library_store(definition: str) -> WordStore:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
-    return WordStore(encode, SPACES, bare_start)
+    return WordStore(encode, SPACES, bare_start, max_chars)

@@ -9,8 +9,10 @@ import pytest
 
 from apilens.llm import records
 from apilens.llm.pieces import PieceModel, encode_pieces
+from apilens.llm.runtime import byte_slices
 from apilens.llm.token_counts import count_tokens
-from apilens.llm.token_files import read_token_files, token_index, tokens_before, write_token_files
+from apilens.llm.token_files import KEPT_CHARS, SLICE_BYTES, read_token_files, token_index, tokens_before, write_token_files
+from apilens.llm.word_store import SPACES, WordStore, library_store
 
 FILES = os.environ["TOKENIZER_DIR"]
 # Made-up texts: double and leading spaces, special strings, separators that some tools take for spaces, a long word.
@@ -108,6 +110,32 @@ def test_memory_of_pieces_follows_no_table():
     assert rows == len(texts)
 
 
+def test_new_words_are_encoded_in_runs():
+    runs = []
+
+    def encode(words):  # made-up ids: the number that each word is
+        runs.append(len(words))
+        return np.array([int(w) for w in words], np.uint32), np.ones(len(words), np.int64)
+
+    store, found = WordStore(encode, SPACES, bare_start=True, max_chars=KEPT_CHARS), []
+    for _, part in byte_slices(pa.array([" ".join(map(str, range(i, i + 1000))) for i in range(0, 600_000, 1000)]), SLICE_BYTES):
+        found.append(store.token_ids(part)[0])
+        assert store.chars < KEPT_CHARS + SLICE_BYTES
+    assert (np.concatenate(found) == np.arange(600_000)).all() and max(runs) <= 5000
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_after_words(name):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(f"{FILES}/{name}")
+    # Made-up words with all sorts of marks after them.
+    words = [w + a + b + c for w in ("Word", "über", "a") for a in ".,;:!?#$%&*()" for b in ("", *".,;:!?#$%&*()") for c in ("", "!!", ".)")]
+    with open(f"{FILES}/{name}", encoding="utf-8") as f:
+        ids, counts = library_store(f.read()).token_ids(pa.array([f"{w} {w}" for w in words]))
+    expected = [library.encode(f"{w} {w}", add_special_tokens=False).ids for w in words]
+    assert counts.tolist() == [*map(len, expected)] and ids.tolist() == [i for e in expected for i in e]
+
+
 def test_best_score_merges_first():
     with open(f"{FILES}/piece_bpe_32k.model", "rb") as f:
         model = PieceModel(f.read())
