Drop repeated copies once, before landed messages are kept and written

Symptom: land_platform_messages removed repeated copies of messages three times, for the table, the rejects and the offset ranges, and sorting rows into days read the shuffled result twice.
Evidence: on 1,167,220 messages, 234 MB were written to shuffles but 362 MB read from them, and the raw text of every accepted message was held in the cache.
Fix: copies are removed once, before the parsed rows are cached, and only rejected messages keep their raw text and arrival time there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1078 -> 947 s, shuffle 2.37 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.69 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4256 -> 3446 s, shuffle 13.21 -> 14.34 GB, spill 6.20 -> 0.00 GB, read 33.76 -> 22.10 GB, longest task 59 -> 37 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 954 -> 1005 s, shuffle 2.37 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.69 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -55,18 +55,20 @@ def land_platform_messages(spark: SparkSession, messages: DataFrame, out_root: s
     before = [progress.read()] if current is not None else []
     for ranges in before:
         msgs = not_in_ranges(msgs, ranges)
-    assessed = parse.assess_platform_logs(msgs).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only rejected messages are kept as they came.  The distinct collapses repeated copies map-side first,
+    # however many copies one message has; all that is written starts from its result.
+    columns = ["msg_partition", "msg_offset", *parse.PLATFORM_COLUMNS]
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.struct("reject_reason", "value", "msg_ts"))
+    assessed = (parse.assess_platform_logs(msgs).select(*columns, rejected.alias("rejected")).distinct()
+                .select(*columns, "rejected.*").persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        # The distinct collapses repeated copies map-side first (however many
-        # copies one message has); then range-partitioning on (day, partition,
-        # offset) gives each task a contiguous slice of days: a hot day is split
-        # across tasks and no task writes a file for every day.
-        good = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", *parse.PLATFORM_COLUMNS])
-                .distinct()
-                .withColumn("day", utc_day("event_ts"))
+        # Range-partitioning on (day, partition, offset) gives each task a contiguous slice of days: a hot day
+        # is split across tasks and no task writes a file for every day.
+        good = (parse.select_by_verdict(assessed, columns).withColumn("day", utc_day("event_ts"))
                 .repartitionByRange(_writers(spark), "day", "msg_partition", "msg_offset")
                 .withColumn("run", F.lit(run)))
         write_partitions(good.select(*LANDED_PLATFORM_COLUMNS, "run"), f"{out_root}/data", ["day", "run"])
+        # The rejects of all tasks are few; this distinct gathers them in few files.
         bad = (parse.select_by_verdict(assessed, ["msg_partition", "msg_offset", "value", "msg_ts", "reject_reason"],
                                        accepted=False).distinct().withColumn("run", F.lit(run)))
         write_partitions(bad, f"{out_root}/quarantine", ["run"])

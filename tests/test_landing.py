@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from apilens.operators import filters, parse
+from apilens.operators.landed import offset_ranges
 from apilens.plans import bus, landing, platform, store
 from tests.helpers import lines, messages, rows
 
@@ -27,6 +30,25 @@ def test_platform_landing_incremental_and_rerun_safe(spark, tmp_dir):
         (102, "not a JSON object"), (103, "non-numeric responseTimeLength")]
 
 
+def test_copies_are_dropped_before_anything_is_written(spark, tmp_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(landing, "offset_ranges", lambda df: kept.extend(rows(df, "msg_offset", "value")) or offset_ranges(df))
+    first = messages(spark, VALUES)
+    landing.land_platform_messages(spark, first.union(first), tmp_dir)
+    assert kept == [(100, None), (101, None), (102, VALUES[2]), (103, VALUES[3])]
+
+
+def test_odd_messages_land_as_they_came(spark, tmp_dir):
+    # Made-up copies that arrived at two times, a null value, and different messages without an offset.
+    first = messages(spark, [*VALUES[:3], None])
+    later = first.withColumn("msg_ts", F.expr("msg_ts + INTERVAL 1 HOUR"))
+    nameless = messages(spark, VALUES[:3]).withColumn("msg_offset", F.lit(None).cast("bigint"))
+    landing.land_platform_messages(spark, first.union(later).union(nameless), tmp_dir)
+    assert rows(landing.read_landed_platform(spark, tmp_dir), "msg_offset", "url") == [(None, "/a"), (None, "/b"), (100, "/a"), (101, "/b")]
+    quarantine = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
+    assert rows(quarantine, "msg_offset", "value") == [(None, VALUES[2]), (102, VALUES[2]), (102, VALUES[2]), (103, None), (103, None)]
+
+
 def test_access_landing_rerun_replaces(spark, tmp_dir):
     # Made-up access lines: one good, one noise line.
     text = ['2018-05-15 10:00:01 INFO {"method":"GET","reqUrl":"/1.1/person/12","requestTime":1526378401000,'
