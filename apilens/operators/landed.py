@@ -23,14 +23,17 @@ def _touching(ranges: DataFrame, *keys: str) -> DataFrame:
     """Ranges that overlap or follow on each other, as one."""
     in_order = Window.partitionBy(*keys).orderBy("first")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (ranges.withColumn("new", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    return (ranges.withColumn("new", F.coalesce(F.col("first") > reached + 1, F.col("first").isNotNull()).cast("int"))
             .withColumn("nth", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*keys, "nth").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("nth"))
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
-    """(msg_partition, first, last): the ranges that the messages' offsets fill."""
-    offsets = messages.select("msg_partition", F.col("msg_offset").alias("first")).distinct()
+    """(msg_partition, first, last): the ranges that the messages' offsets fill.
+
+    A message may come twice; where there may be very many copies of one, they are best dropped before.
+    """
+    offsets = messages.select("msg_partition", F.col("msg_offset").alias("first"))
     blocks = _touching(offsets.withColumns({"last": F.col("first"), "block": _block("first")}), "msg_partition", "block")
     return merge_ranges(blocks.drop("block"))
 

@@ -50,6 +50,14 @@ def test_counted_offsets_are_a_few_ranges(spark):
     assert rows(merge_ranges(seen, offset_ranges(late))) == [(0, 0, 69_999), (1, 0, 69_999)]
 
 
+def test_ranges_take_one_shuffle_of_the_offsets(spark):
+    # Made-up offsets: copies, a gap, two without a number, and a partition that has only such.
+    made = spark.createDataFrame([(0, 5), (0, 6), (0, 6), (0, 9), (0, None), (0, None), (1, None), (1, None)], "msg_partition int, msg_offset bigint")
+    found = offset_ranges(made)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # by block, then the few ranges
+    assert rows(found) == [(0, None, None), (0, 5, 6), (0, 9, 9), (1, None, None)]
+
+
 def test_a_merge_rewrites_only_days_with_incoming_metrics(spark, tmp_dir):
     report = SlicedTables(spark, tmp_dir)
     metrics = "day STRING, endpoint STRING, calls BIGINT, total_use_time BIGINT, peak_per_minute BIGINT"
